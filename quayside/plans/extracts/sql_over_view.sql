@@ -1,6 +1,6 @@
 -- uses: fare_quartile_level, rate_by_class
 SELECT p.pclass, fare_level, count(*) AS passenger_count, min(fare) AS min_fare, max(fare) AS max_fare,
-       ((200 * sum(survived) + count(survived)) // (2 * nullif(count(survived), 0))) / 100e0 AS survival_rate,
+       round(100 * sum(survived) / nullif(count(survived), 0)) / 100 AS survival_rate,
        any_value(c.survival_rate) AS class_rate
 FROM passengers p
 JOIN fare_quartile_level USING (passengerid)

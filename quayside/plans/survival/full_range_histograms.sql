@@ -3,7 +3,7 @@ SELECT column_name, bucket,
        CASE WHEN bucket >= 1 THEN width * (bucket - 1) END AS lower_edge,
        CASE WHEN bucket BETWEEN 0 AND 20 THEN width * bucket END AS upper_edge,
        count(passengerid) AS passenger_count,
-       ((200 * sum(survived) + count(survived)) // (2 * nullif(count(survived), 0))) / 100e0 AS survival_rate
+       round(100 * sum(survived) / nullif(count(survived), 0)) / 100 AS survival_rate
 FROM (
   SELECT *, unnest(range(-1, 22)) AS bucket
   FROM (VALUES ('age', 5e0), ('fare', 7.5e0)) AS widths(column_name, width)

@@ -1,5 +1,5 @@
 SELECT cohort, count(passengerid) AS passenger_count,
-       ((200 * sum(survived) + count(survived)) // (2 * nullif(count(survived), 0))) / 100e0 AS survival_rate
+       round(100 * sum(survived) / nullif(count(survived), 0)) / 100 AS survival_rate
 FROM (VALUES ('alone'), ('accompanied')) AS cohorts(cohort)
 LEFT JOIN passengers ON cohort = CASE WHEN sibsp = 0 AND parch = 0 THEN 'alone'
                                       WHEN sibsp::BIGINT + parch > 0 THEN 'accompanied' END

@@ -1,5 +1,5 @@
 -- uses: alone_flag
 SELECT sibsp::BIGINT + parch AS relatives, beingalone, count(*) AS passenger_count,
-       ((200 * sum(survived) + count(survived)) // (2 * nullif(count(survived), 0))) / 100e0 AS survival_rate
+       round(100 * sum(survived) / nullif(count(survived), 0)) / 100 AS survival_rate
 FROM passengers JOIN alone_flag USING (passengerid)
 GROUP BY ALL

@@ -2,7 +2,7 @@
 SELECT ['pclass,sex,age', 'pclass,sex', 'pclass,age', 'pclass', 'sex,age', 'sex', 'age', 'all']
          [grouping(pclass, sex, age) + 1] AS grouped_by,
        pclass, sex, age, count(*) AS passenger_count,
-       ((200 * sum(survived) + count(survived)) // (2 * nullif(count(survived), 0))) / 100e0 AS survival_rate
+       round(100 * sum(survived) / nullif(count(survived), 0)) / 100 AS survival_rate
 FROM feature_table
 GROUP BY CUBE (pclass, sex, age)
 HAVING count(*) > 0

@@ -1,5 +1,5 @@
 SELECT cabin, count(*) AS passenger_count, count(DISTINCT ticket) AS ticket_count,
-       ((200 * sum(survived) + count(survived)) // (2 * nullif(count(survived), 0))) / 100e0 AS survival_rate
+       round(100 * sum(survived) / nullif(count(survived), 0)) / 100 AS survival_rate
 FROM passengers
 WHERE cabin <> ''
 GROUP BY cabin

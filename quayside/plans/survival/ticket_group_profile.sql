@@ -1,5 +1,5 @@
 SELECT ticket, count(*) AS passenger_count,
-       ((200 * sum(survived) + count(survived)) // (2 * nullif(count(survived), 0))) / 100e0 AS survival_rate,
+       round(100 * sum(survived) / nullif(count(survived), 0)) / 100 AS survival_rate,
        median(age) AS median_age,
        first(embarked ORDER BY from_port DESC, embarked) FILTER (embarked IS NOT NULL) AS usual_port
 FROM (SELECT *, count(*) OVER (PARTITION BY ticket, embarked) AS from_port FROM passengers)

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quayside.duckdb_sql import statement
 from quayside.plans.tables import SCHEMAS, table_path
+from quayside.session import local_frame
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -41,27 +43,44 @@ def write_tables(folder: Path, **tables: Sequence[dict[str, Any]]) -> str:
     return str(folder)
 
 
+def evaluate(
+    spark: SparkSession, values: Sequence[Any], data_type: str, function: Callable[[Column], Column]
+) -> list[Any]:
+    """What an expression gives for each value, computed in tasks and not while planning."""
+    df = local_frame(spark, enumerate(values), f"n int, value {data_type}").repartition(2)
+    return [result for _, result in sorted(df.select("n", function(df.value)).collect())]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows of ``df``, or some of its columns, as sorted tuples with nulls first."""
     return sort_rows(map(tuple, (df.select(*columns) if columns else df).collect()))
 
 
 def sort_rows(rows: Iterable[tuple]) -> list[tuple]:
-    """Rows in an order that tolerates nulls and lets doubles decide only last."""
-
-    def order(row: tuple) -> list[tuple]:
-        cells = [(value is not None, value) for value in row]
-        exact = [() if isinstance(value, float) else (known, value) for known, value in cells]
-        return [*(cell if cell and cell[0] else () for cell in exact), *cells]
-
-    return sorted(rows, key=order)
+    """Rows in ascending order, with null below every value."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_table(actual: DataFrame, wanted: pa.Table) -> None:
     """Require equal column names, types and rows, in any order, and doubles to nine digits."""
     found = actual.toArrow()
     assert sorted(found.column_names) == sorted(wanted.column_names)
-    wanted = wanted.select(found.column_names)
+    # Doubles go last, so that their last digits do not decide which rows are compared.
+    names = sorted(found.column_names, key=lambda name: pa.types.is_floating(found[name].type))
+    found, wanted = found.select(names), wanted.select(names)
     assert list(map(_type_name, found.schema.types)) == list(map(_type_name, wanted.schema.types))
     assert found.num_rows == wanted.num_rows
     for found_row, wanted_row in zip(_sorted_rows(found), _sorted_rows(wanted), strict=True):
