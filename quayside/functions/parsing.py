@@ -1,8 +1,8 @@
 """Strict parsing of CSV lines and of numbers written as text.
 
-Spark's own readers forgive too much for a data check: they take ``20d`` and ``NaN`` for numbers
-and accept unclosed quotes. Every quantifier in the patterns below is possessive, so matching takes
-time in proportion to the text and cannot overflow the stack on long fields.
+Spark's own readers forgive too much for a data check: they take ``20d`` and ``NaN`` for numbers,
+accept unclosed quotes and drop some control characters. Every quantifier in the patterns below is
+possessive, so matching takes time in proportion to the text and cannot overflow the stack.
 """
 
 from __future__ import annotations
@@ -18,8 +18,12 @@ _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+
 
 # RFC 4180: a field is quoted, with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = r'\G"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 
+# Stands between the fields while a line is split, since no line holds one of its own.
+_BREAK = "\n"
+
 
 def parse_as(text: Column, data_type: DataType) -> Column:
     """``text`` as a value of ``data_type``, or null if it is not one.
@@ -37,21 +41,30 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     return value
 
 
-def has_fields(line: Column, count: int) -> Column:
-    """Whether ``line`` is exactly ``count`` comma-separated, correctly quoted fields."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}+\z")
-
-
 def split_fields(line: Column) -> Column:
-    """The fields of a line that passes ``has_fields``, as an array to be read by ``field_text``."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
-
-
-def first_field(line: Column) -> Column:
-    """The first element of ``split_fields``, without splitting the rest of the line."""
-    return F.regexp_extract(F.concat(line, F.lit(",")), _FIELD_CONTENT, 1)
+    """The comma-separated fields of ``line`` without their quoting, or null if that is wrong.
 
+    Most lines have no quotes, or a single pair around an inner field. They are cut at those quotes,
+    which is more than twice as fast as the patterns that all other lines go through.
+    """
 
-def field_text(field: Column) -> Column:
-    """The text of a split field, with doubled quotes undone. An empty field is null."""
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    def separate(unquoted: Column) -> Column:
+        return F.replace(unquoted, F.lit(","), F.lit(_BREAK))
+
+    line = F.when(~line.contains(_BREAK), line)
+    pieces = F.split(line, '"')
+    before, quoted, after = (F.get(pieces, index) for index in range(3))
+    one_quoted_field = (F.size(pieces) == 3) & before.endswith(",") & after.startswith(",")
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    unescaped = F.replace(F.array_join(contents, _BREAK), F.lit('""'), F.lit('"'))
+    separated = (
+        F.when(one_quoted_field, F.concat(separate(before), quoted, separate(after)))
+        .when(F.size(pieces) == 1, separate(line))
+        .when(line.rlike(_WELL_QUOTED), unescaped)
+    )
+    return F.split(separated, _BREAK)
+
+
+def empty_to_null(text: Column) -> Column:
+    """``text``, or null if it is empty."""
+    return F.when(text != "", text)

@@ -11,15 +11,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
-from quayside.functions.parsing import field_text, first_field, has_fields, parse_as, split_fields
+from quayside.functions.parsing import empty_to_null, parse_as, split_fields
 from quayside.sources.catalog import read_table, store_table
 
 LINE = "line_text"
 
-# The numeric types that inference tries, narrowest first. Each holds all values of those before it.
-_NUMERIC_TYPES = (IntegerType(), LongType(), DoubleType())
+# The types that inference tries, narrowest first. Each holds all values of those before it.
+_INFERRED_TYPES = ["int", "bigint", "double", "string"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -56,20 +56,11 @@ def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ())
     out headers wherever they stand, as well as blank and broken lines. Any other field that is
     empty or does not fit its type is null.
     """
-    line = F.col(LINE)
-    line_id = parse_as(first_field(line), schema[0].dataType)
-    fields = F.col("_fields")
-    return (
-        lines.where(has_fields(line, len(schema)) & line_id.isNotNull())
-        .select(*keep, split_fields(line).alias("_fields"))
-        .select(
-            *keep,
-            *(
-                parse_as(field_text(fields[position]), column.dataType).alias(column.name)
-                for position, column in enumerate(schema)
-            ),
-        )
-    )
+    values = [
+        parse_as(empty_to_null(F.col("_fields")[position]), column.dataType).alias(column.name)
+        for position, column in enumerate(schema)
+    ]
+    return _with_fields(lines, len(schema)).where(values[0].isNotNull()).select(*keep, *values)
 
 
 def find_faults(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -78,7 +69,7 @@ def find_faults(lines: DataFrame, schema: StructType) -> DataFrame:
     ``blank``, ``malformed`` and ``bad_id`` lines do not load. A ``bad_number`` line loads with a
     null in the named column.
     """
-    line, fields = F.col(LINE), F.col("_fields")
+    fields = F.col("_fields")
 
     def fits(position: int) -> Column:
         return parse_as(fields[position], schema[position].dataType).isNotNull()
@@ -88,7 +79,7 @@ def find_faults(lines: DataFrame, schema: StructType) -> DataFrame:
         return F.array(F.struct(F.lit(fault).alias("fault"), blamed.alias("column_name")))
 
     findings = (
-        F.when(F.trim(line) == "", finding("blank"))
+        F.when(F.trim(LINE) == "", finding("blank"))
         .when(fields.isNull(), finding("malformed"))
         .when(~fits(0), finding("bad_id"))
     )
@@ -96,10 +87,7 @@ def find_faults(lines: DataFrame, schema: StructType) -> DataFrame:
         if not isinstance(column.dataType, StringType):
             unfit = (fields[position] != "") & ~fits(position)
             findings = findings.when(unfit, finding("bad_number", column.name))
-    # A filter on the fault would be pushed below the split and repeat it for every check.
-    return lines.withColumn("_fields", _fields_or_null(line, len(schema))).select(
-        *lines.columns, F.inline(findings)
-    )
+    return _with_fields(lines, len(schema)).select(*lines.columns, F.inline(findings))
 
 
 def infer_schemas(lines: DataFrame, file_key: str, is_header: Column, width: int) -> DataFrame:
@@ -108,32 +96,37 @@ def infer_schemas(lines: DataFrame, file_key: str, is_header: Column, width: int
     Only lines of exactly ``width`` fields count. Lines are reduced to ``width`` rows per file
     before the shuffle, so the size of a file does not matter.
     """
-    no_fields = F.array_repeat(F.lit(""), width)
-    split = F.coalesce(_fields_or_null(F.col(LINE), width), no_fields)
-    cells = F.posexplode(split).alias("_position", "_field")
-    field = F.col("_field")
-
-    type_rank = F.when(F.col("_is_header") | (field == ""), None)
-    for rank, data_type in enumerate(_NUMERIC_TYPES):
-        type_rank = type_rank.when(parse_as(field, data_type).isNotNull(), rank)
-    type_rank = type_rank.otherwise(len(_NUMERIC_TYPES))
-    type_names = F.lit([data_type.simpleString() for data_type in _NUMERIC_TYPES])
-
+    fields = F.coalesce("_fields", F.array_repeat(F.lit(""), width))
+    cells = _with_fields(lines, width).select(
+        file_key, is_header.alias("_is_header"), F.posexplode(fields).alias("_position", "_field")
+    )
+    field, whole = F.col("_field"), F.col("_whole")
+    # The range is compared because a cast that fails costs an exception for every such field.
+    type_rank = (
+        F.when(F.col("_is_header") | (field == ""), None)
+        .when(whole.between(-(2**31), 2**31 - 1), 0)
+        .when(whole.isNotNull(), 1)
+        .when(parse_as(field, DoubleType()).isNotNull(), 2)
+        .otherwise(3)
+    )
     types = (
-        lines.select(file_key, is_header.alias("_is_header"), cells)
+        cells.withColumn("_whole", parse_as(field, LongType()))
         .select(file_key, "_position", type_rank.alias("_rank"))
         .groupBy(file_key, "_position")
         .agg(F.count("_rank").alias("filled_fields"), F.max("_rank").alias("_rank"))
     )
-    names = lines.where(is_header).select(file_key, cells)
-    return types.join(names, [file_key, "_position"], "left").select(
+    return types.join(cells.where("_is_header"), [file_key, "_position"], "left").select(
         file_key,
         (F.col("_position") + 1).alias("column_no"),
-        field_text(field).alias("column_name"),
+        empty_to_null(field).alias("column_name"),
         "filled_fields",
-        F.coalesce(F.get(type_names, "_rank"), F.lit("string")).alias("inferred_type"),
+        F.coalesce(F.get(F.lit(_INFERRED_TYPES), "_rank"), F.lit("string")).alias("inferred_type"),
     )
 
 
-def _fields_or_null(line: Column, width: int) -> Column:
-    return F.when(has_fields(line, width), split_fields(line))
+def _with_fields(lines: DataFrame, width: int) -> DataFrame:
+    """Add the array ``_fields``, which is null unless the line has exactly ``width`` of them."""
+    split = lines.withColumn("_fields", split_fields(F.col(LINE)))
+    fitting = F.when(F.size("_fields") == width, F.col("_fields"))
+    # The generator keeps later filters from being pushed below the split and repeating it.
+    return split.withColumn("_fields", F.explode(F.array(fitting)))

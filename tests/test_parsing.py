@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
-from quayside.functions.parsing import field_text, first_field, has_fields, parse_as, split_fields
+from quayside.functions.parsing import empty_to_null, parse_as, split_fields
 from tests.awkward_data import ODD_NUMBERS
 from tests.support import evaluate
 
@@ -70,27 +70,31 @@ def test_text_passes_unchanged(spark):
     assert evaluate(spark, texts, "string", lambda text: parse_as(text, StringType())) == texts
 
 
-def three_fields(line):
-    return F.when(has_fields(line, 3), F.transform(split_fields(line), field_text))
+def fields_of(line):
+    return F.transform(split_fields(line), empty_to_null)
 
 
-def test_every_short_line_splits_as_rfc_4180_says(spark):
-    lines = all_texts('a," ', 7)
-    wanted = [fields if fields and len(fields) == 3 else None for fields in map(read_fields, lines)]
-    assert evaluate(spark, lines, "string", three_fields) == wanted
+@pytest.mark.parametrize(("alphabet", "longest"), [('a," ', 7), (',"\0\uffff\ufeff\\\r', 5)])
+def test_every_short_line_splits_as_rfc_4180_says(spark, alphabet, longest):
+    lines = all_texts(alphabet, longest)
+    assert evaluate(spark, lines, "string", fields_of) == list(map(read_fields, lines))
 
 
-def test_first_field_is_the_first_of_the_split(spark):
-    lines = [line for line in all_texts('a,"', 6) if read_fields(line)]
-    found = evaluate(spark, lines, "string", lambda line: field_text(first_field(line)))
-    assert found == [read_fields(line)[0] for line in lines]
+def test_any_text_survives_quoting(spark):
+    texts = all_texts('a," \0\uffff\\', 4)[1:]
+    lines = [",".join(['"' + text.replace('"', '""') + '"'] * 3) for text in texts]
+    assert evaluate(spark, lines, "string", fields_of) == [[text] * 3 for text in texts]
+
+
+def test_text_with_a_line_break_is_no_line(spark):
+    assert evaluate(spark, ["a\nb,c", '"a\nb",c,d', None], "string", fields_of) == [None] * 3
 
 
 def test_very_long_and_unusual_fields_are_read_whole(spark):
     # Made-up stress input: 200,000 doubled quotes, once closed and once not.
     quotes = 'x""' * 200_000
     lines = [f'1,"{quotes}",z', f'1,"{quotes},z', "\\,\0\u2028,😀\u0085"]
-    assert evaluate(spark, lines, "string", three_fields) == [
+    assert evaluate(spark, lines, "string", fields_of) == [
         ["1", 'x"' * 200_000, "z"],
         None,
         ["\\", "\0\u2028", "😀\u0085"],
