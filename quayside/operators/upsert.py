@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.sources.batches import BatchTable
+from quayside.sources.batches import BatchHistory, BatchTable
 
 
 def latest(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -38,7 +38,7 @@ class UpsertTable:
         self.key = key
         self.version = list(version)
         self._original = BatchTable(spark, f"{folder}/original", schema)
-        self._changes = BatchTable(spark, f"{folder}/changes", schema)
+        self._changes = BatchHistory(spark, f"{folder}/changes", schema, condense=self._latest)
 
     def create(self, rows: DataFrame) -> None:
         """Store the original rows, unless an earlier run did."""
@@ -46,16 +46,14 @@ class UpsertTable:
 
     def apply(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Store a batch of changes, by default under the next free number."""
-        if batch_id is None:
-            batch_id = max(self._changes.batch_ids(), default=-1) + 1
-        wanted = changes.select(self.schema.names)
-        self._changes.write(latest(wanted, self.key, self.version), batch_id)
+        batch_id = self._changes.next_id() if batch_id is None else batch_id
+        self._changes.write(self._latest(changes.select(self.schema.names)), batch_id)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        changes = self._changes.read()
+        changes = self._changes.before(self._changes.next_id())
         unchanged = self._original.read().join(changes, self.key, "left_anti")
-        return latest(changes, self.key, self.version).unionByName(unchanged)
+        return self._latest(changes).unionByName(unchanged)
 
     def effect_of(self, batch_id: int) -> DataFrame:
         """How an applied batch changed the table, for keeping aggregates of it up to date.
@@ -66,7 +64,7 @@ class UpsertTable:
         batch = self._changes.read([batch_id])
         earlier = (
             self._original.read()
-            .unionByName(self._changes.read(self._changes.ids_before(batch_id)))
+            .unionByName(self._changes.before(batch_id))
             .join(batch, self.key, "left_semi")
         )
         rows = earlier.withColumn("_earlier", F.lit(True)).unionByName(
@@ -82,3 +80,6 @@ class UpsertTable:
             .dropna()
             .select("_row.*", "sign")
         )
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.key, self.version)

@@ -1,8 +1,8 @@
-"""A Parquet table that is written in numbered batches, safely across failures and restarts."""
+"""Parquet tables that are written in numbered batches, safely across failures and restarts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from quayside.session import local_frame
 from quayside.sources.storage import matching_paths, unique_name
 
+# A history is summed up after this many batches, so that no read has to open more of them.
+BATCHES_PER_DIGEST = 64
+
 _MARKER = "_SUCCESS"
 
 
@@ -28,30 +31,70 @@ class BatchTable:
 
     def batch_ids(self) -> list[int]:
         """The complete batches, in ascending order."""
-        return sorted(self._folders())
+        return sorted(self._folders("*"))
+
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is complete."""
+        return bool(self._folders(str(batch_id)))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store ``df`` as batch ``batch_id``, unless that batch is already complete."""
-        if batch_id in self._folders():
+        if self.has(batch_id):
             return
         typed = df.select([df[field.name].cast(field.dataType) for field in self.schema])
         typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
             f"{self.folder}/{unique_name(f'batch_{batch_id}')}"
         )
 
-    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all."""
-        folders = self._folders()
-        paths = [folders[batch_id] for batch_id in (folders if batch_ids is None else batch_ids)]
-        if not paths:
+    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all. A missing batch is an error."""
+        batch_ids = self.batch_ids() if batch_ids is None else batch_ids
+        if not batch_ids:
             return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        folders = self._folders("{" + ",".join(map(str, batch_ids)) + "}")
+        if missing := sorted(set(batch_ids) - set(folders)):
+            raise FileNotFoundError(f"{self.folder} lacks the batches {missing}")
+        return self.spark.read.schema(self.schema).parquet(*folders.values())
 
     def ids_before(self, batch_id: int) -> list[int]:
         """The complete batches that precede ``batch_id``, in ascending order."""
         return [earlier for earlier in self.batch_ids() if earlier < batch_id]
 
-    def _folders(self) -> dict[int, str]:
-        markers = matching_paths(self.spark, f"{self.folder}/batch_*/{_MARKER}")
+    def _folders(self, id_glob: str) -> dict[int, str]:
+        markers = matching_paths(self.spark, f"{self.folder}/batch_{id_glob}_*/{_MARKER}")
         folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
         return {int(folder.split("_")[-2]): folder for folder in folders}
+
+
+class BatchHistory(BatchTable):
+    """Batches numbered from 0 without gaps, for a job that keeps looking back at all earlier ones.
+
+    Now and then all rows so far are passed through ``condense`` and stored as a digest, which later
+    reads take in place of the many small batches behind it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        condense: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        super().__init__(spark, folder, schema)
+        self._digests = BatchTable(spark, f"{folder}/digests", schema)
+        self._condense = condense
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        super().write(df, batch_id)
+        if (batch_id + 1) % BATCHES_PER_DIGEST == 0:
+            self._digests.write(self._condense(self.before(batch_id + 1)), batch_id)
+
+    def next_id(self) -> int:
+        """The number after that of the last complete batch."""
+        return max(self.batch_ids(), default=-1) + 1
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of all batches before ``batch_id``, the older ones condensed."""
+        digest = self._digests.ids_before(batch_id)[-1:]
+        recent = self.read(range(digest[0] + 1 if digest else 0, batch_id))
+        return recent.unionByName(self._digests.read(digest)) if digest else recent

@@ -142,7 +142,7 @@ def accuracy_tracker(
     """Count each day's distinct outcome reports, and how many confirm the stored prediction."""
     spark = passengers.sparkSession
     predictions = BatchTable(spark, f"{state_dir}/predictions", f"{KEY} bigint, prediction int")
-    if not predictions.batch_ids():
+    if not predictions.has(INITIAL_BATCH):
         scored = Scorer.fit(passengers, NAIVE_BAYES).score(unlabelled).where("scored")
         predictions.write(scored, INITIAL_BATCH)
 

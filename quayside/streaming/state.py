@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.session import local_frame
-from quayside.sources.batches import BatchTable
+from quayside.sources.batches import BatchHistory, BatchTable
 
 # The batch id of what is stored before the stream's first micro-batch.
 INITIAL_BATCH = -1
@@ -25,7 +25,7 @@ INITIAL_BATCH = -1
 def remembered(spark: SparkSession, folder: str, make: Callable[[], Any]) -> Any:
     """The JSON document that ``make`` gave when the job first started."""
     table = BatchTable(spark, folder, "document string")
-    if not table.batch_ids():
+    if not table.has(INITIAL_BATCH):
         table.write(local_frame(spark, [(json.dumps(make()),)], table.schema), INITIAL_BATCH)
     return json.loads(table.read().first().document)
 
@@ -53,7 +53,8 @@ class RunningTotals:
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Add ``changes``, which may repeat keys, be negative, or leave out some of the sums."""
-        previous = self._versions.read(self._versions.ids_before(batch_id)[-1:])
+        is_first = batch_id <= 0 and not self._versions.has(batch_id - 1)
+        previous = self._versions.read([] if is_first else [batch_id - 1])
         totals = (
             previous.unionByName(changes, allowMissingColumns=True)
             .groupBy(*self._keys)
@@ -80,17 +81,16 @@ class MessageLedger:
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType, key: str, day: str
     ) -> None:
-        self._entries = BatchTable(spark, folder, schema)
+        self._entries = BatchHistory(spark, folder, schema, lambda rows: rows.orderBy(day, key))
         self._key = key
         self._day = day
 
     def admit(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Record and return the messages that no earlier batch had, each once."""
         fresh = messages.distinct()
-        earlier = self._entries.ids_before(batch_id)
-        if earlier:
+        if batch_id > 0:
             days = [row[0] for row in messages.select(self._day).distinct().collect()]
-            seen = self._entries.read(earlier).where(F.col(self._day).isin(days))
+            seen = self._entries.before(batch_id).where(F.col(self._day).isin(days))
             fresh = fresh.join(seen, self._key, "left_anti")
         self._entries.write(fresh, batch_id)
         return self._entries.read([batch_id])

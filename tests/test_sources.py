@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.session import local_frame
-from quayside.sources import storage
-from quayside.sources.batches import BatchTable
+from quayside.sources import batches, storage
+from quayside.sources.batches import BatchHistory, BatchTable
 from quayside.sources.catalog import publish, read_table, run_sql, store_table
 from quayside.sources.csv import find_faults, infer_schemas, ingest_csv
 from quayside.sources.positional import apply_schema
@@ -127,3 +127,20 @@ def test_an_unfinished_batch_is_not_read_and_can_be_written_again(spark, tmp_pat
     assert table.read().count() == 0
     table.write(spark.range(2), 0)
     assert table.read().count() == 2
+
+
+def test_a_lost_batch_is_an_error(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    table.write(spark.range(5), 10)
+    with pytest.raises(FileNotFoundError, match=r"lacks the batches \[1\]"):
+        table.read([1, 10])
+
+
+def test_a_long_history_is_read_from_its_digest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_DIGEST", 2)
+    history = BatchHistory(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct())
+    for batch_id in range(5):
+        history.write(spark.range(batch_id, batch_id + 2), batch_id)
+    ids = [[row[0] for row in rows_of(history.before(batch_id))] for batch_id in (0, 1, 3, 5)]
+    assert ids == [[], [0, 1], [0, 1, 2, 2, 3], [0, 1, 2, 3, 4, 4, 5]]
+    assert len({Path(file).parent for file in history.before(5).inputFiles()}) == 2
