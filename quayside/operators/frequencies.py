@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.reshape import filled_values
-from quayside.session import local_frame
+from quayside.operators.reshape import stack
 
 
 def top_values(df: DataFrame, column: str, k: int = 1) -> DataFrame:
@@ -35,27 +34,31 @@ def most_frequent(df: DataFrame, column: str) -> Any:
     return rows[0][0] if rows else None
 
 
-def group_mode(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-    """``keys`` and the ``mode`` of ``column`` for each group that has a non-null value."""
-    counts = df.dropna(subset=column).groupBy(*keys, column).agg(F.count("*").alias("_rows"))
-    best = F.min_by(column, F.struct(-F.col("_rows"), column))
-    return counts.groupBy(*keys).agg(best.alias("mode"))
+def commonest(column: str, count: str) -> Column:
+    """The aggregate that picks the most frequent non-null value from one row per counted value.
+
+    Ties go to the smaller value. Unlike Spark's ``mode``, it holds no group's values in memory.
+    """
+    return F.min_by(column, F.when(F.isnotnull(column), F.struct(-F.col(count), column)))
 
 
 def uniqueness(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each column: how many values are filled, distinct and repeated, and the largest group."""
     copies = F.col("count")
     repeated = copies > 1
-    counts = filled_values(df, columns).groupBy("column_name", "value").count()
-    found = counts.groupBy("column_name").agg(
-        F.sum(copies).alias("filled_rows"),
-        F.count("*").alias("distinct_values"),
-        F.count_if(repeated).alias("repeated_values"),
-        F.sum(F.when(repeated, copies)).alias("rows_in_repeats"),
-        F.max(copies).alias("largest_group"),
-    )
-    names = local_frame(df.sparkSession, [(column,) for column in columns], "column_name string")
-    return names.join(found, "column_name", "left").fillna(0)
+
+    def summary(column: str) -> DataFrame:
+        counts = df.dropna(subset=column).groupBy(F.col(column).alias("value")).count()
+        return counts.agg(
+            F.lit(column).alias("column_name"),
+            F.sum(copies).alias("filled_rows"),
+            F.count("*").alias("distinct_values"),
+            F.count_if(repeated).alias("repeated_values"),
+            F.sum(F.when(repeated, copies)).alias("rows_in_repeats"),
+            F.max(copies).alias("largest_group"),
+        )
+
+    return stack(map(summary, columns)).fillna(0)
 
 
 def repeated_keys(df: DataFrame, key: str, source: str, label: str) -> DataFrame:
@@ -82,13 +85,9 @@ def compare_distributions(samples: dict[str, DataFrame], columns: Sequence[str])
 
     The columns hold codes of one type. Null is a value too. An empty sample has null shares.
     """
-    first, *others = (
-        df.groupBy(*columns).agg(F.count("*").alias(name)) for name, df in samples.items()
-    )
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
     counts = (
-        first.unpivot(list(samples), list(columns), "column_name", "value")
+        stack(df.groupBy(*columns).agg(F.count("*").alias(name)) for name, df in samples.items())
+        .unpivot(list(samples), list(columns), "column_name", "value")
         .groupBy("column_name", "value")
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(f"{name}_rows") for name in samples))
     )

@@ -28,7 +28,7 @@ def impute_median(
     """Fill nulls with the exact median, of the row's group if there are ``keys``.
 
     A null key is in no group. ``truncate`` drops the median's fraction; known values keep theirs.
-    Only the rows with a null take part in the join to the medians.
+    Only the groups with a null need a median, and only the rows with one are joined to it.
     """
     source = df if fit_on is None else fit_on
     value = F.col(column).cast("double")
@@ -41,11 +41,8 @@ def impute_median(
         return df.withColumn(column, filled(F.lit(median).cast("double")))
 
     missing = df.where(value.isNull())
-    medians = (
-        group_median(source.dropna(subset=[*keys, column]), column, keys)
-        .join(missing.select(*keys).distinct(), list(keys), "left_semi")
-        .select(*keys, F.col("median").alias("_median"))
-    )
+    found = group_median(source.dropna(subset=[*keys, column]), column, keys, among=missing)
+    medians = found.select(*keys, F.col("median").alias("_median"))
     repaired = lookup_join(missing, medians, keys).withColumn(column, filled(F.col("_median")))
     known = df.where(value.isNotNull()).withColumn(column, value)
     return known.unionByName(repaired.drop("_median"))

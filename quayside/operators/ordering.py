@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.sources.storage import materialize
+from quayside.sources.storage import write_scratch
 
 # monotonically_increasing_id keeps the partition above this many bits, and the row number below.
 _ROW_BITS = 33
@@ -22,7 +22,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], output: str) -> Da
     makes the numbers repeatable and lets a very common value span several ranges.
     """
     serial = F.col("_serial")
-    ranges = materialize(
+    ranges = write_scratch(
         df.orderBy(*order).withColumn("_serial", F.monotonically_increasing_id())
     ).withColumn("_range", F.shiftright(serial, _ROW_BITS))
     # One row per partition, so both the window and the broadcast are small.

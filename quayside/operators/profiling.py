@@ -1,4 +1,4 @@
-"""Summary statistics of columns, each report in a single scan."""
+"""Summary statistics of columns, each report reading every column once."""
 
 from __future__ import annotations
 
@@ -7,40 +7,39 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import NumericType
 
-from quayside.operators.reshape import aggregate_to_rows, record
+from quayside.operators.reshape import aggregate_to_rows, record, stack
 from quayside.session import local_frame
 
+_NUMBER_STATISTICS = {"mean": F.avg, "stddev": F.stddev, "min_number": F.min, "max_number": F.max}
+_TEXT_STATISTICS = {"min_text": F.min, "max_text": F.max}
+
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One typed row per column: filled and null rows, then its statistics.
 
-    Numbers get ``mean``, sample ``stddev``, ``min_number`` and ``max_number``. Other columns get
-    ``min_text`` and ``max_text``.
+    Numbers come first and get ``mean``, sample ``stddev``, ``min_number`` and ``max_number``. Other
+    columns get ``min_text`` and ``max_text``. The two kinds are aggregated apart, since a single
+    aggregate over text would keep all the others out of generated code.
     """
+    schema = df.select(*columns).schema
+    numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
+    texts = [name for name in schema.names if name not in numbers]
 
-    def summary(field: StructField) -> dict[str, Column]:
-        column = F.col(field.name)
-        is_number = isinstance(field.dataType, NumericType)
-        number = column.cast("double")
-        numeric = {"mean": F.avg, "stddev": F.stddev, "min_number": F.min, "max_number": F.max}
-        textual = {"min_text": F.min, "max_text": F.max}
+    def summary(name: str) -> dict[str, Column]:
+        value = F.col(name).cast("double") if name in numbers else F.col(name)
+        statistics = _NUMBER_STATISTICS if name in numbers else _TEXT_STATISTICS
+        found = {statistic: function(value) for statistic, function in statistics.items()}
         return {
-            "column_name": F.lit(field.name),
-            "filled_rows": F.count(column),
-            "null_rows": F.count("*") - F.count(column),
-            **{
-                name: (statistic(number) if is_number else F.lit(None)).cast("double")
-                for name, statistic in numeric.items()
-            },
-            **{
-                name: (F.lit(None) if is_number else statistic(column)).cast("string")
-                for name, statistic in textual.items()
-            },
+            "column_name": F.lit(name),
+            "filled_rows": F.count(value),
+            "null_rows": F.count("*") - F.count(value),
+            **{key: found.get(key, F.lit(None)).cast("double") for key in _NUMBER_STATISTICS},
+            **{key: found.get(key, F.lit(None)).cast("string") for key in _TEXT_STATISTICS},
         }
 
-    return aggregate_to_rows(df, map(summary, df.select(*columns).schema))
+    return stack(aggregate_to_rows(df, map(summary, kind)) for kind in (numbers, texts) if kind)
 
 
 def null_counts(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

@@ -30,6 +30,9 @@ MAX_GROUPS = 20_000
 # A group below this size is never worth the extra passes, however large its share of the table.
 MIN_HOT_ROWS = 10_000
 
+# Up to this many bins, testing a value against each is cheaper than looking its bin up.
+_MAX_RANGE_TESTS = 16
+
 # Added to a natural logarithm, this makes it positive for every non-zero double.
 _LOG_SHIFT = 746
 
@@ -73,21 +76,30 @@ def quantiles_by(
         histogram = _finer_histogram(values, keys, unsettled, histogram.schema)
 
 
-def group_median(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+def group_median(
+    df: DataFrame, column: str, keys: Sequence[str], among: DataFrame | None = None
+) -> DataFrame:
     """``keys``, ``known_values`` and exact ``median`` for any number of groups of any size.
 
     Ordinary groups are sorted in one shuffle. The few that would overload a task are kept out of
-    that shuffle and solved by ``quantiles_by``.
+    that shuffle and solved by ``quantiles_by``. With ``among``, only the groups whose keys occur in
+    it are sorted and returned.
     """
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        if among is None:
+            return rows
+        return rows.join(among.select(*keys).distinct(), list(keys), "left_semi")
+
     values = _known_values(df, column, keys)
     key_hash = F.xxhash64(*keys)
     hot = _hot_values(values, key_hash)
-    medians = _sorted_medians(values.where(~key_hash.isin(hot)), keys)
+    medians = _sorted_medians(wanted(values.where(~key_hash.isin(hot))), keys)
     if not hot:
         return medians
     solved = quantiles_by(values.where(key_hash.isin(hot)), "_value", [0.5], keys)
     rows = [(*key, found.known, *found.values) for key, found in solved.items()]
-    return medians.unionByName(local_frame(df.sparkSession, rows, medians.schema))
+    return medians.unionByName(wanted(local_frame(df.sparkSession, rows, medians.schema)))
 
 
 def _known_values(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
@@ -126,7 +138,7 @@ def _finer_histogram(
     same_bin = [values[name].eqNullSafe(parents[name]) for name in (*keys, "_scale")]
     parent = [*keys, "_scale", "before", "total"]
     inside = (
-        values.where(value.between(min(b.low for b in bins), max(b.high for b in bins)))
+        values.where(_near_bins(value, bins))
         .join(F.broadcast(parents), [*same_bin, value.between(low, high)])
         .select(*(parents[name] for name in parent), value, low, high)
     )
@@ -139,11 +151,18 @@ def _finer_histogram(
     )
 
 
+def _near_bins(value: Column, bins: Sequence[Row]) -> Column:
+    """A cheap test that every value inside one of ``bins`` passes."""
+    if len(bins) > _MAX_RANGE_TESTS:
+        return value.between(min(b.low for b in bins), max(b.high for b in bins))
+    return reduce(or_, (value.between(b.low, b.high) for b in bins))
+
+
 def _wanted_bins(histogram: DataFrame, probabilities: Sequence[float]) -> list[Row]:
     """The bins that hold a neighbour of some quantile: at most two per group and probability."""
     before, size, total = F.col("before"), F.col("size"), F.col("total")
-    positions = [(total - 1) * float(p) for p in probabilities]
-    holds = reduce(or_, ((before <= F.ceil(at)) & (F.floor(at) < before + size) for at in positions))
+    places = [(total - 1) * float(p) for p in probabilities]
+    holds = reduce(or_, ((before <= F.ceil(at)) & (F.floor(at) < before + size) for at in places))
     most = 2 * len(probabilities) * MAX_GROUPS
     bins = histogram.where((holds & (size > 0)) | (total == 0)).limit(most + 1).collect()
     if len(bins) > most:

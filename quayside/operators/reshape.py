@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,6 @@ def aggregate_to_rows(df: DataFrame, rows: Iterable[Mapping[str, Column]]) -> Da
     return df.agg(F.array(*map(record, rows)).alias("_rows")).select(F.inline("_rows"))
 
 
-def filled_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row of ``column_name`` and text ``value`` for each non-null cell of ``columns``."""
-    as_text = df.select([F.col(column).cast("string") for column in columns])
-    return as_text.unpivot([], list(columns), "column_name", "value").dropna(subset="value")
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames, matched by column name and null where one lacks it."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

@@ -1,4 +1,4 @@
-"""Estimates with a known error, from sketches of fixed size that each task builds and Spark merges."""
+"""Estimates with a known error, from fixed-size sketches that tasks build and Spark merges."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.reshape import aggregate_to_rows
+from quayside.operators.reshape import aggregate_to_rows, stack
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -36,7 +36,7 @@ def approx_quantiles(
 
 
 def approx_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each column: the exact ``filled_rows`` and a ``distinct_estimate`` within a few percent."""
+    """Each column's exact ``filled_rows``, and a ``distinct_estimate`` within a few percent."""
 
     def estimate(column: str) -> dict[str, Column]:
         # The sketch takes neither doubles nor empty text, but it takes their hashes.
@@ -72,11 +72,9 @@ def approx_frequent(
             commonest.alias("_commonest"),
         )
 
-    sketches, *others = map(sketch, columns)
-    for other in others:
-        sketches = sketches.unionByName(other)
     return (
-        sketches.select("column_name", "filled_rows", F.inline("_commonest"))
+        stack(map(sketch, columns))
+        .select("column_name", "filled_rows", F.inline("_commonest"))
         .where(F.col("count") >= F.col("filled_rows") * min_share)
         .select(
             "column_name",

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import profiling, sketches
 from quayside.operators.frequencies import top_values, uniqueness
 from quayside.operators.quantiles import quantiles
+from quayside.operators.reshape import stack
 from quayside.plans.features.encoding import AGE_GROUP, QUARTILES, age_medians, in_age_group
 from quayside.plans.tables import KEY, LABEL, load
 from quayside.session import local_frame
@@ -78,7 +77,7 @@ def most_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for column in SHARED_COLUMNS
     )
-    return reduce(DataFrame.unionByName, lists)
+    return stack(lists)
 
 
 def group_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,14 @@ labels, rounded half up to two decimals, and null without any unless a job says
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.coding import wide_sum, zero_sum_flag
 from quayside.operators import rates
-from quayside.operators.frequencies import group_mode
+from quayside.operators.frequencies import commonest
 from quayside.operators.quantiles import group_median
+from quayside.operators.reshape import stack
 from quayside.plans.features.encoding import FEATURES, prepare_features, title_code, title_token
 from quayside.plans.survival.report import (
     AGE_BUCKETS,
@@ -149,7 +148,7 @@ def full_range_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for column, buckets in (("age", AGE_BUCKETS), ("fare", FARE_BUCKETS))
     )
-    return reduce(DataFrame.unionByName, histograms)
+    return stack(histograms)
 
 
 def shared_cabins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,19 +167,18 @@ def shared_cabins(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every booking, however large: its size, survival, median age and usual port."""
     booked = load(spark, data_dir).dropna(subset="ticket")
+    bookings = (
+        rates.tally(booked, LABEL, ["ticket", "embarked"])
+        .groupBy("ticket")
+        .agg(*rates.tally_sums(), commonest("embarked", "row_count").alias("usual_port"))
+    )
     return (
-        rates.rate_by(booked, LABEL, ["ticket"])
-        .join(group_median(booked, "age", ["ticket"]), "ticket", "left")
-        .join(group_mode(booked, "embarked", ["ticket"]), "ticket", "left")
-        .select(
-            "ticket",
-            *count_and_rate(),
-            F.col("median").alias("median_age"),
-            F.col("mode").alias("usual_port"),
-        )
+        rates.with_rate(bookings)
+        .join(group_median(booked.dropna(subset="age"), "age", ["ticket"]), "ticket", "left")
+        .select("ticket", *count_and_rate(), F.col("median").alias("median_age"), "usual_port")
     )
 
 
 def _labelled_buckets(histogram: DataFrame, value: Column) -> DataFrame:
-    labelled = histogram.fillna({"rate": 0}).select("bucket", value.alias("value"), *count_and_rate())
-    return labelled.orderBy("bucket")
+    filled = histogram.fillna({"rate": 0})
+    return filled.select("bucket", value.alias("value"), *count_and_rate()).orderBy("bucket")

@@ -46,18 +46,33 @@ def new_folder(spark: SparkSession, stem: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, and continue from there."""
-    shared_folder(df.sparkSession)
+    """Compute ``df`` once into a checkpoint in the shared folder, and continue from there."""
+    folder, context = shared_folder(df.sparkSession), df.sparkSession.sparkContext
+    # Spark applies the setting by itself only if it was there when the context started.
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
     return df.checkpoint()
 
 
+def write_scratch(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: smaller for many rows, and readable by column."""
+    folder = new_folder(df.sparkSession, "scratch")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob, on whichever file system it names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """``location`` as readers resolve it. The catalog would put a relative one in its warehouse."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def save_document(spark: SparkSession, document: Any, folder: str) -> None:
     """Store a small JSON document in a new folder."""
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(document))).write.text(folder)
@@ -66,3 +81,9 @@ def save_document(spark: SparkSession, document: Any, folder: str) -> None:
 def load_document(spark: SparkSession, folder: str) -> Any:
     """Read what ``save_document`` stored."""
     return json.loads(spark.read.text(folder).first().value)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path of ``location``, for which PySpark has no API."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
