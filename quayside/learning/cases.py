@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,12 @@ class Cases:
         """Whether a case has the label 1."""
         return F.col(self.label) == 1
 
+    @property
+    def rows(self) -> int:
+        """The number of rows behind the cases."""
+        return sum(self.label_totals)
+
+    @cached_property
     def label_totals(self) -> tuple[int, int]:
         """The numbers of rows with the labels 0 and 1. Any other label is an error."""
         total, negatives, positives = self.table.agg(

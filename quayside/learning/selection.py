@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from quayside.learning.cases import Cases
 from quayside.learning.evaluation import model_accuracies
 from quayside.learning.models import Classifier
 from quayside.learning.training import DECISION_TREE, KINDS, train, train_all
+from quayside.operators.reshape import stack
 from quayside.operators.splits import DEFAULT_SEED
 from quayside.session import local_frame, run_together
 
@@ -21,7 +22,7 @@ def compare_models(
     training: Cases, test: Cases, kinds: Sequence[str] = KINDS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Fit each kind of ``model`` on the same rows and measure it on its own predictions."""
-    train_rows = F.lit(sum(training.label_totals())).cast("bigint").alias("train_rows")
+    train_rows = F.lit(training.rows).cast("bigint").alias("train_rows")
     accuracies = model_accuracies(test, train_all(training, kinds, seed))
     return accuracies.select("model", train_rows, "test_rows", "correct", "accuracy")
 
@@ -38,7 +39,7 @@ def cross_validate(
 
     runs = run_together(cases.table.sparkSession, (partial(hold_out, n) for n in range(folds)))
     mean_accuracy = F.avg("accuracy").over(Window.partitionBy("model"))
-    return reduce(DataFrame.unionByName, runs).withColumn("mean_accuracy", mean_accuracy)
+    return stack(runs).withColumn("mean_accuracy", mean_accuracy)
 
 
 def search_tree_depth(fit: Cases, validation: Cases, test: Cases, deepest: int) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
-    LogisticRegression,
     NaiveBayes,
 )
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayside.learning.cases import WEIGHT, Cases
 from quayside.learning.forest import CountedForest
@@ -35,6 +36,11 @@ KINDS = (DECISION_TREE, RANDOM_FOREST, LOGISTIC_REGRESSION, NAIVE_BAYES)
 # as many as a feature has values, so for coded features this costs nothing.
 TREE_BINS = 4096
 
+LOGISTIC_DEFAULTS = {"maxIter": 100, "tol": 1e-6}
+
+# A case's weight as a fraction of all rows.
+_SHARE = "share"
+
 _SPLIT_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
 
@@ -43,6 +49,11 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return _assembler(features).transform(df)
 
 
+def feature_array(features: Sequence[str]) -> Column:
+    """The numbers that ``assemble`` packs, as an array that needs no vector type to be read."""
+    return F.array(*(F.col(feature).cast("double") for feature in features))
+
+
 def train(cases: Cases, kind: str, seed: int = DEFAULT_SEED, **params: Any) -> Classifier:
     """Fit feature assembly, label coding and one of the ``KINDS`` of classifier as one unit.
 
@@ -51,14 +62,15 @@ def train(cases: Cases, kind: str, seed: int = DEFAULT_SEED, **params: Any) -> C
     with smoothing 1. Without both labels there is nothing to separate, and the model is a constant.
     """
     learner = _learner(kind, seed, params)
-    negatives, positives = cases.label_totals()
+    negatives, positives = cases.label_totals
     if not negatives or not positives:
         return _constant(kind, cases.features, negatives, positives)
     # Each label is its own index, so a prediction is a label whichever of them is commoner.
     label_coder = StringIndexerModel.from_labels(["0", "1"], "outcome", "label")
-    outcome = cases.table[cases.label].cast("int").alias("outcome")
+    outcome = F.col(cases.label).cast("int").alias("outcome")
+    share = (F.col(WEIGHT) / (negatives + positives)).alias(_SHARE)
     pipeline = Pipeline(stages=[_assembler(cases.features), label_coder, learner])
-    fitted = pipeline.fit(cases.table.select(*cases.features, outcome, WEIGHT))
+    fitted = pipeline.fit(cases.table.select(*cases.features, outcome, WEIGHT, share))
     return _export(kind, fitted.stages[-1], cases.features)
 
 
@@ -81,7 +93,11 @@ def _learner(kind: str, seed: int, params: dict[str, Any]) -> Estimator:
     if kind == RANDOM_FOREST:
         return CountedForest(**tree_params)
     if kind == LOGISTIC_REGRESSION:
-        return LogisticRegression(weightCol=WEIGHT, family="binomial", **params)
+        # Newton steps reach the optimum in fewer passes than LogisticRegression, which stops short
+        # of it at a point that depends on how rows were counted. Weights below 1 make them start
+        # near even odds; large counts would start them so far out that they diverge.
+        settings = {**LOGISTIC_DEFAULTS, **params}
+        return GeneralizedLinearRegression(family="binomial", weightCol=_SHARE, **settings)
     if kind == NAIVE_BAYES:
         return NaiveBayes(weightCol=WEIGHT, modelType="multinomial", **params)
     raise ValueError(f"Unknown kind of classifier {kind!r}; choose from {', '.join(KINDS)}")
@@ -101,7 +117,7 @@ def _export(kind: str, fitted: Transformer, features: tuple[str, ...]) -> Classi
         return TreeModel(features, tuple(trees))
     if kind == LOGISTIC_REGRESSION:
         weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
-        return LinearModel(fitted.intercept, weights, fitted.summary.totalIterations)
+        return LinearModel(fitted.intercept, weights, fitted.summary.numIterations)
     priors, likelihoods = fitted.pi.toArray(), fitted.theta.toArray()
     weights = dict(zip(features, (likelihoods[1] - likelihoods[0]).tolist(), strict=True))
     return LinearModel(float(priors[1] - priors[0]), weights)

@@ -58,7 +58,7 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set hold-out accuracy beside that of always predicting the commoner training label."""
     holdout = Holdout.of(load(spark, data_dir))
-    negatives, positives = holdout.training.label_totals()
+    negatives, positives = holdout.training.label_totals
     majority = int(positives > negatives)
     rows, survivors = F.col("test_rows"), F.col("positives")
     return evaluation.accuracy_by(holdout.test, train(holdout.training, NAIVE_BAYES)).select(
@@ -129,14 +129,15 @@ def retrain_with_reported_outcomes(spark: SparkSession, data_dir: str) -> DataFr
     holdout = Holdout.of(load(spark, data_dir))
     unlabelled = holdout.statistics.encode(load(spark, data_dir, UNLABELLED_PASSENGERS))
     reported = unlabelled.join(latest_outcomes(load(spark, data_dir, OUTCOME_REPORTS)), KEY)
-    original, added = run_together(spark, [lambda: holdout.training, lambda: usable_cases(reported)])
+    counts = [lambda: holdout.training, lambda: usable_cases(reported)]
+    original, added = run_together(spark, counts)
 
     def judge(stage: str, training: Cases) -> DataFrame:
         model = train(training, NAIVE_BAYES)
         correct = count_rows(F.col("prediction") == F.col(LABEL))
         return score(model, holdout.test.table).agg(
             F.lit(stage).alias("stage"),
-            F.lit(sum(training.label_totals())).cast("bigint").alias("train_rows"),
+            F.lit(training.rows).cast("bigint").alias("train_rows"),
             count_rows().alias("test_rows"),
             correct.alias("correct"),
             F.try_divide(correct, count_rows()).alias("accuracy"),

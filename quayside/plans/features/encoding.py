@@ -38,6 +38,7 @@ TITLES = {
     4: ("Master",),
     5: ("Capt", "Col", "Countess", "Don", "Dona", "Dr", "Jonkheer", "Lady", "Major", "Rev", "Sir"),
 }
+TITLE_CODES = {title: code for code, titles in TITLES.items() for title in titles}
 SEX_CODES = {"male": 0, "female": 1}
 PORT_CODES = {"Q": 1, "C": 2, "S": 3}
 
@@ -51,6 +52,9 @@ AGE_GROUP = ("pclass", "sex")
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+# All that FeatureStatistics.fit reads.
+STATISTIC_COLUMNS = (*AGE_GROUP, "age", "fare", "embarked")
+
 
 def title_token(name: Column) -> Column:
     """The first word of a name that ends in a period. It need not be a known title."""
@@ -59,7 +63,18 @@ def title_token(name: Column) -> Column:
 
 def title_code(token: Column) -> Column:
     """The code of a ``title_token``."""
-    return encode(token, {f"{title}.": code for code, group in TITLES.items() for title in group})
+    return encode(token, {f"{title}.": code for title, code in TITLE_CODES.items()})
+
+
+def title_of(name: Column) -> Column:
+    """The ``title_code`` of a name's ``title_token``, mostly found without the pattern.
+
+    A known title between a space and the first period can only be that token. Looking there first
+    is several times faster, and leaves the pattern to the few unusual names.
+    """
+    last_word = F.substring_index(F.substring_index(name, ".", 1), " ", -1)
+    usual = F.when(name.contains("."), encode(last_word, TITLE_CODES))
+    return F.coalesce(usual, title_code(title_token(name)))
 
 
 def age_band(age: Column) -> Column:
@@ -146,7 +161,7 @@ class FeatureStatistics:
             *keep,
             *([LABEL] if labelled else []),
             "pclass",
-            title_code(title_token(F.col("name"))).alias("title"),
+            title_of(F.col("name")).alias("title"),
             encode(F.col("sex"), SEX_CODES).alias("sex"),
             age_band(F.col("age")).alias("age"),
             band(F.col("fare"), self.fare_quartiles).alias("fare"),

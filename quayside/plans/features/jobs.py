@@ -6,12 +6,11 @@ import logging
 from functools import reduce
 from operator import and_
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.coding import band, encode
-from quayside.learning.training import assemble
+from quayside.learning.training import feature_array
 from quayside.operators.frequencies import compare_distributions
 from quayside.operators.imputation import impute_median, impute_mode
 from quayside.operators.profiling import correlations
@@ -20,6 +19,7 @@ from quayside.plans.features import encoding
 from quayside.plans.features.encoding import FEATURES, FeatureStatistics, prepare_features
 from quayside.plans.holdout import is_training, side
 from quayside.plans.tables import KEY, LABEL, UNLABELLED_PASSENGERS, load
+from quayside.session import cached
 from quayside.sources.catalog import publish
 
 logger = logging.getLogger(__name__)
@@ -33,8 +33,10 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the features from training-side statistics, so that no test row can influence any."""
     passengers = load(spark, data_dir)
-    training = passengers.where(is_training())
-    return prepare_features(passengers.withColumn("side", side()), training, keep=["side"])
+    # The statistics take several passes, and hashing the ids costs more than any of them.
+    with cached(passengers.where(is_training()).select(*encoding.STATISTIC_COLUMNS)) as training:
+        statistics = FeatureStatistics.fit(training)
+    return statistics.encode(passengers.withColumn("side", side()), keep=["side"])
 
 
 def unlabelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +148,7 @@ def assemble_features(
     refused = publish(features.where(~complete), "refused_features", output_dir).count()
     if refused:
         logger.warning("Refused %d passengers because a feature is null", refused)
-    vectors = assemble(features.where(complete), FEATURES)
-    return vectors.select(KEY, LABEL, vector_to_array("features").alias("features"))
+    return features.where(complete).select(KEY, LABEL, feature_array(FEATURES).alias("features"))
 
 
 def feature_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

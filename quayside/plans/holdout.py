@@ -67,7 +67,7 @@ class Holdout:
         """All usable rows with their fold, from a single scan that every part below shares."""
         return usable_cases(self.features, fold().alias(FOLD))
 
-    @property
+    @cached_property
     def training(self) -> Cases:
         return self.cases.where(F.col(FOLD) != TEST_FOLD)
 

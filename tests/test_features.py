@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,6 +8,7 @@ from quayside.plans.features.encoding import (
     FeatureStatistics,
     prepare_features,
     title_code,
+    title_of,
     title_token,
 )
 from quayside.plans.tables import LABELLED_LAYOUT, load
@@ -84,6 +87,13 @@ def test_the_title_is_the_first_word_before_a_period(spark):
     assert list(map(tuple, found)) == list(names.values())
 
 
+def test_the_shortcut_to_the_title_agrees_with_the_pattern(spark):
+    parts = ["", "Mr", "Dona", "x", "É", ".", " ", ","]
+    names = [None, *map("".join, product(parts, repeat=5))]
+    by_pattern = evaluate(spark, names, "string", lambda name: title_code(title_token(name)))
+    assert evaluate(spark, names, "string", title_of) == by_pattern
+
+
 def test_rejects_are_stored_with_their_raw_values(spark, awkward_dir, tmp_path):
     rejects = jobs.feature_rejects(spark, awkward_dir, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "rejected_passengers"))
