@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from quayside.registry import all_jobs
@@ -12,6 +13,8 @@ from quayside.session import build_session
 # The optional parameters that jobs have. Each job accepts only its own.
 _OPTIONS = {
     "output_dir": "new folder for the tables that the job stores",
+    "csv_files": "CSV file, folder or glob to load, in place of the uploads in DATA_DIR",
+    "model_dir": "folder of a saved model to score with, in place of fitting one",
     "state_dir": "folder for the job's state; pass the same one again to resume",
     "feed": "Parquet file or folder to stream, in place of the one in DATA_DIR",
     "question": "Spark SQL over the views passengers and features",
@@ -27,7 +30,9 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", metavar="DATA_DIR", help="folder of the input tables")
+        command.add_argument(
+            "data_dir", metavar="DATA_DIR", nargs="?", default=".", help="folder of the tables"
+        )
         command.add_argument("--master", help="Spark master; by default that of spark-submit")
         command.add_argument("--save", metavar="FOLDER", help="write the result there as Parquet")
         command.add_argument("--rows", type=int, default=100, help="rows to print without --save")
@@ -39,6 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the named job, and print or save its result."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("quayside").setLevel(logging.INFO)
     given = {name: value for name in _OPTIONS if (value := getattr(arguments, name, None))}
     result = arguments.job(build_session(arguments.master), arguments.data_dir, **given)
     if arguments.save:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,11 +24,13 @@ from quayside.plans.tables import (
     load,
     table_path,
 )
-from quayside.sources.catalog import publish, read_table, register_table
-from quayside.sources.csv import LINE, find_faults, infer_schemas, parse_lines
+from quayside.sources.catalog import publish, read_table, register_table, store_table
+from quayside.sources.csv import LINE, find_faults, infer_schemas, parse_lines, read_lines
 from quayside.sources.positional import apply_schema
 from quayside.sources.storage import new_folder, unique_name
 
+logger = logging.getLogger(__name__)
+
 HEADER_LINE = 1
 
 # The later change wins, and of two at the same time the one with the greater id.
@@ -34,14 +38,30 @@ UPDATE_ORDER = ("changed_at", "update_id")
 MERGE_BATCHES = 3
 
 
+def uploaded_lines(spark: SparkSession, data_dir: str, csv_files: str | None = None) -> DataFrame:
+    """The lines of the CSV file, folder or glob ``csv_files``, or else of the table of uploads."""
+    return read_lines(spark, csv_files) if csv_files else load(spark, data_dir, UPLOADED_LINES)
+
+
 def ingest_lines(lines: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Store the records among CSV lines as a typed catalog table, and read that back by name."""
-    return publish(parse_lines(lines, LABELLED_LAYOUT), "loaded_passengers", output_dir)
+    """Store the records among CSV lines as a typed catalog table, and read that back by name.
+
+    The files are laid out so that ``output_dir`` can serve as the ``data_dir`` of other jobs.
+    """
+    location = table_path(output_dir, PASSENGERS) if output_dir else None
+    records = parse_lines(lines, LABELLED_LAYOUT)
+    table = store_table(records, unique_name("loaded_passengers"), location)
+    passengers = read_table(lines.sparkSession, table)
+    if passengers.isEmpty():
+        logger.warning("No line holds the fields %s", ",".join(LABELLED_LAYOUT.names))
+    return passengers
 
 
-def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_files: str | None = None
+) -> DataFrame:
     """Load the uploaded CSV files into a typed catalog table. Repeated lines and ids all stay."""
-    return ingest_lines(load(spark, data_dir, UPLOADED_LINES), output_dir)
+    return ingest_lines(uploaded_lines(spark, data_dir, csv_files), output_dir)
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,13 +90,19 @@ def score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Save a logistic regression with its statistics, then score a headerless list from the copy."""
+    """Save a logistic regression with its statistics, and score a headerless list from the copy.
+
+    The copy is the folder ``model`` in ``output_dir``. A later job that passes it as ``model_dir``
+    only scores, and needs no labelled passengers.
+    """
     output_dir = output_dir or new_folder(spark, "saved_model")
-    model_dir = f"{output_dir}/model"
-    Scorer.fit(load(spark, data_dir), LOGISTIC_REGRESSION).save(spark, model_dir)
-    return score_with_saved_model(positional_load_unlabelled(spark, data_dir), model_dir, output_dir)
+    if model_dir is None:
+        model_dir = f"{output_dir}/model"
+        Scorer.fit(load(spark, data_dir), LOGISTIC_REGRESSION).save(spark, model_dir)
+    passengers = positional_load_unlabelled(spark, data_dir)
+    return score_with_saved_model(passengers, model_dir, output_dir)
 
 
 def score_with_saved_model(

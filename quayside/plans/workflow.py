@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from quayside.learning.selection import compare_models
 from quayside.plans.holdout import Holdout
-from quayside.plans.loading.jobs import ingest_lines
+from quayside.plans.loading.jobs import ingest_lines, uploaded_lines
 from quayside.plans.profiling.jobs import profile
 from quayside.plans.survival.report import exploration_report
-from quayside.plans.tables import UPLOADED_LINES, load
 from quayside.session import run_together
 from quayside.sources.catalog import publish
 
@@ -51,7 +50,7 @@ def run_workflow(lines: DataFrame, output_dir: str | None = None) -> WorkflowRes
 
 
 def csv_to_model_accuracy(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_files: str | None = None
 ) -> DataFrame:
     """Run the whole workflow on the uploaded CSV files, and report each classifier's accuracy."""
-    return run_workflow(load(spark, data_dir, UPLOADED_LINES), output_dir).accuracy
+    return run_workflow(uploaded_lines(spark, data_dir, csv_files), output_dir).accuracy

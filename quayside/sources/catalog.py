@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.sources.storage import new_folder, unique_name
+from quayside.sources.storage import full_path, new_folder, unique_name
+
+logger = logging.getLogger(__name__)
 
 
 def store_table(df: DataFrame, table: str, location: str | None = None) -> str:
@@ -15,15 +19,16 @@ def store_table(df: DataFrame, table: str, location: str | None = None) -> str:
     that name is an error, never replaced.
     """
     spark = df.sparkSession
-    table = _qualified(spark, table)
-    df.write.saveAsTable(table, format="parquet", path=location or new_folder(spark, "table"))
+    table, location = _qualified(spark, table), location or new_folder(spark, "table")
+    df.write.saveAsTable(table, format="parquet", path=full_path(spark, location))
+    logger.info("Stored the table %s in %s", table, location)
     return table
 
 
 def register_table(spark: SparkSession, table: str, location: str, schema: StructType) -> str:
     """Name existing Parquet files as an external table, and return its qualified name."""
     table = _qualified(spark, table)
-    spark.catalog.createTable(table, location, "parquet", schema)
+    spark.catalog.createTable(table, full_path(spark, location), "parquet", schema)
     return table
 
 

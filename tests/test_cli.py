@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from quayside import cli
@@ -29,6 +31,26 @@ def test_a_result_is_saved(spark, small_dir, tmp_path):
         assert_same_table(spark.read.parquet(folder), expected(small_dir, "csv_line_validation"))
 
 
+def test_a_csv_file_becomes_the_input_of_other_jobs(tmp_path, capsys):
+    # Made-up passengers, in a file with a byte-order mark and Windows line ends.
+    lines = [
+        "\ufeffPassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked",
+        '1,0,3,"Alder, Mr. Tom",male,28,0,0,T1,5,,S',
+        '2,1,3,"Dale, Miss. ""Eve""",female,,0,2,T4,10,,S',
+    ]
+    (tmp_path / "list.csv").write_bytes("\r\n".join(lines).encode())
+    tables = os.path.relpath(tmp_path / "tables")
+    cli.main(["csv_ingest", "--csv-files", str(tmp_path / "list.csv"), "--output-dir", tables])
+    cli.main(["rate_by_class", tables])
+    assert "|3|2|0.5|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_file_in_another_layout_is_pointed_out(tmp_path, caplog):
+    (tmp_path / "other.csv").write_text("id,price\n1,2.5\n")
+    cli.main(["csv_ingest", "--csv-files", str(tmp_path / "other.csv")])
+    assert "No line holds the fields passengerid,survived" in caplog.text
+
+
 def test_a_job_refuses_the_options_of_others(small_dir):
     with pytest.raises(SystemExit):
         cli.main(["rate_by_class", small_dir, "--state-dir", "anywhere"])

@@ -1,5 +1,7 @@
 """The jobs that SQL cannot state, checked by brute force, held-out accuracy and round trips."""
 
+import shutil
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -220,6 +222,14 @@ def test_a_saved_model_scores_like_the_exact_one(spark, data_dir, usable, tmp_pa
     assert rows_of(models.score_with_saved_model(raw, str(tmp_path / "model"))) == found
 
 
+def test_a_later_job_scores_without_the_labelled_passengers(spark, awkward_dir, tmp_path):
+    first = models.saved_model_scoring(spark, awkward_dir, str(tmp_path / "first"))
+    shutil.copy(table_path(awkward_dir, "positional_unlabelled"), tmp_path)
+    model_dir = str(tmp_path / "first" / "model")
+    later = models.saved_model_scoring(spark, str(tmp_path), model_dir=model_dir)
+    assert rows_of(later) == rows_of(first)
+
+
 def test_a_scorer_is_loaded_as_it_was_saved(spark, awkward_dir, tmp_path):
     scorer = Scorer.fit(load(spark, awkward_dir), "decision_tree")
     scorer.save(spark, str(tmp_path / "model"))
@@ -242,7 +252,7 @@ def test_the_workflow_treats_loaded_lines_as_the_passenger_table(spark, awkward_
     result = run_workflow(load(spark, awkward_dir, "manifest_lines"), str(tmp_path / "output"))
     assert_same_table(result.passengers, loaded)
     stored = {path.name for path in (tmp_path / "output").iterdir()}
-    assert stored == {"loaded_passengers", "profile_report", "survival_report"}
+    assert stored == {"passengers.parquet", "profile_report", "survival_report"}
 
     as_passengers = write_tables(tmp_path, passengers=loaded.to_pylist())
     assert_same_table(result.profile, expected(as_passengers, "profile_report"))
