@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.operators.sketches import frequent_values
 from quayside.session import local_frame
 
 # Each pass cuts a range into this many bins. Prices and ages take one or two passes, and no set of
@@ -200,10 +201,9 @@ def _hot_values(df: DataFrame, value: Column) -> list[int]:
     They are found with a sketch. A wrong call near the limit only changes how a group is solved.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = min(4 * partitions, MAX_GROUPS)
-    commonest = F.call_function("approx_top_k", value, F.lit(slots), F.lit(16 * slots))
-    rows, candidates = df.agg(F.count("*"), commonest).first()
-    return [item for item, count in candidates if count > max(rows / slots, MIN_HOT_ROWS)]
+    share = 1 / min(4 * partitions, MAX_GROUPS // 2)
+    frequent = frequent_values(df, value, share, error=share / 2)
+    return [row.value for row in frequent.where(F.col("count_estimate") > MIN_HOT_ROWS).collect()]
 
 
 def _sorted_medians(values: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Estimates with a known error, from fixed-size sketches that tasks build and Spark merges."""
+"""Estimates with a known error, from sketches of a fixed size.
+
+Each task builds a sketch of up to some hundred kilobytes. On a very large table that is too much
+for one final task to merge, so the sketches are first merged in bundles, and then the bundles.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +14,15 @@ from pyspark.sql import functions as F
 
 from quayside.operators.reshape import aggregate_to_rows, stack
 
+TASKS_PER_BUNDLE = 512
+
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
+# A KLL sketch of size k misplaces a rank by under 3/k in 99 of 100 cases. This allows for four
+# times as much.
+_KLL_SIZE_PER_UNIT_ERROR = 12
+
 # A frequent-items sketch that tracks m items miscounts by less than 4/m of the rows.
 _ITEMS_PER_UNIT_ERROR = 4
 
@@ -26,60 +36,85 @@ def approx_quantiles(
 ) -> DataFrame:
     """``keys``, the exact ``known_values`` and an array of ``estimates``, null without values.
 
-    An estimate's rank is off by at most ``rank_error`` times the number of known values. The sketch
-    is sized for half of that, which leaves room for merging.
+    An estimate is one of the values. Its rank is off by at most ``rank_error`` times their number,
+    and may vary within that from run to run.
     """
-    estimates = F.percentile_approx(column, list(probabilities), math.ceil(2 / rank_error))
-    return df.groupBy(*keys).agg(
-        F.count(column).alias("known_values"), estimates.alias("estimates")
+    size = math.ceil(_KLL_SIZE_PER_UNIT_ERROR / rank_error)
+    bundles = df.groupBy(*keys, _bundle()).agg(
+        F.count(column).alias("_rows"),
+        F.kll_sketch_agg_double(F.col(column).cast("double"), size).alias("_sketch"),
     )
+    merged = bundles.groupBy(*keys).agg(
+        _total("_rows").alias("known_values"),
+        F.kll_merge_agg_double("_sketch", size).alias("_sketch"),
+    )
+    found = F.kll_sketch_get_quantile_double("_sketch", F.lit([float(p) for p in probabilities]))
+    estimates = F.when(F.col("known_values") > 0, found)
+    return merged.select(*keys, "known_values", estimates.alias("estimates"))
 
 
 def approx_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact ``filled_rows``, and a ``distinct_estimate`` within a few percent."""
 
-    def estimate(column: str) -> dict[str, Column]:
+    def sketch(column: str) -> Column:
         # The sketch takes neither doubles nor empty text, but it takes their hashes.
         hashed = F.when(F.isnotnull(column), F.xxhash64(column))
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _LOG_REGISTERS))
+        registers = F.hll_sketch_agg(hashed, _LOG_REGISTERS)
+        return F.struct(F.count(column).alias("rows"), registers.alias("sketch")).alias(column)
+
+    def estimate(column: str) -> dict[str, Column]:
+        filled = _total(F.col(column)["rows"])
+        distinct = F.hll_sketch_estimate(F.hll_union_agg(F.col(column)["sketch"]))
         return {
             "column_name": F.lit(column),
-            "filled_rows": F.count(column),
-            "distinct_estimate": F.least(distinct, F.count(column)),
+            "filled_rows": filled,
+            "distinct_estimate": F.least(distinct, filled),
         }
 
-    return aggregate_to_rows(df, map(estimate, columns))
+    bundles = df.groupBy(_bundle()).agg(*map(sketch, columns))
+    return aggregate_to_rows(bundles, map(estimate, columns))
 
 
-def approx_frequent(
-    df: DataFrame, columns: Sequence[str], min_share: float, error: float
-) -> DataFrame:
-    """The values that hold about ``min_share`` of a column's non-null rows, or more.
+def frequent_values(df: DataFrame, value: Column, min_share: float, error: float) -> DataFrame:
+    """Each ``value`` that holds about ``min_share`` of the non-null ``filled_rows``, or more.
 
-    Each ``count_estimate`` is off by at most ``error`` times ``filled_rows``. Values whose share is
+    Its ``count_estimate`` is off by at most ``error`` times ``filled_rows``. Values whose share is
     within ``error`` of ``min_share`` may or may not be listed.
     """
     if not 0 < error < min_share:
         raise ValueError("The error must be positive and smaller than the share")
-    listed = F.lit(math.ceil(1 / (min_share - error)))
-    tracked = F.lit(math.ceil(max(_ITEMS_PER_UNIT_ERROR / error, 1 / (min_share - error))))
-
-    def sketch(column: str) -> DataFrame:
-        commonest = F.call_function("approx_top_k", F.col(column).cast("string"), listed, tracked)
-        return df.dropna(subset=column).agg(
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("filled_rows"),
-            commonest.alias("_commonest"),
-        )
-
+    listed = math.ceil(1 / (min_share - error))
+    tracked = F.lit(max(math.ceil(_ITEMS_PER_UNIT_ERROR / error), listed))
+    sketch = F.call_function("approx_top_k_accumulate", value, tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("_sketch"), tracked)
+    commonest = F.call_function("approx_top_k_estimate", F.col("_sketch"), F.lit(listed))
     return (
-        stack(map(sketch, columns))
-        .select("column_name", "filled_rows", F.inline("_commonest"))
-        .where(F.col("count") >= F.col("filled_rows") * min_share)
-        .select(
-            "column_name",
-            F.col("item").alias("value"),
-            "filled_rows",
-            F.col("count").alias("count_estimate"),
+        df.where(value.isNotNull())
+        .groupBy(_bundle())
+        .agg(F.count("*").alias("_rows"), sketch.alias("_sketch"))
+        # A constant key gives no row for an empty table, which has no sketch to merge.
+        .groupBy(F.lit(True))
+        .agg(F.sum("_rows").alias("filled_rows"), merged.alias("_sketch"))
+        .select("filled_rows", F.inline(commonest).alias("value", "count_estimate"))
+        .where(F.col("count_estimate") >= F.col("filled_rows") * min_share)
+    )
+
+
+def approx_frequent(
+    df: DataFrame, columns: Sequence[str], min_share: float, error: float
+) -> DataFrame:
+    """The ``frequent_values`` of each ``column_name``, as text."""
+    return stack(
+        frequent_values(df, F.col(column).cast("string"), min_share, error).select(
+            F.lit(column).alias("column_name"), "value", "filled_rows", "count_estimate"
         )
+        for column in columns
     )
+
+
+def _bundle() -> Column:
+    return F.floor(F.spark_partition_id() / TASKS_PER_BUNDLE).alias("_bundle")
+
+
+def _total(counts: Column | str) -> Column:
+    return F.coalesce(F.sum(counts), F.lit(0))

@@ -70,13 +70,23 @@ def test_frequent_values(spark, data_dir, passengers):
             assert abs(row.count_estimate - counts[value]) <= 0.001 * total
 
 
+def test_a_group_without_values_has_no_estimate(spark):
+    df = spark.range(4).selectExpr("id % 2 AS k", "if(id = 1, 2.5D, null) AS x")
+    found = sketches.approx_quantiles(df, "x", [0.5], ["k"]).collect()
+    assert sorted(map(tuple, found)) == [(0, 0, None), (1, 1, [2.5])]
+
+
 def test_zeros_of_both_signs_are_one_value_and_empty_text_is_a_value(spark):
     df = spark.range(2).selectExpr("if(id = 0, 0D, -0D) AS x", "'' AS t", "string(null) AS nothing")
     found = sketches.approx_distinct(df, df.columns).collect()
     assert [row.distinct_estimate for row in found] == [1, 1, 0]
 
 
-def test_errors_hold_when_many_overflowing_sketches_are_merged(spark):
+@pytest.mark.parametrize("tasks_per_bundle", [3, 512])
+def test_errors_hold_when_many_overflowing_sketches_are_merged(
+    spark, monkeypatch, tasks_per_bundle
+):
+    monkeypatch.setattr(sketches, "TASKS_PER_BUNDLE", tasks_per_bundle)
     total = 1_200_000
     value = F.when(F.col("id") % 3 == 0, -(F.col("id") % 180) - 1).otherwise(F.col("id"))
     df = spark.range(total, numPartitions=40).select(value.alias("v"))
