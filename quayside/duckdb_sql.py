@@ -1,7 +1,7 @@
 """The DuckDB statements that say, independently of the Spark code, what the jobs return.
 
-Each is a ``.sql`` file beside its job and reads the input tables as views of the same names. A first
-line ``-- uses: a, b`` makes the statements ``a`` and ``b`` available to it as relations.
+Each is a ``.sql`` file beside its job and reads the input tables as views of the same names. A
+first line ``-- uses: a, b`` makes the statements ``a`` and ``b`` available to it as relations.
 """
 
 from __future__ import annotations

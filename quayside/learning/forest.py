@@ -25,7 +25,7 @@ class CountedForest(Estimator):
     as drawing its rows one by one, so the draws are made here, and each tree is fitted to them as
     weights. They depend only on the seed and the case, never on partitioning or retries.
 
-    The fitted model holds one single-tree forest per tree.
+    The fitted model holds one single-tree forest per tree, each with its own output columns.
     """
 
     def __init__(self, seed: int, numTrees: int = 20, **tree_params: Any) -> None:
@@ -50,6 +50,9 @@ class CountedForest(Estimator):
             numTrees=1,
             bootstrap=False,
             weightCol=WEIGHT,
+            rawPredictionCol=f"counts_{tree}",
+            probabilityCol=f"probability_{tree}",
+            predictionCol=f"prediction_{tree}",
             seed=self.seed * self.tree_count + tree,
             **self.tree_params,
         )

@@ -86,7 +86,7 @@ class TreeModel:
         return F.aggregate(shares, F.lit(0.0), lambda total, share: total + share) / len(self.trees)
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the Gini impurity that a tree removes, averaged over the trees."""
+        """Each feature's share of the Gini impurity that a tree removes, averaged over trees."""
         shares = dict.fromkeys(self.features, 0.0)
         grown = [tree for tree in self.trees if tree.children]
         for tree in grown:

@@ -23,9 +23,10 @@ from quayside.plans.tables import (
     UPLOADED_LINES,
     load,
     table_path,
+    uploaded_lines,
 )
 from quayside.sources.catalog import publish, read_table, register_table, store_table
-from quayside.sources.csv import LINE, find_faults, infer_schemas, parse_lines, read_lines
+from quayside.sources.csv import LINE, find_faults, infer_schemas, parse_lines
 from quayside.sources.positional import apply_schema
 from quayside.sources.storage import new_folder, unique_name
 
@@ -38,11 +39,6 @@ UPDATE_ORDER = ("changed_at", "update_id")
 MERGE_BATCHES = 3
 
 
-def uploaded_lines(spark: SparkSession, data_dir: str, csv_files: str | None = None) -> DataFrame:
-    """The lines of the CSV file, folder or glob ``csv_files``, or else of the table of uploads."""
-    return read_lines(spark, csv_files) if csv_files else load(spark, data_dir, UPLOADED_LINES)
-
-
 def ingest_lines(lines: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Store the records among CSV lines as a typed catalog table, and read that back by name.
 

@@ -128,7 +128,8 @@ def age_rate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_rate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show survival in the occupied ones of the first fifteen fare buckets; 0 without labels.
 
-    ``value`` counts in tens although a bucket is 7.5 wide. ``full_range_histograms`` has true edges.
+    ``value`` counts in tens although a bucket is 7.5 wide. See ``full_range_histograms`` for
+    the true edges.
     """
     histogram = rates.rate_histogram(load(spark, data_dir), "fare", LABEL, FARE_BUCKETS)
     reported = F.col("bucket").between(1, LAST_REPORTED_FARE_BUCKET) & (F.col("row_count") > 0)

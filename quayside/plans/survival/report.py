@@ -39,6 +39,7 @@ def exploration_report(passengers: DataFrame) -> DataFrame:
     tallies is then added to the segments it belongs to.
     """
     cohorts = company_cohorts()
+    company = F.coalesce(*(F.when(member, name) for name, member in cohorts.items()))
     tallies = tally(
         passengers,
         LABEL,
@@ -46,7 +47,7 @@ def exploration_report(passengers: DataFrame) -> DataFrame:
             "pclass",
             "sex",
             "embarked",
-            F.coalesce(*(F.when(member, name) for name, member in cohorts.items())).alias("company"),
+            company.alias("company"),
             AGE_BUCKETS.bucket(F.col("age")).alias("age"),
             FARE_BUCKETS.bucket(F.col("fare")).alias("fare"),
         ],
@@ -67,7 +68,8 @@ def exploration_report(passengers: DataFrame) -> DataFrame:
     empty = local_frame(passengers.sparkSession, empty_rows, occupied.schema)
 
     report, segment = F.col("report"), F.col("segment")
-    rates = with_rate(occupied.union(empty).groupBy(report, segment, "subsegment").agg(*tally_sums()))
+    totals = occupied.union(empty).groupBy(report, segment, "subsegment").agg(*tally_sums())
+    rates = with_rate(totals)
     histogram_zero = F.when(report.isin("age", "fare"), 0.0)
     return rates.select(
         report,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quayside.sources.csv import read_lines
+
 KEY = "passengerid"
 LABEL = "survived"
 
@@ -71,3 +73,8 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str = PASSENGERS) -> DataFrame:
     """Read a table, by default the labelled passengers, in its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def uploaded_lines(spark: SparkSession, data_dir: str, csv_files: str | None = None) -> DataFrame:
+    """The lines of the CSV file, folder or glob ``csv_files``, or else of the table of uploads."""
+    return read_lines(spark, csv_files) if csv_files else load(spark, data_dir, UPLOADED_LINES)

@@ -19,7 +19,17 @@ from quayside.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (workflow, loading, profiling, extracts, survival, features, models, evaluation, streaming)
+_MODULES = (
+    workflow,
+    loading,
+    profiling,
+    extracts,
+    survival,
+    features,
+    models,
+    evaluation,
+    streaming,
+)
 
 
 def all_jobs() -> dict[str, Job]:

@@ -20,10 +20,11 @@ Record = dict[str, Any]
 INT_MAX = 2**31 - 1
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
+ODD_NAMES = ["No Title", "St. Clair, Mr. Bo", "Åmr. Éa", 'Say "Dr." Who']
 ODD_VALUES = {
     "survived": [None, 2, -1, 10],
     "pclass": [None, -1, 0, 4, 17],
-    "name": [None, "", "No Title", "St. Clair, Mr. Bo", "Åmr. Éa", 'Say "Dr." Who', "x" * 5000, "😀"],
+    "name": [None, "", *ODD_NAMES, "x" * 5000, "😀"],
     "sex": [None, "", "Male", " male", "female "],
     "age": [None, -1.0, -0.5, 0.0, 14.0, 28.0, 100.0, 3e9, math.nextafter(15, 0), 5e-324],
     "sibsp": [None, -1, INT_MAX],
@@ -66,7 +67,7 @@ def passenger(rng: random.Random, passenger_id: int, oddness: float = 0.04) -> R
         "cabin": rng.choice([None, None, f"C{rng.randrange(60)}"]),
         "embarked": rng.choice("SCCQ"),
     }
-    odd = {name: rng.choice(values) for name, values in ODD_VALUES.items() if rng.random() < oddness}
+    odd = {key: rng.choice(values) for key, values in ODD_VALUES.items() if rng.random() < oddness}
     return {**row, **odd}
 
 
@@ -129,7 +130,8 @@ def _uploads(rng: random.Random) -> list[Record]:
 
 def _moment(rng: random.Random) -> datetime | None:
     midnight = START + timedelta(days=rng.randrange(4))
-    return rng.choice([None, midnight, midnight - timedelta(microseconds=1), midnight.replace(hour=13)])
+    just_before = midnight - timedelta(microseconds=1)
+    return rng.choice([None, midnight, just_before, midnight.replace(hour=13)])
 
 
 def _update(rng: random.Random, number: int) -> Record:

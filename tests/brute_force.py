@@ -73,7 +73,7 @@ def impurity(y: np.ndarray) -> float:
 
 
 def split_impurities(rows: Rows) -> dict[tuple[int, float], float]:
-    """The impurity that is left after each possible split, by feature index and greatest left value."""
+    """The impurity left after each possible split, by feature index and greatest left value."""
     return {
         (index, value): impurity(rows.y[column <= value]) + impurity(rows.y[column > value])
         for index, column in enumerate(rows.x.T)
@@ -87,7 +87,8 @@ def can_predict_one_label(rows: Rows, depth: int, label: int) -> bool:
     best = min(splits.values(), default=np.inf)
     if depth == 0 or best >= impurity(rows.y) - 1e-9:
         return (rows.y == label).mean() >= 0.5
-    sides = (rows.x[:, index] <= value for (index, value), left in splits.items() if left < best + 1e-9)
+    best_splits = [split for split, left in splits.items() if left < best + 1e-9]
+    sides = (rows.x[:, index] <= value for index, value in best_splits)
     return any(
         all(can_predict_one_label(rows.where(part), depth - 1, label) for part in (side, ~side))
         for side in sides

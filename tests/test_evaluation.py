@@ -43,7 +43,8 @@ def test_accuracy_agrees_with_spark_ml(rows, cases):
     as_doubles = scored.selectExpr("double(y) AS label", "double(prediction) AS prediction")
     wanted = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(as_doubles)
     assert evaluation.accuracy(scored, "y").first().accuracy == pytest.approx(wanted)
-    assert evaluation.model_accuracies(cases, {"m": MODEL}).first().accuracy == pytest.approx(wanted)
+    from_cases = evaluation.model_accuracies(cases, {"m": MODEL})
+    assert from_cases.first().accuracy == pytest.approx(wanted)
     assert rows_of(evaluation.accuracy(scored.limit(0), "y")) == [(0, 0, None)]
 
 
@@ -70,7 +71,8 @@ def test_a_probability_on_a_threshold_is_not_flagged(cases):
 def test_area_under_the_curve_counts_every_pair(cases):
     positives, negatives = ([p for p, y in ROWS if y == label] for label in (1, 0))
     wins = [(a > b) + (a == b) / 2 for a, b in product(positives, negatives)]
-    assert evaluation.area_under_roc(cases, MODEL).first().auc == pytest.approx(sum(wins) / len(wins))
+    found = evaluation.area_under_roc(cases, MODEL).first().auc
+    assert found == pytest.approx(sum(wins) / len(wins))
     assert evaluation.area_under_roc(cases.where(F.col("y") == 1), MODEL).first().auc is None
 
 

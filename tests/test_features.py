@@ -66,7 +66,8 @@ def test_column_names_may_come_in_any_case(passengers):
 
 def test_without_statistics_gaps_stay_and_age_gets_the_first_band(passengers):
     features = prepare_features(passengers, fit_on=passengers.limit(0))
-    found = rows_of(features.where("passengerid IN (3, 8)"), "passengerid", "age", "fare", "embarked")
+    with_gaps = features.where("passengerid IN (3, 8)")
+    found = rows_of(with_gaps, "passengerid", "age", "fare", "embarked")
     assert found == [(3, 1, None, 1), (8, 3, None, None)]
 
 

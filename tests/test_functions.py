@@ -61,7 +61,10 @@ def test_buckets_are_exact_next_to_every_edge(spark, high, count):
 def test_edges_are_null_on_open_sides(spark):
     buckets = EqualWidth(10, 20, 2)
     edges = evaluate(
-        spark, [-1, 0, 1, 2, 3], "int", lambda b: F.array(buckets.lower_edge(b), buckets.upper_edge(b))
+        spark,
+        [-1, 0, 1, 2, 3],
+        "int",
+        lambda b: F.array(buckets.lower_edge(b), buckets.upper_edge(b)),
     )
     assert edges == [[None, None], [None, 10], [10, 15], [15, 20], [20, None]]
 

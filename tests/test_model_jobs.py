@@ -194,7 +194,8 @@ def test_backward_feature_elimination(spark, data_dir, usable):
         correct = brute_force.bayes_correct(fit, validation, left)
         wanted.append((step, dropped, ",".join(left), correct, correct / len(validation.y)))
         without = {name: tuple(other for other in left if other != name) for name in left}
-        dropped = max(left, key=lambda name: brute_force.bayes_correct(fit, validation, without[name]))
+        merits = {name: brute_force.bayes_correct(fit, validation, without[name]) for name in left}
+        dropped = max(left, key=merits.get)
         left = without[dropped]
     assert rows_of(evaluation.backward_feature_elimination(spark, data_dir)) == wanted
 
@@ -267,7 +268,8 @@ def test_the_workflow_treats_loaded_lines_as_the_passenger_table(spark, awkward_
 
 def test_the_summary_shows_the_profile_as_text(spark, awkward_dir):
     summary = by_key(describe_summary(spark, awkward_dir), "summary")
-    profile = {row["column_name"]: row for row in expected(awkward_dir, "profile_report").to_pylist()}
+    columns = expected(awkward_dir, "profile_report").to_pylist()
+    profile = {row["column_name"]: row for row in columns}
     assert list(summary) == ["count", "mean", "stddev", "min", "max"]
     for name, wanted in profile.items():
         assert int(summary["count"][name]) == wanted["filled_rows"]

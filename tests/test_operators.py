@@ -18,11 +18,17 @@ from tests.support import rows_of, session_settings
 def test_a_rate_rounds_half_up_and_ignores_null_labels(spark):
     rows = [("a", 1)] * 29 + [("a", 0)] * 171 + [("a", None), (None, 1), ("b", None)]
     found = rates.rate_by(local_frame(spark, rows, "k string, y int"), "y", ["k"])
-    assert rows_of(found, "k", "row_count", "rate") == [(None, 1, 1.0), ("a", 201, 0.15), ("b", 1, None)]
+    assert rows_of(found, "k", "row_count", "rate") == [
+        (None, 1, 1.0),
+        ("a", 201, 0.15),
+        ("b", 1, None),
+    ]
 
 
 def test_every_small_rate_rounds_as_with_whole_numbers(spark):
-    tallies = spark.range(1, 401).selectExpr("id AS labelled_rows", "explode(sequence(0, id)) AS label_sum")
+    tallies = spark.range(1, 401).selectExpr(
+        "id AS labelled_rows", "explode(sequence(0, id)) AS label_sum"
+    )
     exact = F.expr("((200 * label_sum + labelled_rows) DIV (2 * labelled_rows)) / 100D")
     assert rates.with_rate(tallies).where(F.col("rate") != exact).count() == 0
 
@@ -38,7 +44,8 @@ def test_cohorts_may_overlap_or_be_empty(spark):
 
 
 def test_a_histogram_accounts_for_every_row(spark):
-    df = local_frame(spark, [(None, 1), (-1.0, 0), (0.0, 1), (4.9, 0), (10.0, None)], "x double, y int")
+    rows = [(None, 1), (-1.0, 0), (0.0, 1), (4.9, 0), (10.0, None)]
+    df = local_frame(spark, rows, "x double, y int")
     histogram = rates.rate_histogram(df, "x", "y", EqualWidth(0, 10, 2))
     assert rows_of(histogram, "bucket", "row_count", "rate") == [
         (-1, 1, 1.0),
@@ -66,7 +73,8 @@ def test_frequency_ties_go_to_the_smallest_code_point(spark):
 
 
 def test_repeated_keys_count_null_as_equal_to_null(spark):
-    rows = [(1, "a", None, "x"), (1, "b", None, "x"), (2, "a", 0, "x"), (2, "a", 1, "x"), (3, "a", 0, "x")]
+    rows = [(1, "a", None, "x"), (1, "b", None, "x")]
+    rows += [(2, "a", 0, "x"), (2, "a", 1, "x"), (3, "a", 0, "x")]
     df = local_frame(spark, rows, "id int, source string, y int, text string")
     assert rows_of(frequencies.repeated_keys(df, "id", "source", "y")) == [
         (1, 2, 2, 1, False),
@@ -95,7 +103,8 @@ def test_correlations_stay_precise_far_from_zero_and_skip_constants(spark):
 
 @pytest.fixture
 def gaps(spark):
-    rows = [(1, "a", 28.0), (2, "a", 29.0), (3, "a", None), (4, "b", None), (5, None, 0.5), (6, None, None)]
+    rows = [(1, "a", 28.0), (2, "a", 29.0), (3, "a", None)]
+    rows += [(4, "b", None), (5, None, 0.5), (6, None, None)]
     return local_frame(spark, rows, "id int, k string, x double")
 
 
@@ -106,7 +115,8 @@ def filled_values(df):
 def test_median_imputation_keeps_every_row_and_known_value(gaps):
     assert filled_values(impute_median(gaps, "x")) == [28, 29, 28, 28, 0.5, 28]
     assert filled_values(impute_median(gaps, "x", ["k"])) == [28, 29, 28.5, None, 0.5, None]
-    assert filled_values(impute_median(gaps, "x", ["k"], truncate=True)) == [28, 29, 28, None, 0.5, None]
+    truncated = impute_median(gaps, "x", ["k"], truncate=True)
+    assert filled_values(truncated) == [28, 29, 28, None, 0.5, None]
 
 
 def test_statistics_can_come_from_another_table(gaps):
@@ -132,7 +142,10 @@ def test_lookup_join_equals_a_left_join(spark, max_broadcast_bytes):
 
 def test_lookup_join_spreads_a_hot_key_when_it_cannot_broadcast(spark):
     rows = spark.range(8000).selectExpr("id", "id DIV 8000 AS k")
-    shuffle_only = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    shuffle_only = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
     with session_settings(spark, shuffle_only):
         joined = lookup_join(rows, spark.range(5).selectExpr("id AS k", "id AS v"), ["k"], 0)
         tasks = Counter(row[0] for row in joined.select(F.spark_partition_id(), "v").collect())
@@ -147,7 +160,8 @@ def test_rows_are_numbered_across_partitions(spark):
         numbered = number_rows(df, [F.desc("v"), "id"], "position")
         assert numbered.select(F.spark_partition_id()).distinct().count() > 1
     wanted = sorted(rows, key=lambda row: row[1] or "", reverse=True)
-    assert rows_of(numbered, "position", "id", "v") == [(n, *row) for n, row in enumerate(wanted, 1)]
+    found = rows_of(numbered, "position", "id", "v")
+    assert found == [(n, *row) for n, row in enumerate(wanted, 1)]
 
 
 @pytest.mark.parametrize("key", [None, "id"])

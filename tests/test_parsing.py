@@ -59,7 +59,8 @@ def read_fields(line):
     ],
 )
 def test_numbers(spark, data_type, convert, allowed, fits):
-    limits = [str(sign * 2**bits + step) for bits in (31, 63) for sign in (1, -1) for step in (-1, 0)]
+    edges = product((31, 63), (1, -1), (-1, 0))
+    limits = [str(sign * 2**bits + step) for bits, sign, step in edges]
     texts = [*all_texts("1-+.e d", 4), *ODD_NUMBERS, *limits, "1\n", "1\u2028", "0" * 30 + "1"]
     found = evaluate(spark, texts, "string", lambda text: parse_as(text, data_type))
     assert found == [read_number(text, convert, allowed, fits) for text in texts]

@@ -66,7 +66,8 @@ def test_one_unfit_field_widens_a_type(spark):
 def test_positional_columns_keep_every_row(spark, schema):
     texts = [(" 1 ", "", "abc"), ("Id", "Name", "Price"), (None, None, "2")]
     raw = local_frame(spark, texts, "_c0 string, _c1 string, _c2 string")
-    assert rows_of(apply_schema(raw, schema)) == [(None, None, 2.0), (None, "Name", None), (1, "", None)]
+    typed = apply_schema(raw, schema)
+    assert rows_of(typed) == [(None, None, 2.0), (None, "Name", None), (1, "", None)]
     with pytest.raises(ValueError, match="Expected 3 columns"):
         apply_schema(raw.drop("_c2"), schema)
 
