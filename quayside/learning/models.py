@@ -6,15 +6,20 @@ feature columns directly, never the label, and works unchanged on a stream.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from operator import add, and_
 from typing import Any
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The largest lookup table that a tree model puts into a plan.
+MAX_CELLS = 20_000
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -63,6 +68,13 @@ class Node:
             return Node(self.rows, self.positives)
         return replace(self, children=tuple(child.cut(depth - 1) for child in self.children))
 
+    def shares(self, points: Mapping[str, np.ndarray]) -> np.ndarray:
+        """The ``share`` of the leaf that each point falls into."""
+        if not self.children:
+            return np.array(self.share)
+        left, right = (child.shares(points) for child in self.children)
+        return np.where(points[self.feature] <= self.threshold, left, right)
+
     def sql(self) -> str:
         """A SQL expression for the ``share`` of the leaf that a row falls into."""
         if not self.children:
@@ -80,10 +92,20 @@ class TreeModel:
     trees: tuple[Node, ...]
 
     def probability(self) -> Column:
-        # Inlined into generated code, a forest is one method too long for the JIT compiler. Inside
-        # a higher-order function its trees are walked as expressions, which is much faster.
-        shares = F.expr(f"array({', '.join(tree.sql() for tree in self.trees)})")
-        return F.aggregate(shares, F.lit(0.0), lambda total, share: total + share) / len(self.trees)
+        """A single lookup per row where the thresholds allow it, or else a walk of all trees.
+
+        The thresholds cut the feature space into cells with one probability each. Coded features
+        give a few thousand cells, however many trees there are.
+        """
+        edges = self._thresholds()
+        if math.prod(len(cuts) + 1 for cuts in edges.values()) > MAX_CELLS:
+            return self._walk_trees()
+        axes = np.meshgrid(*([*cuts, math.inf] for cuts in edges.values()), indexing="ij")
+        points = dict(zip(edges, axes, strict=True))
+        table = sum(tree.shares(points) for tree in self.trees) / len(self.trees)
+        # As text the table reaches the JVM in one call, where Catalyst folds it into a constant.
+        text = F.lit(",".join(map(repr, table.ravel().tolist())))
+        return F.get(F.split(text, ",").cast("array<double>"), _cell(edges))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the Gini impurity that a tree removes, averaged over trees."""
@@ -96,6 +118,19 @@ class TreeModel:
                 shares[feature] += gain / removed / len(grown)
         return shares
 
+    def _thresholds(self) -> dict[str, list[float]]:
+        splits = [node for tree in self.trees for _, node in tree.walk() if node.children]
+        return {
+            feature: sorted({node.threshold for node in splits if node.feature == feature})
+            for feature in dict.fromkeys(node.feature for node in splits)
+        }
+
+    def _walk_trees(self) -> Column:
+        # Inlined into generated code, a forest is one method too long for the JIT compiler. Inside
+        # a higher-order function its trees are walked as expressions, which is much faster.
+        shares = F.expr(f"array({', '.join(tree.sql() for tree in self.trees)})")
+        return F.aggregate(shares, F.lit(0.0), lambda total, share: total + share) / len(self.trees)
+
 
 Classifier = LinearModel | TreeModel
 
@@ -105,15 +140,14 @@ def predict(probability: Column) -> Column:
     return (probability > 0.5).cast("int")
 
 
-def probability_where_known(model: Classifier, eligible: Column | None = None) -> Column:
-    """The model's probability, or null for a row that lacks a feature or is not ``eligible``."""
-    known = reduce(and_, map(F.isnotnull, model.features))
-    return F.when(known if eligible is None else known & eligible, model.probability())
-
-
 def score(model: Classifier, df: DataFrame, eligible: Column | None = None) -> DataFrame:
-    """Add ``probability`` and ``prediction``. ``df`` needs the model's features and no label."""
-    scored = df.withColumn("probability", probability_where_known(model, eligible))
+    """Add ``probability`` and ``prediction``. ``df`` needs the model's features and no label.
+
+    Both are null for a row that lacks a feature or is not ``eligible``.
+    """
+    known = reduce(and_, map(F.isnotnull, model.features))
+    probability = F.when(known if eligible is None else known & eligible, model.probability())
+    scored = df.withColumn("probability", probability)
     return scored.withColumn("prediction", predict(F.col("probability")))
 
 
@@ -133,6 +167,18 @@ def model_from_document(document: Mapping[str, Any]) -> Classifier:
     return LinearModel(**document)
 
 
+def _cell(edges: Mapping[str, Sequence[float]]) -> Column:
+    """The number of a row's cell in the grid of ``edges``, the last feature counting by 1."""
+    cell, stride = F.lit(0), 1
+    for feature, cuts in reversed(edges.items()):
+        offset = F.when(F.col(feature) <= cuts[0], 0)
+        for step, cut in enumerate(cuts[1:], start=1):
+            offset = offset.when(F.col(feature) <= cut, step * stride)
+        cell += offset.otherwise(len(cuts) * stride)
+        stride *= len(cuts) + 1
+    return cell
+
+
 def _gain(node: Node) -> float:
     """The row-weighted Gini impurity that a split removes, in a form that is never negative."""
     left, right = node.children

@@ -25,3 +25,12 @@ def aggregate_to_rows(df: DataFrame, rows: Iterable[Mapping[str, Column]]) -> Da
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, matched by column name and null where one lacks it."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """``df.where(condition)``, for a condition on columns that are costly to compute.
+
+    Catalyst would push a filter below those columns and so compute each of them twice. A generator
+    that yields one row or none stays where it is put.
+    """
+    return df.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.learning.cases import count_rows
 from quayside.learning.evaluation import log_loss
 from quayside.learning.labels import LabelIndex
-from quayside.learning.models import predict, probability_where_known, score
+from quayside.learning.models import predict, score
 from quayside.learning.training import (
     DECISION_TREE,
     LOGISTIC_REGRESSION,
@@ -83,7 +83,7 @@ def score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     models = train_all(usable_cases(labelled.features))
     features = labelled.statistics.encode(load(spark, data_dir, UNLABELLED_PASSENGERS))
     predictions = (
-        predict(probability_where_known(model, F.col("scored"))).alias(kind)
+        F.when(F.col("scored"), predict(model.probability())).alias(kind)
         for kind, model in models.items()
     )
     return features.withColumn("scored", is_scorable()).select(KEY, "scored", *predictions)
@@ -109,9 +109,9 @@ def score_with_saved_model(
     passengers: DataFrame, model_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the predictions of a saved ``Scorer`` for the passengers that it can score."""
-    scored = Scorer.load(passengers.sparkSession, model_dir).score(passengers.dropna(subset=KEY))
-    predictions = scored.where("scored").select(KEY, "probability", "prediction")
-    return publish(predictions, "predictions", output_dir)
+    scorer = Scorer.load(passengers.sparkSession, model_dir)
+    predictions = scorer.predictions(passengers.dropna(subset=KEY))
+    return publish(predictions.select(KEY, "probability", "prediction"), "predictions", output_dir)
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

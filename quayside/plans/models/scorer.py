@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.learning.models import Classifier, model_from_document, model_to_document, score
 from quayside.learning.training import train
+from quayside.operators.reshape import where_computed
 from quayside.plans.features.encoding import FeatureStatistics, is_scorable
 from quayside.plans.holdout import usable_cases
 from quayside.sources.storage import load_document, save_document
@@ -54,3 +55,7 @@ class Scorer:
         """
         features = self.statistics.encode(passengers).withColumn("scored", is_scorable())
         return score(self.model, features, eligible=features["scored"])
+
+    def predictions(self, passengers: DataFrame) -> DataFrame:
+        """Features, ``probability`` and ``prediction`` of the passengers that can be scored."""
+        return score(self.model, where_computed(self.statistics.encode(passengers), is_scorable()))
