@@ -7,9 +7,9 @@ for one final task to merge, so the sketches are first merged in bundles, and th
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quayside.operators.reshape import aggregate_to_rows, stack
@@ -40,9 +40,8 @@ def approx_quantiles(
     and may vary within that from run to run.
     """
     size = math.ceil(_KLL_SIZE_PER_UNIT_ERROR / rank_error)
-    bundles = df.groupBy(*keys, _bundle()).agg(
-        F.count(column).alias("_rows"),
-        F.kll_sketch_agg_double(F.col(column).cast("double"), size).alias("_sketch"),
+    bundles = _by_bundle(df, [F.col(column).cast("double").alias("_value")], keys).agg(
+        F.count("_value").alias("_rows"), F.kll_sketch_agg_double("_value", size).alias("_sketch")
     )
     merged = bundles.groupBy(*keys).agg(
         _total("_rows").alias("known_values"),
@@ -57,9 +56,7 @@ def approx_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's exact ``filled_rows``, and a ``distinct_estimate`` within a few percent."""
 
     def sketch(column: str) -> Column:
-        # The sketch takes neither doubles nor empty text, but it takes their hashes.
-        hashed = F.when(F.isnotnull(column), F.xxhash64(column))
-        registers = F.hll_sketch_agg(hashed, _LOG_REGISTERS)
+        registers = F.hll_sketch_agg(column, _LOG_REGISTERS)
         return F.struct(F.count(column).alias("rows"), registers.alias("sketch")).alias(column)
 
     def estimate(column: str) -> dict[str, Column]:
@@ -71,7 +68,9 @@ def approx_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             "distinct_estimate": F.least(distinct, filled),
         }
 
-    bundles = df.groupBy(_bundle()).agg(*map(sketch, columns))
+    # The sketch takes neither doubles nor empty text, but it takes their hashes.
+    hashes = (F.when(F.isnotnull(column), F.xxhash64(column)).alias(column) for column in columns)
+    bundles = _by_bundle(df, hashes).agg(*map(sketch, columns))
     return aggregate_to_rows(bundles, map(estimate, columns))
 
 
@@ -85,12 +84,11 @@ def frequent_values(df: DataFrame, value: Column, min_share: float, error: float
         raise ValueError("The error must be positive and smaller than the share")
     listed = math.ceil(1 / (min_share - error))
     tracked = F.lit(max(math.ceil(_ITEMS_PER_UNIT_ERROR / error), listed))
-    sketch = F.call_function("approx_top_k_accumulate", value, tracked)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("_value"), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("_sketch"), tracked)
     commonest = F.call_function("approx_top_k_estimate", F.col("_sketch"), F.lit(listed))
     return (
-        df.where(value.isNotNull())
-        .groupBy(_bundle())
+        _by_bundle(df.where(value.isNotNull()), [value.alias("_value")])
         .agg(F.count("*").alias("_rows"), sketch.alias("_sketch"))
         # A constant key gives no row for an empty table, which has no sketch to merge.
         .groupBy(F.lit(True))
@@ -112,8 +110,9 @@ def approx_frequent(
     )
 
 
-def _bundle() -> Column:
-    return F.floor(F.spark_partition_id() / TASKS_PER_BUNDLE).alias("_bundle")
+def _by_bundle(df: DataFrame, values: Iterable[Column], keys: Sequence[str] = ()) -> GroupedData:
+    bundle = F.floor(F.spark_partition_id() / TASKS_PER_BUNDLE).alias("_bundle")
+    return df.select(*keys, bundle, *values).groupBy(*keys, "_bundle")
 
 
 def _total(counts: Column | str) -> Column:

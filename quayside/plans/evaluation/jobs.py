@@ -116,7 +116,7 @@ def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFram
 def prediction_truth_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each prediction for an unlabelled passenger right or wrong by its reported outcome."""
     scorer = Scorer.fit(load(spark, data_dir), NAIVE_BAYES)
-    scored = scorer.score(load(spark, data_dir, UNLABELLED_PASSENGERS)).where("scored")
+    scored = scorer.predictions(load(spark, data_dir, UNLABELLED_PASSENGERS))
     outcomes = latest_outcomes(load(spark, data_dir, OUTCOME_REPORTS))
     return attach_truth(scored.select(KEY, "prediction"), outcomes, KEY, LABEL)
 

@@ -181,15 +181,19 @@ def faults() -> dict[str, Column]:
     """For the label and each feature: whether its value would make training fail."""
     return {
         LABEL: ~F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False)),
-        **{feature: F.coalesce(feature, F.lit(-1)) < 0 for feature in FEATURES},
+        **{feature: _is_unfit(feature) for feature in FEATURES},
     }
 
 
 def is_scorable() -> Column:
     """Whether a row of the feature table has no null or negative feature."""
-    return ~reduce(or_, (fault for column, fault in faults().items() if column != LABEL))
+    return ~reduce(or_, map(_is_unfit, FEATURES))
 
 
 def is_usable() -> Column:
     """Whether a row of the feature table is scorable and has the label 0 or 1."""
     return ~reduce(or_, faults().values())
+
+
+def _is_unfit(feature: str) -> Column:
+    return F.coalesce(feature, F.lit(-1)) < 0

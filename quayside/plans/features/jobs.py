@@ -15,6 +15,7 @@ from quayside.operators.frequencies import compare_distributions
 from quayside.operators.imputation import impute_median, impute_mode
 from quayside.operators.profiling import correlations
 from quayside.operators.quantiles import quantiles
+from quayside.operators.reshape import where_computed
 from quayside.plans.features import encoding
 from quayside.plans.features.encoding import FEATURES, FeatureStatistics, prepare_features
 from quayside.plans.holdout import is_training, side
@@ -145,10 +146,11 @@ def assemble_features(
     """
     features = feature_table(spark, data_dir)
     complete = reduce(and_, map(F.isnotnull, FEATURES))
-    refused = publish(features.where(~complete), "refused_features", output_dir).count()
+    refused = publish(where_computed(features, ~complete), "refused_features", output_dir).count()
     if refused:
         logger.warning("Refused %d passengers because a feature is null", refused)
-    return features.where(complete).select(KEY, LABEL, feature_array(FEATURES).alias("features"))
+    vector = feature_array(FEATURES).alias("features")
+    return where_computed(features, complete).select(KEY, LABEL, vector)
 
 
 def feature_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -158,7 +160,7 @@ def feature_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
     at_fault = F.array_compact(
         F.array(*(F.when(fault, column) for column, fault in encoding.faults().items()))
     )
-    rejects = features.where(~encoding.is_usable()).select(
+    rejects = where_computed(features, ~encoding.is_usable()).select(
         "raw.*", F.array_join(at_fault, ",").alias("faults"), F.size(at_fault).alias("fault_count")
     )
     return publish(rejects, "rejected_passengers", output_dir).select(KEY, "faults", "fault_count")

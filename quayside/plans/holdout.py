@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.learning.cases import Cases
+from quayside.operators.reshape import where_computed
 from quayside.operators.splits import LOTS, draw_lot
 from quayside.plans.features.encoding import FEATURES, FeatureStatistics, is_usable
 from quayside.plans.tables import KEY, LABEL
@@ -87,4 +88,4 @@ class Holdout:
     @property
     def test_rows(self) -> DataFrame:
         """The usable test passengers one by one, for jobs that report on each."""
-        return self.features.where(~is_training() & is_usable())
+        return where_computed(self.features.where(~is_training()), is_usable())

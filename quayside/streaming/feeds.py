@@ -143,7 +143,7 @@ def accuracy_tracker(
     spark = passengers.sparkSession
     predictions = BatchTable(spark, f"{state_dir}/predictions", f"{KEY} bigint, prediction int")
     if not predictions.has(INITIAL_BATCH):
-        scored = Scorer.fit(passengers, NAIVE_BAYES).score(unlabelled).where("scored")
+        scored = Scorer.fit(passengers, NAIVE_BAYES).predictions(unlabelled)
         predictions.write(scored, INITIAL_BATCH)
 
     reports = (
