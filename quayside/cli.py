@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from quayside.learning.training import KINDS
 from quayside.registry import all_jobs
 from quayside.session import build_session
 
@@ -15,6 +16,7 @@ _OPTIONS = {
     "output_dir": "new folder for the tables that the job stores",
     "csv_files": "CSV file, folder or glob to load, in place of the uploads in DATA_DIR",
     "model_dir": "folder of a saved model to score with, in place of fitting one",
+    "kind": f"classifier to use: {', '.join(KINDS)}",
     "state_dir": "folder for the job's state; pass the same one again to resume",
     "feed": "Parquet file or folder to stream, in place of the one in DATA_DIR",
     "question": "Spark SQL over the views passengers and features",

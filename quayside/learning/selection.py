@@ -1,4 +1,4 @@
-"""Choosing among classifiers, tree depths and feature sets."""
+"""Choosing among classifiers, amounts of data, tree depths and feature sets."""
 
 from __future__ import annotations
 
@@ -42,6 +42,18 @@ def cross_validate(
     return stack(runs).withColumn("mean_accuracy", mean_accuracy)
 
 
+def learning_curve(training: Cases, test: Cases, kind: str, fold: str, folds: int) -> DataFrame:
+    """Accuracy on ``test`` after fitting on the first 1, 2, ... values of the column ``fold``."""
+
+    def fit_on(used: int) -> DataFrame:
+        cases = training.where(F.col(fold) < used)
+        compared = compare_models(cases, test, [kind]).drop("model")
+        return compared.select(F.lit(used).alias("folds_used"), "*")
+
+    steps = (partial(fit_on, used) for used in range(1, folds + 1))
+    return stack(run_together(test.table.sparkSession, steps))
+
+
 def search_tree_depth(fit: Cases, validation: Cases, test: Cases, deepest: int) -> DataFrame:
     """Accuracy at each ``max_depth``; the best on validation is ``chosen`` and alone tested.
 

@@ -120,7 +120,10 @@ def _summarise_bins(bins: GroupedData) -> DataFrame:
 
 
 def _first_histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each occupied bin, with the values ``before`` it and the ``total`` of its group."""
+    """Each occupied bin, with the values ``before`` it and the ``total`` of its group.
+
+    The windows see bins, not rows: at most ten thousand for each power of ten that values span.
+    """
     group = Window.partitionBy(*keys)
     return _summarise_bins(values.groupBy(*keys, "_scale")).withColumns(
         {
@@ -134,6 +137,7 @@ def _finer_histogram(
     values: DataFrame, keys: Sequence[str], bins: Sequence[Row], schema: StructType
 ) -> DataFrame:
     """The same histogram for only the values inside ``bins``, cut evenly from low to high."""
+    # _wanted_bins has checked their number, so the bins are safe to broadcast.
     parents = local_frame(values.sparkSession, bins, schema)
     value, low, high = F.col("_value"), F.col("low"), F.col("high")
     same_bin = [values[name].eqNullSafe(parents[name]) for name in (*keys, "_scale")]

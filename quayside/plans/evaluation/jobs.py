@@ -98,6 +98,12 @@ def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_curve(holdout.test, model).withColumn("auc", auc)
 
 
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on one to four quarters of the training side, to see whether more labels would help."""
+    holdout = Holdout.of(load(spark, data_dir))
+    return selection.learning_curve(holdout.training, holdout.test, NAIVE_BAYES, FOLD, FOLDS - 1)
+
+
 def tree_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the tree's depth on validation rows, and test only the chosen tree."""
     holdout = Holdout.of(load(spark, data_dir))

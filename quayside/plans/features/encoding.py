@@ -103,14 +103,20 @@ def learn_fill_ages(passengers: DataFrame) -> tuple[tuple[int, str, int], ...]:
     return tuple((*group, math.trunc(age.values[0])) for group, age in medians if age.known)
 
 
-def filled_age(fill_ages: Sequence[tuple[int, str, int]]) -> Column:
-    """The age, or the fill value of the passenger's group."""
-    age = F.when(F.isnotnull("age"), F.col("age"))
+def group_age(fill_ages: Sequence[tuple[int, str, int]]) -> Column:
+    """The fill value of the passenger's class and sex, or null if there is none."""
+    age = F.lit(None).cast("double")
     for pclass, sex, years in fill_ages:
-        age = age.when((F.col("pclass") == pclass) & (F.col("sex") == sex), float(years))
+        in_group = (F.col("pclass") == pclass) & (F.col("sex") == sex)
+        age = F.when(in_group, float(years)).otherwise(age)
     return age
 
 
+def filled_age(fill_ages: Sequence[tuple[int, str, int]]) -> Column:
+    """The age, or the fill value of the passenger's group."""
+    return F.coalesce("age", group_age(fill_ages))
+
+
 def filled_fare(quartiles: Sequence[float | None]) -> Column:
     """The fare, or the median of the known fares."""
     return F.coalesce("fare", F.lit(quartiles[1]))

@@ -9,13 +9,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.coding import band, encode
+from quayside.functions.coding import band, encode, toward_zero
 from quayside.learning.training import feature_array
 from quayside.operators.frequencies import compare_distributions
 from quayside.operators.imputation import impute_median, impute_mode
 from quayside.operators.profiling import correlations
 from quayside.operators.quantiles import quantiles
-from quayside.operators.reshape import where_computed
+from quayside.operators.reshape import aggregate_to_rows, where_computed
 from quayside.plans.features import encoding
 from quayside.plans.features.encoding import FEATURES, FeatureStatistics, prepare_features
 from quayside.plans.holdout import is_training, side
@@ -93,6 +93,31 @@ def age_impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def age_imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether the median of class and sex fills ages better than one median for everybody.
+
+    Both whole-year medians are learned from the training side and compared with the known ages of
+    the test side, as if those were missing. Only the six groups that get a fill take part.
+    """
+    known = load(spark, data_dir).where(encoding.in_age_group() & F.isnotnull("age"))
+    with cached(known.where(is_training()).select(*encoding.AGE_GROUP, "age")) as training:
+        by_group = encoding.group_age(encoding.learn_fill_ages(training))
+        (overall,) = quantiles(training, "age", [0.5]).values
+    fills = {"class_and_sex": by_group, "overall": toward_zero(F.lit(overall).cast("double"))}
+
+    def error(method: str) -> dict[str, Column]:
+        age, fill = F.col("age"), F.col(method)
+        same_band = F.when(fill.isNotNull(), encoding.age_band(fill) == encoding.age_band(age))
+        return {
+            "method": F.lit(method),
+            "checked_rows": F.count(fill),
+            "mean_error_years": F.avg(F.abs(age - fill)),
+            "right_band_share": F.avg(same_band.cast("int")),
+        }
+
+    return aggregate_to_rows(known.where(~is_training()).withColumns(fills), map(error, fills))
+
+
 def port_impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing ports with the most frequent one, then code them."""
     ports = load(spark, data_dir).withColumn("embarked_filled", F.col("embarked"))

@@ -28,6 +28,7 @@ from quayside.plans.models.scorer import Scorer
 from quayside.plans.tables import KEY, LABEL, UNLABELLED_PASSENGERS, load
 from quayside.session import local_frame
 from quayside.sources.catalog import publish
+from quayside.sources.csv import read_csv, write_csv
 from quayside.sources.storage import new_folder
 
 
@@ -89,6 +90,21 @@ def score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.withColumn("scored", is_scorable()).select(KEY, "scored", *predictions)
 
 
+def prediction_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, kind: str = NAIVE_BAYES
+) -> DataFrame:
+    """Hand the unlabelled list back as CSV files of id and predicted ``survived``.
+
+    The label is empty for a passenger who cannot be scored. The files are returned as read back.
+    """
+    scorer = Scorer.fit(load(spark, data_dir), kind)
+    scored = scorer.score(load(spark, data_dir, UNLABELLED_PASSENGERS))
+    answers = scored.select(KEY, F.col("prediction").alias(LABEL))
+    folder = f"{output_dir or new_folder(spark, 'export')}/predicted_survival"
+    write_csv(answers, folder)
+    return read_csv(spark, folder, answers.schema)
+
+
 def saved_model_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

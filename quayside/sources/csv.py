@@ -1,4 +1,4 @@
-"""Loading, checking and typing CSV lines.
+"""Loading, checking, typing and writing CSV lines.
 
 Lines come as a DataFrame with the column ``line_text``, from files or from a table of uploads,
 bounded or streaming. A record never spans lines, so each line is handled on its own: loading and
@@ -38,6 +38,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return parse_lines(read_lines(spark, path), schema)
 
 
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Write ``df`` to a new folder as RFC 4180 files, one per task and each with a header."""
+    df.write.csv(
+        folder,
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+
+
 def ingest_csv(
     spark: SparkSession,
     path: str,

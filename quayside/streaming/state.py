@@ -89,6 +89,7 @@ class MessageLedger:
         """Record and return the messages that no earlier batch had, each once."""
         fresh = messages.distinct()
         if batch_id > 0:
+            # One value per calendar day. As constants they let the scan skip the other days.
             days = [row[0] for row in messages.select(self._day).distinct().collect()]
             seen = self._entries.before(batch_id).where(F.col(self._day).isin(days))
             fresh = fresh.join(seen, self._key, "left_anti")

@@ -12,6 +12,7 @@ STATED_IN_SQL = [name for name in JOBS if name in sql_files()]
 # The rows that a job returns even when every table is empty. The other jobs return none.
 ROWS_WITHOUT_INPUT = {
     "accuracy": 1,
+    "age_imputation_error": 2,
     "age_rate_histogram": 20,
     "approx_distinct_counts": 12,
     "approx_fare_quartiles": 3,
@@ -28,6 +29,7 @@ ROWS_WITHOUT_INPUT = {
     "forest_feature_importance": 7,
     "full_range_histograms": 46,
     "holdout_accuracy": 1,
+    "learning_curve": 4,
     "logistic_coefficients": 8,
     "model_agreement": 6,
     "model_comparison": 4,

@@ -164,6 +164,15 @@ def test_cross_validation(spark, data_dir, usable, right):
             assert row.correct == right[row.model].sum()
 
 
+def test_learning_curve(spark, data_dir, usable, held_out):
+    def step(used):
+        rows = usable.lots_in(0, 20 * used)
+        correct = brute_force.bayes_correct(rows, held_out)
+        return used, len(rows.y), len(held_out.y), correct, correct / len(held_out.y)
+
+    assert rows_of(evaluation.learning_curve(spark, data_dir)) == [step(n) for n in (1, 2, 3, 4)]
+
+
 def test_tree_depth_search(spark, data_dir, usable, held_out):
     fit, validation = usable.lots_in(0, 60), usable.lots_in(60, 80)
     (root,) = train(Holdout.of(load(spark, data_dir)).fitting, "decision_tree", maxDepth=10).trees
@@ -277,3 +286,4 @@ def test_the_summary_shows_the_profile_as_text(spark, awkward_dir):
     assert float(summary["stddev"].fare) == pytest.approx(profile["fare"]["stddev"])
     assert float(summary["min"].fare) == profile["fare"]["min_number"]
     assert (summary["mean"].cabin, summary["max"].cabin) == (None, profile["cabin"]["max_text"])
+    assert (summary["min"].pclass, summary["max"].pclass) == ("-1", "17")

@@ -10,7 +10,7 @@ from quayside.session import local_frame
 from quayside.sources import batches, storage
 from quayside.sources.batches import BatchHistory, BatchTable
 from quayside.sources.catalog import publish, read_table, run_sql, store_table
-from quayside.sources.csv import find_faults, infer_schemas, ingest_csv
+from quayside.sources.csv import find_faults, infer_schemas, ingest_csv, read_csv, write_csv
 from quayside.sources.positional import apply_schema
 from tests.support import rows_of
 
@@ -35,6 +35,13 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     assert rows_of(loaded) == [(1, 'Oak, "Al"', 2.5), (2, None, 3.0)]
 
 
+def test_written_files_read_back_unchanged(spark, schema, tmp_path):
+    names = ['Oak, "Al"', 'say "hi"', '"', " padded ", "back\\slash", "é😀", None]
+    df = local_frame(spark, [(n, name, n / 3) for n, name in enumerate(names)], schema)
+    write_csv(df, str(tmp_path / "files"))
+    assert rows_of(read_csv(spark, str(tmp_path / "files"), schema)) == rows_of(df)
+
+
 def test_each_line_gets_its_first_fault(spark, schema):
     # Deliberately broken lines, made up for the test.
     texts = ["1,a,2", "2,a,", "  ", "3,a", '4,a,"2', "x,a,y", ",a,2", "5,a, ", "6,a,NaN"]
