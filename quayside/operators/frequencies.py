@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.reshape import stack
+from quayside.sources.storage import write_scratch
 
 
 def top_values(df: DataFrame, column: str, k: int = 1) -> DataFrame:
@@ -62,21 +63,25 @@ def uniqueness(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def repeated_keys(df: DataFrame, key: str, source: str, label: str) -> DataFrame:
-    """Each ``key`` that occurs more than once, and how far its rows disagree.
+    """Each non-null ``key`` that occurs more than once, and how far its rows disagree.
 
     ``sources`` counts the distinct values of ``source``, and ``versions`` the distinct records over
     all other columns. ``label_conflict`` says whether the rows have different non-null labels.
+
+    The keys are counted first, so that whole records are compared only for the repeated ones. Those
+    are stored, which tells Spark their size before it decides whether to broadcast them.
     """
+    repeated = write_scratch(df.groupBy(key).count().where(F.col("count") > 1).select(key))
     content = F.struct(*(column for column in df.columns if column not in (key, source)))
     return (
-        df.groupBy(key)
+        df.join(repeated, key, "left_semi")
+        .groupBy(key)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct(source).alias("sources"),
             F.count_distinct(content).alias("versions"),
             F.coalesce(F.min(label) != F.max(label), F.lit(False)).alias("label_conflict"),
         )
-        .where(F.col("copies") > 1)
     )
 
 
