@@ -1,4 +1,4 @@
-"""A lookup join that stays balanced when one key holds much of the table."""
+"""Lookup joins that stay balanced when one key holds much of the table."""
 
 from __future__ import annotations
 
@@ -6,30 +6,59 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from quayside.operators.sketches import frequent_values
+from quayside.session import shuffle_partitions
 from quayside.sources.storage import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
+def fits_broadcast(stored: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether a stored table is small enough to broadcast, by default ``MAX_BROADCAST_BYTES``."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
+
+
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], max_broadcast_bytes: int | None = None
 ) -> DataFrame:
     """Left join ``rows`` to a ``table`` that has one row per key. Null keys match nothing.
 
     The table is measured first. A small one is broadcast, so that ``rows`` is not shuffled at all.
-    Otherwise the rows of each key are salted over many tasks, and a table row is copied only to
-    the salts that occur with its key.
+    A large one goes through ``salted_join``.
     """
     table = materialize(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    if fits_broadcast(table, max_broadcast_bytes):
         return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_join(rows, table, keys)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A shuffled left join in which no key of ``rows`` fills more than a part of one task.
+
+    A sketch of the key columns finds the keys that would. Each gets a number of salts in proportion
+    to its rows, and its rows in ``table`` are copied to all of them. A row's salt follows from its
+    values and its input partition, so equal rows spread too and a retried task repeats its choice.
+    """
+    portions = 4 * shuffle_partitions(rows.sparkSession)
+    key_types = rows.select(*keys).schema
+    key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in key_types))
+    needed = F.ceil(F.col("count_estimate") / F.col("filled_rows") * portions)
+    hot = frequent_values(rows, key_hash, 1 / portions, error=0.5 / portions)
+    # At most one row per portion.
+    hot = F.broadcast(materialize(hot.select("value", needed).toDF("_key_hash", "_salts")))
 
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    salts = F.coalesce("_salts", F.lit(1))
+    values = (f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType))
+    salted, copies = (
+        side.join(hot, key_hash == F.col("_key_hash"), "left")
+        .withColumn("_salt", salt)
+        .drop("_key_hash", "_salts")
+        for side, salt in (
+            (rows, F.pmod(F.xxhash64(F.spark_partition_id(), *values), salts)),
+            (table, F.explode(F.sequence(F.lit(0), salts - 1))),
+        )
+    )
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

@@ -1,7 +1,7 @@
 """Storage that outlives any one executor.
 
 Intermediate results and job state go below the folder that the cluster names in
-``spark.checkpoint.dir``. Nothing here overwrites or deletes a file.
+``spark.checkpoint.dir``. Nothing is overwritten, and only a run's own scratch tables are deleted.
 """
 
 from __future__ import annotations
@@ -55,10 +55,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def write_scratch(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: smaller for many rows, and readable by column."""
-    folder = new_folder(df.sparkSession, "scratch")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    """Like ``materialize``, but as Parquet: smaller for many rows, and readable by column.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, "scratch")
+    df.write.parquet(folder, compression="zstd")
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -140,8 +140,9 @@ def test_lookup_join_equals_a_left_join(spark, max_broadcast_bytes):
     assert rows_of(joined, "id", "k", "v") == rows_of(rows.join(table, "k", "left"), "id", "k", "v")
 
 
-def test_lookup_join_spreads_a_hot_key_when_it_cannot_broadcast(spark):
-    rows = spark.range(8000).selectExpr("id", "id DIV 8000 AS k")
+@pytest.mark.parametrize("content", ["id", "id DIV 8000 AS the_same_in_all_rows"])
+def test_lookup_join_spreads_a_hot_key_when_it_cannot_broadcast(spark, content):
+    rows = spark.range(8000, numPartitions=64).selectExpr(content, "int(id DIV 8000) AS k")
     shuffle_only = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "false",
@@ -150,6 +151,7 @@ def test_lookup_join_spreads_a_hot_key_when_it_cannot_broadcast(spark):
         joined = lookup_join(rows, spark.range(5).selectExpr("id AS k", "id AS v"), ["k"], 0)
         tasks = Counter(row[0] for row in joined.select(F.spark_partition_id(), "v").collect())
     assert max(tasks.values()) < 8000 / 3
+    assert joined.where("v = 0").count() == 8000
 
 
 def test_rows_are_numbered_across_partitions(spark):
