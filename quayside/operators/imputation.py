@@ -15,6 +15,7 @@ from quayside.functions.coding import band, toward_zero
 from quayside.operators.frequencies import most_frequent
 from quayside.operators.joins import lookup_join
 from quayside.operators.quantiles import group_median, quantiles
+from quayside.sources.storage import materialize
 
 
 def impute_median(
@@ -29,6 +30,7 @@ def impute_median(
 
     A null key is in no group. ``truncate`` drops the median's fraction; known values keep theirs.
     Only the groups with a null need a median, and only the rows with one are joined to it.
+    Both are stored, so that the passes for the medians do not read the whole table.
     """
     source = df if fit_on is None else fit_on
     value = F.col(column).cast("double")
@@ -40,8 +42,10 @@ def impute_median(
         (median,) = quantiles(source, column, [0.5]).values
         return df.withColumn(column, filled(F.lit(median).cast("double")))
 
-    missing = df.where(value.isNull())
-    found = group_median(source.dropna(subset=[*keys, column]), column, keys, among=missing)
+    missing = materialize(df.where(value.isNull()))
+    gaps = missing.select(*keys).distinct().withColumn("_has_gap", F.lit(True))
+    donors = lookup_join(source.select(*keys, column).dropna(), gaps, keys).where("_has_gap")
+    found = group_median(materialize(donors), column, keys)
     medians = found.select(*keys, F.col("median").alias("_median"))
     repaired = lookup_join(missing, medians, keys).withColumn(column, filled(F.col("_median")))
     known = df.where(value.isNotNull()).withColumn(column, value)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -19,15 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.sketches import frequent_values
-from quayside.session import local_frame
+from quayside.session import local_frame, shuffle_partitions
 
 # Each pass cuts a range into this many bins. Prices and ages take one or two passes, and no set of
 # doubles takes more than five.
 BINS = 4096
 
-# The most groups whose quantiles are returned as Python values.
-MAX_GROUPS = 20_000
-
 # A group below this size is never worth the extra passes, however large its share of the table.
 MIN_HOT_ROWS = 10_000
 
@@ -53,16 +50,58 @@ def quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> Qua
     interpolated between its neighbours. Null and NaN are not known values.
     """
     unknown = Quantiles(0, (None,) * len(probabilities))
-    return quantiles_by(df, column, probabilities, []).get((), unknown)
+    return quantiles_by(df, column, probabilities, {}).get((), unknown)
 
 
 def quantiles_by(
-    df: DataFrame, column: str, probabilities: Sequence[float], keys: Sequence[str]
+    df: DataFrame, column: str, probabilities: Sequence[float], groups: Mapping[str, Collection]
 ) -> dict[tuple, Quantiles]:
-    """``quantiles`` for each of a few groups, by their key values. See also ``group_median``."""
+    """``quantiles`` as Python values, for groups that the caller lists.
+
+    ``groups`` gives the wanted values of each key column, and so bounds the result. For all groups
+    of a table, use ``group_quantiles``.
+    """
+    _check(probabilities)
+    for key, wanted in groups.items():
+        df = df.where(F.col(key).isin(*wanted) | (F.isnull(key) & F.lit(None in wanted)))
+    return _histogram_quantiles(_known_values(df, column, groups), probabilities, list(groups))
+
+
+def group_quantiles(
+    df: DataFrame, column: str, probabilities: Sequence[float], keys: Sequence[str]
+) -> DataFrame:
+    """``keys``, ``known_values`` and the exact ``quantiles``, for any number of groups of any size.
+
+    Ordinary groups are sorted in one shuffle. Those that would overload a task, of which there are
+    at most four per shuffle partition, are kept out of it and solved by histograms.
+    """
+    _check(probabilities)
+    values = _known_values(df, column, keys)
+    key_hash = F.xxhash64(*keys)
+    hot = _hot_values(values, key_hash)
+    ordinary = _sorted_quantiles(values.where(~key_hash.isin(hot)), probabilities, keys)
+    if not hot:
+        return ordinary
+    solved = _histogram_quantiles(values.where(key_hash.isin(hot)), probabilities, keys)
+    rows = [(*key, found.known, list(found.values)) for key, found in solved.items()]
+    return ordinary.unionByName(local_frame(df.sparkSession, rows, ordinary.schema))
+
+
+def group_median(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """``keys``, ``known_values`` and the exact ``median`` of every group."""
+    found = group_quantiles(df, column, [0.5], keys)
+    return found.select(*keys, "known_values", F.col("quantiles")[0].alias("median"))
+
+
+def _check(probabilities: Sequence[float]) -> None:
     if not probabilities or not all(0 <= p <= 1 for p in probabilities):
         raise ValueError(f"Expected probabilities from 0 to 1, found {probabilities}")
-    values = _known_values(df, column, keys).withColumn("_scale", _log_bin(F.col("_value")))
+
+
+def _histogram_quantiles(
+    values: DataFrame, probabilities: Sequence[float], keys: Sequence[str]
+) -> dict[tuple, Quantiles]:
+    values = values.withColumn("_scale", _log_bin(F.col("_value")))
     settled: dict[tuple, list[Row]] = defaultdict(list)
     histogram = _first_histogram(values, keys)
     while True:
@@ -77,33 +116,7 @@ def quantiles_by(
         histogram = _finer_histogram(values, keys, unsettled, histogram.schema)
 
 
-def group_median(
-    df: DataFrame, column: str, keys: Sequence[str], among: DataFrame | None = None
-) -> DataFrame:
-    """``keys``, ``known_values`` and exact ``median`` for any number of groups of any size.
-
-    Ordinary groups are sorted in one shuffle. The few that would overload a task are kept out of
-    that shuffle and solved by ``quantiles_by``. With ``among``, only the groups whose keys occur in
-    it are sorted and returned.
-    """
-
-    def wanted(rows: DataFrame) -> DataFrame:
-        if among is None:
-            return rows
-        return rows.join(among.select(*keys).distinct(), list(keys), "left_semi")
-
-    values = _known_values(df, column, keys)
-    key_hash = F.xxhash64(*keys)
-    hot = _hot_values(values, key_hash)
-    medians = _sorted_medians(wanted(values.where(~key_hash.isin(hot))), keys)
-    if not hot:
-        return medians
-    solved = quantiles_by(values.where(key_hash.isin(hot)), "_value", [0.5], keys)
-    rows = [(*key, found.known, *found.values) for key, found in solved.items()]
-    return medians.unionByName(wanted(local_frame(df.sparkSession, rows, medians.schema)))
-
-
-def _known_values(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+def _known_values(df: DataFrame, column: str, keys: Collection[str]) -> DataFrame:
     return df.select(*keys, F.nanvl(F.col(column).cast("double"), F.lit(None)).alias("_value"))
 
 
@@ -137,7 +150,7 @@ def _finer_histogram(
     values: DataFrame, keys: Sequence[str], bins: Sequence[Row], schema: StructType
 ) -> DataFrame:
     """The same histogram for only the values inside ``bins``, cut evenly from low to high."""
-    # _wanted_bins has checked their number, so the bins are safe to broadcast.
+    # At most two bins for each probability and each listed or hot group.
     parents = local_frame(values.sparkSession, bins, schema)
     value, low, high = F.col("_value"), F.col("low"), F.col("high")
     same_bin = [values[name].eqNullSafe(parents[name]) for name in (*keys, "_scale")]
@@ -168,11 +181,7 @@ def _wanted_bins(histogram: DataFrame, probabilities: Sequence[float]) -> list[R
     before, size, total = F.col("before"), F.col("size"), F.col("total")
     places = [(total - 1) * float(p) for p in probabilities]
     holds = reduce(or_, ((before <= F.ceil(at)) & (F.floor(at) < before + size) for at in places))
-    most = 2 * len(probabilities) * MAX_GROUPS
-    bins = histogram.where((holds & (size > 0)) | (total == 0)).limit(most + 1).collect()
-    if len(bins) > most:
-        raise ValueError(f"More than {MAX_GROUPS} groups: use group_median or a sketch instead")
-    return bins
+    return histogram.where((holds & (size > 0)) | (total == 0)).collect()
 
 
 def _is_settled(found: Row, probabilities: Sequence[float]) -> bool:
@@ -204,23 +213,25 @@ def _hot_values(df: DataFrame, value: Column) -> list[int]:
 
     They are found with a sketch. A wrong call near the limit only changes how a group is solved.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = 1 / min(4 * partitions, MAX_GROUPS // 2)
+    share = 1 / (4 * shuffle_partitions(df.sparkSession))
     frequent = frequent_values(df, value, share, error=share / 2)
     return [row.value for row in frequent.where(F.col("count_estimate") > MIN_HOT_ROWS).collect()]
 
 
-def _sorted_medians(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    value = F.col("_value")
-    group = Window.partitionBy(*keys)
-    rank = F.row_number().over(group.orderBy(value.asc_nulls_last())).cast("bigint")
-    in_middle = F.abs(2 * rank - 1 - F.count(value).over(group)) <= 1
-    below, above = F.min("_middle"), F.max("_middle")
-    return (
-        values.withColumn("_middle", F.when(in_middle, value))
-        .groupBy(*keys)
-        .agg(
-            F.count(value).alias("known_values"),
-            F.when(below == above, below).otherwise(below / 2 + above / 2).alias("median"),
-        )
-    )
+def _sorted_quantiles(
+    values: DataFrame, probabilities: Sequence[float], keys: Sequence[str]
+) -> DataFrame:
+    value, group = F.col("_value"), Window.partitionBy(*keys)
+    ranks = {
+        "_rank": F.row_number().over(group.orderBy(value.asc_nulls_last())) - 1,
+        "_last": F.count(value).over(group) - 1,
+    }
+
+    def quantile(p: float) -> Column:
+        position = F.col("_last") * float(p)
+        neighbour = F.when(F.col("_rank").between(F.floor(position), F.ceil(position)), value)
+        below, above, share = F.min(neighbour), F.max(neighbour), F.max(position % 1)
+        return F.when(below == above, below).otherwise((1 - share) * below + share * above)
+
+    found = F.array(*map(quantile, probabilities)).alias("quantiles")
+    return values.withColumns(ranks).groupBy(*keys).agg(F.count(value).alias("known_values"), found)

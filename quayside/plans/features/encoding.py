@@ -94,7 +94,7 @@ def in_age_group() -> Column:
 
 def age_medians(passengers: DataFrame) -> dict[tuple[int, str], Quantiles]:
     """The exact median age of each class and sex that occur together."""
-    return quantiles_by(passengers.where(in_age_group()), "age", [0.5], AGE_GROUP)
+    return quantiles_by(passengers, "age", [0.5], {"pclass": CLASSES, "sex": SEX_CODES})
 
 
 def learn_fill_ages(passengers: DataFrame) -> tuple[tuple[int, str, int], ...]:
@@ -183,23 +183,21 @@ def prepare_features(
     return FeatureStatistics.fit(passengers if fit_on is None else fit_on).encode(passengers, keep)
 
 
+def feature_faults() -> dict[str, Column]:
+    """For each feature: whether it is null or negative."""
+    return {feature: F.coalesce(feature, F.lit(-1)) < 0 for feature in FEATURES}
+
+
 def faults() -> dict[str, Column]:
     """For the label and each feature: whether its value would make training fail."""
-    return {
-        LABEL: ~F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False)),
-        **{feature: _is_unfit(feature) for feature in FEATURES},
-    }
+    return {LABEL: ~F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False)), **feature_faults()}
 
 
 def is_scorable() -> Column:
     """Whether a row of the feature table has no null or negative feature."""
-    return ~reduce(or_, map(_is_unfit, FEATURES))
+    return ~reduce(or_, feature_faults().values())
 
 
 def is_usable() -> Column:
     """Whether a row of the feature table is scorable and has the label 0 or 1."""
     return ~reduce(or_, faults().values())
-
-
-def _is_unfit(feature: str) -> Column:
-    return F.coalesce(feature, F.lit(-1)) < 0

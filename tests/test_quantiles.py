@@ -9,7 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.operators import quantiles as module
-from quayside.operators.quantiles import Quantiles, group_median, quantiles, quantiles_by
+from quayside.operators.quantiles import (
+    Quantiles,
+    group_median,
+    group_quantiles,
+    quantiles,
+    quantiles_by,
+)
 from quayside.session import local_frame
 from tests.support import rows_of
 
@@ -86,22 +92,30 @@ def groups():
 def test_quantiles_by_group(spark, groups):
     rows, medians = groups
     df = local_frame(spark, rows, "a string, b int, x double")
-    found = quantiles_by(df, "x", [0.5], ["a", "b"])
+    found = quantiles_by(df, "x", [0.5], {"a": {a for a, _ in medians}, "b": [None, 1, 2]})
     assert {key: (q.known, *q.values) for key, q in found.items()} == medians
+    assert list(quantiles_by(df, "x", [0.5], {"a": ["hot", "absent"], "b": [1]})) == [("hot", 1)]
 
 
 def test_group_median_keeps_hot_groups_out_of_the_sort(spark, groups, monkeypatch):
     rows, medians = groups
-    sorted_rows, sort = [], module._sorted_medians
-    monkeypatch.setattr(
-        module, "_sorted_medians", lambda df, keys: sorted_rows.append(df.count()) or sort(df, keys)
-    )
+    sorted_rows, sort = [], module._sorted_quantiles
+
+    def count_and_sort(df, *arguments):
+        sorted_rows.append(df.count())
+        return sort(df, *arguments)
+
+    monkeypatch.setattr(module, "_sorted_quantiles", count_and_sort)
     found = group_median(local_frame(spark, rows, "a string, b int, x double"), "x", ["a", "b"])
     assert {(a, b): (known, median) for a, b, known, median in rows_of(found)} == medians
     assert sorted_rows == [900]
 
 
-def test_too_many_groups_are_refused_instead_of_collected(spark, monkeypatch):
-    monkeypatch.setattr(module, "MAX_GROUPS", 10)
-    with pytest.raises(ValueError, match="group_median"):
-        quantiles_by(spark.range(100).selectExpr("id", "id AS x"), "x", [0.5], ["id"])
+def test_exact_quartiles_of_fifty_thousand_groups_and_a_hot_one(spark):
+    df = spark.range(330_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 50000) AS k", "hash(id) / 1000D AS x"
+    )
+    wanted = df.toArrow().to_pandas().groupby("k").x.quantile([0.25, 0.5, 0.75]).unstack()
+    found = group_quantiles(df, "x", [0.25, 0.5, 0.75], ["k"]).toArrow().sort_by("k")
+    assert len(found) == 50_001
+    np.testing.assert_allclose(found["quantiles"].to_pylist(), wanted, rtol=0, atol=1e-8)
