@@ -16,12 +16,14 @@ _NUMBER_STATISTICS = {"mean": F.avg, "stddev": F.stddev, "min_number": F.min, "m
 _TEXT_STATISTICS = {"min_text": F.min, "max_text": F.max}
 
 
-def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe(df: DataFrame, columns: Sequence[str], exact_extremes: bool = False) -> DataFrame:
     """One typed row per column: filled and null rows, then its statistics.
 
     Numbers come first and get ``mean``, sample ``stddev``, ``min_number`` and ``max_number``. Other
     columns get ``min_text`` and ``max_text``. The two kinds are aggregated apart, since a single
     aggregate over text would keep all the others out of generated code.
+
+    With ``exact_extremes``, numbers also get the two text columns, with every digit of their type.
     """
     schema = df.select(*columns).schema
     numbers = [field.name for field in schema if isinstance(field.dataType, NumericType)]
@@ -31,6 +33,8 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         value = F.col(name).cast("double") if name in numbers else F.col(name)
         statistics = _NUMBER_STATISTICS if name in numbers else _TEXT_STATISTICS
         found = {statistic: function(value) for statistic, function in statistics.items()}
+        if exact_extremes:
+            found |= {statistic: function(name) for statistic, function in _TEXT_STATISTICS.items()}
         return {
             "column_name": F.lit(name),
             "filled_rows": F.count(value),

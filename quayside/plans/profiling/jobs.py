@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from quayside.operators import profiling, sketches
 from quayside.operators.frequencies import top_values, uniqueness
 from quayside.operators.quantiles import quantiles
 from quayside.operators.reshape import stack
 from quayside.plans.features.encoding import AGE_GROUP, QUARTILES, age_medians, in_age_group
-from quayside.plans.tables import KEY, LABEL, LABELLED_LAYOUT, load
+from quayside.plans.tables import KEY, LABEL, load
 from quayside.session import local_frame
 
 PROFILED_COLUMNS = (KEY, LABEL, "pclass", "age", "sibsp", "parch", "fare", "embarked", "cabin")
@@ -32,22 +31,16 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the profile out for reading: one row per statistic and one text column per column."""
-    whole = [field.name for field in LABELLED_LAYOUT if isinstance(field.dataType, IntegralType)]
-
-    def extreme(end: str) -> Column:
-        number = F.col(f"{end}_number")
-        integer = F.when(F.col("column_name").isin(whole), number.try_cast("bigint"))
-        return F.coalesce(f"{end}_text", integer.cast("string"), number.cast("string"))
-
     statistics = {
-        "count": F.col("filled_rows"),
-        "mean": F.col("mean"),
-        "stddev": F.col("stddev"),
-        "min": extreme("min"),
-        "max": extreme("max"),
+        "count": "filled_rows",
+        "mean": "mean",
+        "stddev": "stddev",
+        "min": "min_text",
+        "max": "max_text",
     }
-    as_text = (value.cast("string").alias(name) for name, value in statistics.items())
-    cells = profile_report(spark, data_dir).select("column_name", *as_text)
+    as_text = (F.col(column).cast("string").alias(name) for name, column in statistics.items())
+    described = profiling.describe(load(spark, data_dir), PROFILED_COLUMNS, exact_extremes=True)
+    cells = described.select("column_name", *as_text)
     return (
         cells.unpivot("column_name", list(statistics), "summary", "value")
         .groupBy("summary")
