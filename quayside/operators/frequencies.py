@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.reshape import stack
-from quayside.sources.storage import write_scratch
 
 
 def top_values(df: DataFrame, column: str, k: int = 1) -> DataFrame:
@@ -68,20 +67,26 @@ def repeated_keys(df: DataFrame, key: str, source: str, label: str) -> DataFrame
     ``sources`` counts the distinct values of ``source``, and ``versions`` the distinct records over
     all other columns. ``label_conflict`` says whether the rows have different non-null labels.
 
-    The keys are counted first, so that whole records are compared only for the repeated ones. Those
-    are stored, which tells Spark their size before it decides whether to broadcast them.
+    The table is read once and nothing is joined. Records are compared by a 128-bit hash, and equal
+    ones are counted before the shuffle, so a key with very many rows spreads over all tasks.
     """
-    repeated = write_scratch(df.groupBy(key).count().where(F.col("count") > 1).select(key))
-    content = F.struct(*(column for column in df.columns if column not in (key, source)))
+    others = [column for column in df.columns if column not in (key, source)]
+    # The hash skips a null, so it is also told where the nulls are.
+    content = [*others, *map(F.isnull, others)]
+    version = {"_high": F.xxhash64(*content), "_low": F.xxhash64(*reversed(content))}
     return (
-        df.join(repeated, key, "left_semi")
+        df.dropna(subset=key)
+        .withColumns(version)
+        .groupBy(key, source, label, *version)
+        .count()
         .groupBy(key)
         .agg(
-            F.count("*").alias("copies"),
+            F.sum("count").alias("copies"),
             F.count_distinct(source).alias("sources"),
-            F.count_distinct(content).alias("versions"),
+            F.count_distinct(*version).alias("versions"),
             F.coalesce(F.min(label) != F.max(label), F.lit(False)).alias("label_conflict"),
         )
+        .where(F.col("copies") > 1)
     )
 
 

@@ -169,13 +169,15 @@ def assemble_features(
 
     A row with a null feature is refused. Such rows are stored in a table and counted in the log.
     """
-    features = feature_table(spark, data_dir)
-    complete = reduce(and_, map(F.isnotnull, FEATURES))
-    refused = publish(where_computed(features, ~complete), "refused_features", output_dir).count()
+    is_complete = reduce(and_, map(F.isnotnull, FEATURES))
+    features = feature_table(spark, data_dir).withColumn("complete", is_complete)
+    stored = write_scratch(features, partition_by="complete")
+    incomplete = stored.where("NOT complete").drop("complete")
+    refused = publish(incomplete, "refused_features", output_dir).count()
     if refused:
         logger.warning("Refused %d passengers because a feature is null", refused)
     vector = feature_array(FEATURES).alias("features")
-    return where_computed(features, complete).select(KEY, LABEL, vector)
+    return stored.where("complete").select(KEY, LABEL, vector)
 
 
 def feature_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -54,14 +54,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def write_scratch(df: DataFrame) -> DataFrame:
+def write_scratch(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet: smaller for many rows, and readable by column.
 
-    The table gets a new folder of its own, which is removed when the application ends.
+    The table gets a new folder of its own, which is removed when the application ends. A filter
+    on the column ``partition_by`` reads only the files of its values.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
-    df.write.parquet(folder, compression="zstd")
+    df.write.parquet(folder, partitionBy=partition_by, compression="zstd")
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
