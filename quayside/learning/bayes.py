@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.learning.cases import Cases, count_rows, sum_rows
-from quayside.learning.models import LinearModel
+from quayside.learning.models import BayesModel
 from quayside.operators.reshape import aggregate_to_rows
 
 LABELS = (0, 1)
@@ -51,19 +51,19 @@ def with_log_parameters(counts: DataFrame, label: str) -> DataFrame:
     )
 
 
-def bayes_fitter(cases: Cases) -> Callable[[Sequence[str]], LinearModel]:
+def bayes_fitter(cases: Cases) -> Callable[[Sequence[str]], BayesModel]:
     """Count once, and return a function that gives the model for any subset of the features."""
     counts = {(row[cases.label], row.feature): row for row in bayes_counts(cases).collect()}
 
-    def fit(features: Sequence[str]) -> LinearModel:
+    def fit(features: Sequence[str]) -> BayesModel:
         def log_weight(label: int, feature: str) -> float:
             total = sum(counts[label, other].feature_sum + SMOOTHING for other in features)
             return math.log((counts[label, feature].feature_sum + SMOOTHING) / total)
 
-        negatives, positives = (counts[label, features[0]].label_rows for label in LABELS)
-        return LinearModel(
-            math.log((positives + SMOOTHING) / (negatives + SMOOTHING)),
-            {feature: log_weight(1, feature) - log_weight(0, feature) for feature in features},
+        rows = [counts[label, features[0]].label_rows + SMOOTHING for label in LABELS]
+        return BayesModel.of(
+            [math.log(label_rows / sum(rows)) for label_rows in rows],
+            {feature: [log_weight(label, feature) for label in LABELS] for feature in features},
         )
 
     return fit

@@ -17,7 +17,7 @@ from quayside.functions.buckets import EqualWidth
 from quayside.learning.cases import Cases, count_rows, sum_rows
 from quayside.learning.models import Classifier, LinearModel, predict, score
 from quayside.operators.rates import fill_buckets
-from quayside.operators.reshape import aggregate_to_rows
+from quayside.operators.reshape import aggregate_to_rows, stack
 
 # The area under the curve ranks probabilities within this many slices, then adds up the slices.
 _RANK_SLICES = 65_536
@@ -171,6 +171,22 @@ def area_under_roc(test: Cases, model: Classifier) -> DataFrame:
     )
 
 
+def scorecard(test: Cases, models: Mapping[str, Classifier]) -> DataFrame:
+    """Each ``model``'s accuracy, ``auc`` and ``brier_score``, its mean squared error."""
+    squared_error = F.pow(F.col("probability") - F.col(test.label), 2)
+
+    def measure(name: str, model: Classifier) -> DataFrame:
+        columns = {
+            "model": F.lit(name),
+            **_accuracy_columns(test, F.col("prediction")),
+            "brier_score": F.try_divide(sum_rows(squared_error), count_rows()),
+        }
+        measured = aggregate_to_rows(score(model, test.table), [columns])
+        return measured.withColumn("auc", area_under_roc(test, model).scalar())
+
+    return stack(measure(name, model) for name, model in models.items())
+
+
 def _predict_all(
     cases: Cases, models: Mapping[str, Classifier]
 ) -> tuple[DataFrame, dict[str, Column]]:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import math
 from functools import partial
+from itertools import accumulate, count, takewhile
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from quayside.learning.cases import WEIGHT
 from quayside.session import run_together
 from quayside.sources.storage import materialize
 
+# Up to this mean, a Poisson draw is looked up in a table of the distribution.
+_TABULATED_MEANS = 50
+
 
 class CountedForest(Estimator):
     """Grows each tree on a bootstrap resample of the rows behind the cases.
@@ -36,7 +40,10 @@ class CountedForest(Estimator):
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         case_seed = F.xxhash64("features", "label", F.lit(self.seed))
-        draws = _poisson_draws(case_seed, F.col(WEIGHT), self.tree_count)
+        draws = F.transform(
+            F.sequence(F.lit(1), F.lit(self.tree_count)),
+            lambda tree: poisson_draw(F.xxhash64(case_seed, tree), F.col(WEIGHT)),
+        )
         resamples = materialize(
             dataset.groupBy("features", "label")
             .agg(F.sum(WEIGHT).alias(WEIGHT))
@@ -59,13 +66,26 @@ class CountedForest(Estimator):
         return learner.fit(resamples.withColumn(WEIGHT, F.col("draws")[tree]))
 
 
-def _poisson_draws(seed: Column, mean: Column, count: int) -> Column:
-    """An array of ``count`` Poisson draws for each row. Spark SQL has no such generator."""
+def poisson_draw(seed: Column, mean: Column) -> Column:
+    """A Poisson draw for a positive whole ``mean``, decided by the 64 random bits of ``seed``.
+
+    A large mean takes a normal draw corrected for skew, whose chances are right to within 0.001.
+    """
+
+    def uniform(bits: Column) -> Column:
+        return (F.shiftrightunsigned(bits, 12) + 0.5) / 2**52
+
+    chance, angle = uniform(seed), 2 * math.pi * uniform(F.xxhash64(seed))
+    # As JSON the table reaches the JVM in one call, where Catalyst folds it into a constant.
+    text = json.dumps([_poisson_distribution(n) for n in range(_TABULATED_MEANS + 1)])
+    distribution = F.from_json(F.lit(text), "array<array<double>>")[mean.cast("int")]
+    tabulated = F.size(F.filter(distribution, lambda at_most: at_most < chance))
+    normal = F.sqrt(-2 * F.log(chance)) * F.cos(angle)
+    corrected = F.floor(mean + F.sqrt(mean) * normal + (normal * normal - 1) / 6 + 0.5)
+    return F.when(mean <= _TABULATED_MEANS, tabulated).otherwise(corrected)
 
-    @F.arrow_udf("array<bigint>")
-    def draw(seeds: pa.Array, means: pa.Array) -> pa.Array:
-        pairs = zip(seeds.to_numpy().view(np.uint64), means.to_numpy(), strict=True)
-        rows = [np.random.default_rng(own).poisson(expected, count) for own, expected in pairs]
-        return pa.array(rows, pa.list_(pa.int64()))
 
-    return draw(seed, mean)
+def _poisson_distribution(mean: int) -> list[float]:
+    """The chances of drawing at most 0, 1, 2, ..., until they are as good as 1."""
+    chances = (math.exp(-mean) * mean**k / math.factorial(k) for k in count())
+    return list(takewhile(lambda total: total < 1 - 1e-12, accumulate(chances)))

@@ -7,10 +7,10 @@ feature columns directly, never the label, and works unchanged on a stream.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
-from operator import add, and_
+from operator import add, and_, attrgetter
 from typing import Any
 
 import numpy as np
@@ -40,6 +40,33 @@ class LinearModel:
     def probability(self) -> Column:
         return 1 / (1 + F.exp(-self.log_odds()))
 
+    def raw_scores(self) -> tuple[Column, Column]:
+        """The log odds of the labels 0 and 1."""
+        return -self.log_odds(), self.log_odds()
+
+
+@dataclass(frozen=True, kw_only=True)
+class BayesModel(LinearModel):
+    """Naive Bayes: the log odds, and the linear score of the label 0 that they are relative to."""
+
+    base_prior: float
+    base_weights: Mapping[str, float]
+
+    @classmethod
+    def of(cls, priors: Sequence[float], weights: Mapping[str, Sequence[float]]) -> BayesModel:
+        """The model with these log priors and log weights for the labels 0 and 1."""
+        return cls(
+            priors[1] - priors[0],
+            {feature: one - zero for feature, (zero, one) in weights.items()},
+            base_prior=priors[0],
+            base_weights={feature: zero for feature, (zero, _) in weights.items()},
+        )
+
+    def raw_scores(self) -> tuple[Column, Column]:
+        """The log prior plus the log likelihood of the labels 0 and 1."""
+        base = LinearModel(self.base_prior, self.base_weights).log_odds()
+        return base, base + self.log_odds()
+
 
 @dataclass(frozen=True)
 class Node:
@@ -68,20 +95,23 @@ class Node:
             return Node(self.rows, self.positives)
         return replace(self, children=tuple(child.cut(depth - 1) for child in self.children))
 
-    def shares(self, points: Mapping[str, np.ndarray]) -> np.ndarray:
-        """The ``share`` of the leaf that each point falls into."""
+    def evaluate(self, value: LeafValue, points: Mapping[str, np.ndarray]) -> np.ndarray:
+        """The ``value`` of the leaf that each point falls into."""
         if not self.children:
-            return np.array(self.share)
-        left, right = (child.shares(points) for child in self.children)
+            return np.array(value(self))
+        left, right = (child.evaluate(value, points) for child in self.children)
         return np.where(points[self.feature] <= self.threshold, left, right)
 
-    def sql(self) -> str:
-        """A SQL expression for the ``share`` of the leaf that a row falls into."""
+    def sql(self, value: LeafValue) -> str:
+        """A SQL expression for the ``value`` of the leaf that a row falls into."""
         if not self.children:
-            return f"{self.share!r}D"
+            return f"{value(self)!r}D"
         left, right = self.children
         column = self.feature.replace("`", "``")
-        return f"IF(`{column}` <= {self.threshold!r}D, {left.sql()}, {right.sql()})"
+        return f"IF(`{column}` <= {self.threshold!r}D, {left.sql(value)}, {right.sql(value)})"
+
+
+LeafValue = Callable[[Node], float]
 
 
 @dataclass(frozen=True)
@@ -92,20 +122,15 @@ class TreeModel:
     trees: tuple[Node, ...]
 
     def probability(self) -> Column:
-        """A single lookup per row where the thresholds allow it, or else a walk of all trees.
+        return self._mean_of_leaves(attrgetter("share"))
 
-        The thresholds cut the feature space into cells with one probability each. Coded features
-        give a few thousand cells, however many trees there are.
-        """
-        edges = self._thresholds()
-        if math.prod(len(cuts) + 1 for cuts in edges.values()) > MAX_CELLS:
-            return self._walk_trees()
-        axes = np.meshgrid(*([*cuts, math.inf] for cuts in edges.values()), indexing="ij")
-        points = dict(zip(edges, axes, strict=True))
-        table = sum(tree.shares(points) for tree in self.trees) / len(self.trees)
-        # As text the table reaches the JVM in one call, where Catalyst folds it into a constant.
-        text = F.lit(",".join(map(repr, table.ravel().tolist())))
-        return F.get(F.split(text, ",").cast("array<double>"), _cell(edges))
+    def raw_scores(self) -> tuple[Column, Column]:
+        """For each label: a tree's training rows in the leaf, or a forest's summed shares."""
+        if len(self.trees) > 1:
+            votes = self.probability() * len(self.trees)
+            return len(self.trees) - votes, votes
+        negatives = self._mean_of_leaves(lambda leaf: leaf.rows - leaf.positives)
+        return negatives, self._mean_of_leaves(attrgetter("positives"))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the Gini impurity that a tree removes, averaged over trees."""
@@ -118,6 +143,22 @@ class TreeModel:
                 shares[feature] += gain / removed / len(grown)
         return shares
 
+    def _mean_of_leaves(self, value: LeafValue) -> Column:
+        """A single lookup per row where the thresholds allow it, or else a walk of all trees.
+
+        The thresholds cut the feature space into cells with one probability each. Coded features
+        give a few thousand cells, however many trees there are.
+        """
+        edges = self._thresholds()
+        if math.prod(len(cuts) + 1 for cuts in edges.values()) > MAX_CELLS:
+            return self._walk_trees(value)
+        axes = np.meshgrid(*([*cuts, math.inf] for cuts in edges.values()), indexing="ij")
+        points = dict(zip(edges, axes, strict=True))
+        table = sum(tree.evaluate(value, points) for tree in self.trees) / len(self.trees)
+        # As text the table reaches the JVM in one call, where Catalyst folds it into a constant.
+        text = F.lit(",".join(map(repr, table.ravel().tolist())))
+        return F.get(F.split(text, ",").cast("array<double>"), _cell(edges))
+
     def _thresholds(self) -> dict[str, list[float]]:
         splits = [node for tree in self.trees for _, node in tree.walk() if node.children]
         return {
@@ -125,11 +166,11 @@ class TreeModel:
             for feature in dict.fromkeys(node.feature for node in splits)
         }
 
-    def _walk_trees(self) -> Column:
+    def _walk_trees(self, value: LeafValue) -> Column:
         # Inlined into generated code, a forest is one method too long for the JIT compiler. Inside
         # a higher-order function its trees are walked as expressions, which is much faster.
-        shares = F.expr(f"array({', '.join(tree.sql() for tree in self.trees)})")
-        return F.aggregate(shares, F.lit(0.0), lambda total, share: total + share) / len(self.trees)
+        leaves = F.expr(f"array({', '.join(tree.sql(value) for tree in self.trees)})")
+        return F.aggregate(leaves, F.lit(0.0), lambda total, leaf: total + leaf) / len(self.trees)
 
 
 Classifier = LinearModel | TreeModel
@@ -151,6 +192,19 @@ def score(model: Classifier, df: DataFrame, eligible: Column | None = None) -> D
     return scored.withColumn("prediction", predict(F.col("probability")))
 
 
+def all_outputs(model: Classifier) -> dict[str, Column]:
+    """The raw score and probability of each label, and the prediction, for complete features."""
+    raw_0, raw_1 = model.raw_scores()
+    probability = model.probability()
+    return {
+        "raw_0": raw_0,
+        "raw_1": raw_1,
+        "probability_0": 1 - probability,
+        "probability_1": probability,
+        "prediction": predict(probability),
+    }
+
+
 def model_to_document(model: Classifier) -> dict[str, Any]:
     """The model as JSON-ready values, from which ``model_from_document`` rebuilds it exactly."""
     return asdict(model)
@@ -164,7 +218,7 @@ def model_from_document(document: Mapping[str, Any]) -> Classifier:
 
     if "trees" in document:
         return TreeModel(tuple(document["features"]), tuple(map(node, document["trees"])))
-    return LinearModel(**document)
+    return (BayesModel if "base_prior" in document else LinearModel)(**document)
 
 
 def _cell(edges: Mapping[str, Sequence[float]]) -> Column:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 
 from quayside.learning.cases import WEIGHT, Cases
 from quayside.learning.forest import CountedForest
-from quayside.learning.models import Classifier, LinearModel, Node, TreeModel
+from quayside.learning.models import BayesModel, Classifier, LinearModel, Node, TreeModel
 from quayside.operators.splits import DEFAULT_SEED
 from quayside.session import run_together
 
+logger = logging.getLogger(__name__)
+
 DECISION_TREE = "decision_tree"
 RANDOM_FOREST = "random_forest"
 LOGISTIC_REGRESSION = "logistic_regression"
@@ -38,6 +41,9 @@ TREE_BINS = 4096
 
 LOGISTIC_DEFAULTS = {"maxIter": 100, "tol": 1e-6}
 
+# For logistic regression, a feature with larger values than this is scaled down to it.
+_LARGEST_INPUT = 1000
+
 # A case's weight as a fraction of all rows.
 _SHARE = "share"
 
@@ -70,8 +76,10 @@ def train(cases: Cases, kind: str, seed: int = DEFAULT_SEED, **params: Any) -> C
     outcome = F.col(cases.label).cast("int").alias("outcome")
     share = (F.col(WEIGHT) / (negatives + positives)).alias(_SHARE)
     pipeline = Pipeline(stages=[_assembler(cases.features), label_coder, learner])
-    fitted = pipeline.fit(cases.table.select(*cases.features, outcome, WEIGHT, share))
-    return _export(kind, fitted.stages[-1], cases.features)
+    scales = _scales(cases) if kind == LOGISTIC_REGRESSION else dict.fromkeys(cases.features, 1)
+    inputs = ((F.col(feature) / scale).alias(feature) for feature, scale in scales.items())
+    fitted = pipeline.fit(cases.table.select(*inputs, outcome, WEIGHT, share))
+    return _export(kind, fitted.stages[-1], scales)
 
 
 def train_all(
@@ -86,6 +94,17 @@ def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
+def _scales(cases: Cases) -> dict[str, float]:
+    """What to divide each feature by for logistic regression.
+
+    The solver stops once no weight moves by the tolerance. One huge value makes the first steps of
+    its weight smaller than that, however far the optimum is.
+    """
+    sizes = (F.max(F.abs(F.col(feature).cast("double"))) for feature in cases.features)
+    largest = zip(cases.features, cases.table.agg(*sizes).first(), strict=True)
+    return {feature: max(1, (size or 0) / _LARGEST_INPUT) for feature, size in largest}
+
+
 def _learner(kind: str, seed: int, params: dict[str, Any]) -> Estimator:
     tree_params = {"maxBins": TREE_BINS, "seed": seed, **params}
     if kind == DECISION_TREE:
@@ -109,18 +128,22 @@ def _constant(kind: str, features: tuple[str, ...], negatives: int, positives: i
     return LinearModel(math.log((positives + 1) / (negatives + 1)), dict.fromkeys(features, 0.0))
 
 
-def _export(kind: str, fitted: Transformer, features: tuple[str, ...]) -> Classifier:
+def _export(kind: str, fitted: Transformer, scales: Mapping[str, float]) -> Classifier:
+    features = tuple(scales)
     if kind == DECISION_TREE:
         return TreeModel(features, (_read_tree(fitted, features),))
     if kind == RANDOM_FOREST:
         trees = (_read_tree(forest.trees[0], features) for forest in fitted.stages)
         return TreeModel(features, tuple(trees))
     if kind == LOGISTIC_REGRESSION:
-        weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
-        return LinearModel(fitted.intercept, weights, fitted.summary.numIterations)
-    priors, likelihoods = fitted.pi.toArray(), fitted.theta.toArray()
-    weights = dict(zip(features, (likelihoods[1] - likelihoods[0]).tolist(), strict=True))
-    return LinearModel(float(priors[1] - priors[0]), weights)
+        iterations = fitted.summary.numIterations
+        if iterations >= fitted.getMaxIter():
+            logger.warning("Logistic regression used all %d iterations and may be off", iterations)
+        scaled = zip(features, fitted.coefficients.toArray().tolist(), strict=True)
+        weights = {feature: weight / scales[feature] for feature, weight in scaled}
+        return LinearModel(fitted.intercept, weights, iterations)
+    likelihoods = zip(features, fitted.theta.toArray().T.tolist(), strict=True)
+    return BayesModel.of(fitted.pi.toArray().tolist(), dict(likelihoods))
 
 
 def _read_tree(model: DecisionTreeClassificationModel, features: tuple[str, ...]) -> Node:
@@ -146,4 +169,7 @@ def _read_tree(model: DecisionTreeClassificationModel, features: tuple[str, ...]
         totals = (left.rows + right.rows, left.positives + right.positives)
         return Node(*totals, features[index], threshold, (left, right))
 
-    return read([0.0] * len(features))
+    root = read([0.0] * len(features))
+    if (nodes := len(list(root.walk()))) != model.numNodes:
+        raise RuntimeError(f"Read {nodes} nodes from the text of a tree that has {model.numNodes}")
+    return root

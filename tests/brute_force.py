@@ -35,7 +35,7 @@ class Rows:
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-log_odds))
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def with_intercept(x: np.ndarray) -> np.ndarray:
@@ -46,7 +46,7 @@ def logistic_optimum(rows: Rows) -> np.ndarray:
     """The intercept and weights of greatest likelihood, by Newton's method."""
     x = with_intercept(rows.x)
     weights = np.zeros(x.shape[1])
-    for _ in range(30):
+    for _ in range(60):
         p = sigmoid(x @ weights)
         weights += np.linalg.solve((x.T * p * (1 - p)) @ x, x.T @ (rows.y - p))
     return weights
@@ -57,15 +57,23 @@ def mean_log_loss(rows: Rows, weights: np.ndarray) -> float:
     return -np.log(np.where(rows.y == 1, p, 1 - p)).mean()
 
 
-def bayes_correct(training: Rows, test: Rows, features: tuple[str, ...] = FEATURES) -> int:
-    """How many test rows multinomial naive Bayes on the given features predicts right."""
+def bayes_scores(
+    training: Rows, points: np.ndarray, features: tuple[str, ...] = FEATURES
+) -> list[np.ndarray]:
+    """The multinomial naive Bayes scores of the labels 0 and 1, from the given features."""
     columns = [FEATURES.index(feature) for feature in features]
     scores = []
     for label in (0, 1):
         x = training.x[training.y == label][:, columns]
         weights = np.log((x.sum(axis=0) + 1) / (x.sum() + len(columns)))
-        scores.append(np.log((len(x) + 1) / (len(training.y) + 2)) + test.x[:, columns] @ weights)
-    return int(((scores[1] > scores[0]) == test.y).sum())
+        scores.append(np.log((len(x) + 1) / (len(training.y) + 2)) + points[:, columns] @ weights)
+    return scores
+
+
+def bayes_correct(training: Rows, test: Rows, features: tuple[str, ...] = FEATURES) -> int:
+    """How many test rows naive Bayes on the given features predicts right."""
+    zero, one = bayes_scores(training, test.x, features)
+    return int(((one > zero) == test.y).sum())
 
 
 def impurity(y: np.ndarray) -> float:
