@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quayside.functions.coding import wide_sum, zero_sum_flag
 from quayside.operators import rates
 from quayside.operators.frequencies import commonest
+from quayside.operators.independence import independence_tests
 from quayside.operators.quantiles import group_median
 from quayside.operators.reshape import stack
 from quayside.plans.features.encoding import FEATURES, prepare_features, title_code, title_token
@@ -95,6 +96,13 @@ def rate_by_feature_code(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def survival_independence_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether survival depends beyond chance on each feature, and on ticket and cabin."""
+    dropped = ["ticket", "cabin"]
+    features = prepare_features(load(spark, data_dir), keep=dropped)
+    return independence_tests(features, LABEL, FEATURES, dropped)
+
+
 def segment_rate_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show survival for every combination of class, sex and age band, with all subtotals."""
     keys = ["pclass", "sex", "age"]
