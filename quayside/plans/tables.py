@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quayside.sources.catalog import read_table
 from quayside.sources.csv import read_lines
 
 KEY = "passengerid"
@@ -75,6 +76,14 @@ def load(spark: SparkSession, data_dir: str, name: str = PASSENGERS) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def load_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read labelled passengers from a catalog table, whose columns may be in any case and order."""
+    stored = read_table(spark, table)
+    return stored.select(
+        [stored[field.name].try_cast(field.dataType).alias(field.name) for field in LABELLED_LAYOUT]
+    )
+
+
 def uploaded_lines(spark: SparkSession, data_dir: str, csv_files: str | None = None) -> DataFrame:
     """The lines of the CSV file, folder or glob ``csv_files``, or else of the table of uploads."""
     return read_lines(spark, csv_files) if csv_files else load(spark, data_dir, UPLOADED_LINES)

@@ -2,7 +2,8 @@
 
 Lines come as a DataFrame with the column ``line_text``, from files or from a table of uploads,
 bounded or streaming. A record never spans lines, so each line is handled on its own: loading and
-checking need no shuffle, and one huge file spreads over as many tasks as it has blocks.
+checking need no shuffle, and one huge file spreads over as many tasks as it has blocks. Only
+``read_text_columns``, and reading without a schema, also take line breaks inside quotes.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from quayside.functions.parsing import empty_to_null, parse_as, split_fields
 from quayside.sources.catalog import read_table, store_table
+from quayside.sources.positional import apply_schema
 
 LINE = "line_text"
 
@@ -30,14 +32,40 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV files with a header.
 
-    With a ``schema``, lines are loaded as by ``parse_lines``. Without one, Spark takes the names
-    from the header and infers the types, which costs a second pass over the files.
+    With a ``schema``, lines are loaded as by ``parse_lines``. Without one, the header gives the
+    names and ``infer_types`` the types, which costs further passes over the files.
     """
     if schema is None:
-        return spark.read.csv(path, header=True, inferSchema=True, escape='"')
+        texts = read_text_columns(spark, path)
+        return apply_schema(texts, infer_types(texts))
     return parse_lines(read_lines(spark, path), schema)
 
 
+def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+    """The records of RFC 4180 files as text, under the names in their header.
+
+    An empty field is null, and a record with too few or too many fields is left out. Files are
+    split among tasks, unless some line ends inside quotes.
+    """
+    is_open = F.octet_length(F.regexp_replace(LINE, '[^"]++', "")) % 2 == 1
+    spans_lines = read_lines(spark, path).where(is_open).count() > 0
+    return spark.read.csv(
+        path, header=True, escape='"', multiLine=spans_lines, mode="DROPMALFORMED"
+    )
+
+
+def infer_types(texts: DataFrame) -> StructType:
+    """For each text column, the narrowest of int, bigint, double and string that fits all values.
+
+    Spark's own inference would also take ``20d``, ``NaN`` or a date for something else than text.
+    """
+    fields = (F.col(f"`{name.replace('`', '``')}`") for name in texts.columns)
+    ranks = (F.max(_type_rank(field, parse_as(field, LongType()))) for field in fields)
+    widest = texts.agg(*ranks).first()
+    types = (DataType.fromDDL(_INFERRED_TYPES[-1 if rank is None else rank]) for rank in widest)
+    return StructType(list(map(StructField, texts.columns, types)))
+
+
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write ``df`` to a new folder as RFC 4180 files, one per task and each with a header."""
     df.write.csv(
@@ -111,15 +139,8 @@ def infer_schemas(lines: DataFrame, file_key: str, is_header: Column, width: int
     cells = _with_fields(lines, width).select(
         file_key, is_header.alias("_is_header"), F.posexplode(fields).alias("_position", "_field")
     )
-    field, whole = F.col("_field"), F.col("_whole")
-    # The range is compared because a cast that fails costs an exception for every such field.
-    type_rank = (
-        F.when(F.col("_is_header") | (field == ""), None)
-        .when(whole.between(-(2**31), 2**31 - 1), 0)
-        .when(whole.isNotNull(), 1)
-        .when(parse_as(field, DoubleType()).isNotNull(), 2)
-        .otherwise(3)
-    )
+    field = F.col("_field")
+    type_rank = F.when(~F.col("_is_header"), _type_rank(field, F.col("_whole")))
     types = (
         cells.withColumn("_whole", parse_as(field, LongType()))
         .select(file_key, "_position", type_rank.alias("_rank"))
@@ -135,6 +156,17 @@ def infer_schemas(lines: DataFrame, file_key: str, is_header: Column, width: int
     )
 
 
+def _type_rank(field: Column, whole: Column) -> Column:
+    """The narrowest of ``_INFERRED_TYPES`` for a filled field. ``whole`` is it as a long."""
+    # The range is compared because a cast that fails costs an exception for every such field.
+    return (
+        F.when(whole.between(-(2**31), 2**31 - 1), 0)
+        .when(whole.isNotNull(), 1)
+        .when(parse_as(field, DoubleType()).isNotNull(), 2)
+        .when(field != "", 3)
+    )
+
+
 def _with_fields(lines: DataFrame, width: int) -> DataFrame:
     """Add the array ``_fields``, which is null unless the line has exactly ``width`` of them."""
     split = lines.withColumn("_fields", split_fields(F.col(LINE)))

@@ -16,6 +16,7 @@ def apply_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """
     if len(df.columns) != len(schema):
         raise ValueError(f"Expected {len(schema)} columns, found {len(df.columns)}")
-    return df.toDF(*schema.names).select(
-        [parse_as(F.col(field.name), field.dataType).alias(field.name) for field in schema]
-    )
+    # A name from a file's header may hold a dot, so columns are addressed by position.
+    texts = df.toDF(*(f"_{position}" for position in range(len(schema))))
+    typed = (parse_as(texts[position], field.dataType) for position, field in enumerate(schema))
+    return texts.select(*typed).toDF(*schema.names)

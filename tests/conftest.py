@@ -47,4 +47,6 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / "passengers.csv").write_text("passengerid,name\n")
+    return write_tables(folder)
