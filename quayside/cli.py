@@ -15,6 +15,8 @@ from quayside.session import build_session
 _OPTIONS = {
     "output_dir": "new folder for the tables that the job stores",
     "csv_files": "CSV file, folder or glob to load, in place of the uploads in DATA_DIR",
+    "unlabelled_files": "eleven-column CSV file, folder or glob of the passengers to score",
+    "table": "name of the catalog table, plain or qualified",
     "model_dir": "folder of a saved model to score with, in place of fitting one",
     "kind": f"classifier to use: {', '.join(KINDS)}",
     "state_dir": "folder for the job's state; pass the same one again to resume",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -14,6 +14,9 @@ from quayside.sources.storage import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# The most keys that are looked up one by one. A filter on more costs as much as it saves.
+MAX_PUSHED_KEYS = 256
+
 
 def fits_broadcast(stored: DataFrame, max_bytes: int | None = None) -> bool:
     """Whether a stored table is small enough to broadcast, by default ``MAX_BROADCAST_BYTES``."""
@@ -62,3 +65,21 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataF
         )
     )
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
+def narrow_to_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A part of ``stored`` that has all rows with a key in ``wanted``, to join in its place.
+
+    A few keys become a filter that reaches the scan, where files sorted by ``key`` are skipped but
+    for one page per key. Many keys touch most pages anyway, and leave ``stored`` as it is.
+    """
+    keys = wanted.select(key).dropna().distinct().orderBy(key).take(MAX_PUSHED_KEYS + 1)
+    if len(keys) > MAX_PUSHED_KEYS:
+        return stored
+    # Parquet would check a long IN list only by its least and greatest value.
+    return stored.where(_any_of([F.col(key) == value for (value,) in keys] or [F.lit(False)]))
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]

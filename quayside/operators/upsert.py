@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.operators.joins import narrow_to_keys
 from quayside.sources.batches import BatchHistory, BatchTable
+from quayside.sources.storage import materialize
 
 
 def latest(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -26,7 +28,8 @@ class UpsertTable:
 
     A batch stores only its own newest row per key, and reading lets the newest change of a key
     replace its original row. Applying a batch therefore costs as much as the batch, not as much as
-    the table, and neither the order of batches nor repeating one affects what is read.
+    the table, and neither the order of batches nor repeating one affects what is read. ``fold``
+    stores the outcome as a new version of the table, which is then read without any join.
 
     ``schema`` includes the ``version`` columns, which are null in rows that were never changed.
     """
@@ -37,22 +40,41 @@ class UpsertTable:
         self.schema = schema
         self.key = key
         self.version = list(version)
-        self._original = BatchTable(spark, f"{folder}/original", schema)
-        self._changes = BatchHistory(spark, f"{folder}/changes", schema, condense=self._latest)
+        # A version is numbered by the batches that are folded into it, so the original rows are 0.
+        self._versions = BatchTable(spark, f"{folder}/versions", schema, key)
+        self._changes = BatchHistory(spark, f"{folder}/changes", schema, key, self._latest)
 
     def create(self, rows: DataFrame) -> None:
         """Store the original rows, unless an earlier run did."""
-        self._original.write(rows.withColumns(dict.fromkeys(self.version, F.lit(None))), 0)
+        self._versions.write(rows.withColumns(dict.fromkeys(self.version, F.lit(None))), 0)
+
+    def not_yet_applied(self, changes: DataFrame) -> DataFrame:
+        """``changes`` without those that a stored change of their key equals or outdates."""
+        batches = self._changes.next_id()
+        if not batches:
+            return changes
+        version = F.struct(*self.version)
+        stored = self._changes.between(0, batches).select(self.key, version)
+        is_outdated = (F.col(self.key) == F.col("_key")) & (version <= F.col("_version"))
+        fresh = self._latest(changes).join(stored.toDF("_key", "_version"), is_outdated, "anti")
+        return materialize(fresh)
 
     def apply(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Store a batch of changes, by default under the next free number."""
         batch_id = self._changes.next_id() if batch_id is None else batch_id
         self._changes.write(self._latest(changes.select(self.schema.names)), batch_id)
 
+    def fold(self) -> None:
+        """Store the current rows as a version, unless there is one for these batches."""
+        self._versions.write(self.read(), self._changes.next_id())
+
     def read(self) -> DataFrame:
         """The current row of every key."""
-        changes = self._changes.before(self._changes.next_id())
-        unchanged = self._original.read().join(changes, self.key, "left_anti")
+        batches = self._changes.next_id()
+        if self._versions.has(batches):
+            return self._versions.read(batches)
+        changes = self._changes.between(0, batches)
+        unchanged = self._versions.read(0).join(changes, self.key, "left_anti")
         return self._latest(changes).unionByName(unchanged)
 
     def effect_of(self, batch_id: int) -> DataFrame:
@@ -61,12 +83,9 @@ class UpsertTable:
         Each key in the batch gives its row before the batch with ``sign`` -1, unless it is new, and
         its row after the batch with ``sign`` 1. The two cancel out if the change came too late.
         """
-        batch = self._changes.read([batch_id])
-        earlier = (
-            self._original.read()
-            .unionByName(self._changes.before(batch_id))
-            .join(batch, self.key, "left_semi")
-        )
+        batch = self._changes.read(batch_id)
+        history = self._versions.read(0).union(self._changes.between(0, batch_id))
+        earlier = narrow_to_keys(history, batch, self.key).join(batch, self.key, "left_semi")
         rows = earlier.withColumn("_earlier", F.lit(True)).unionByName(
             batch.withColumn("_earlier", F.lit(False))
         )

@@ -22,11 +22,19 @@ from quayside.plans.tables import (
     UPDATES,
     UPLOADED_LINES,
     load,
+    load_table,
     table_path,
     uploaded_lines,
 )
 from quayside.sources.catalog import publish, read_table, register_table, store_table
-from quayside.sources.csv import LINE, find_faults, infer_schemas, parse_lines
+from quayside.sources.csv import (
+    LINE,
+    find_faults,
+    infer_schemas,
+    ingest_csv,
+    parse_lines,
+    read_text_columns,
+)
 from quayside.sources.positional import apply_schema
 from quayside.sources.storage import new_folder, unique_name
 
@@ -60,11 +68,28 @@ def csv_ingest(
     return ingest_lines(uploaded_lines(spark, data_dir, csv_files), output_dir)
 
 
-def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the passenger files into the catalog where they lie, and read them by table name."""
-    location = table_path(data_dir, PASSENGERS)
-    table = register_table(spark, unique_name(PASSENGERS), location, LABELLED_LAYOUT)
-    return read_table(spark, table)
+def csv_inferred_ingest(
+    spark: SparkSession, data_dir: str, csv_files: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Load CSV files with any columns into a catalog table, with the types that their values have.
+
+    The files are by default ``passengers.csv`` in ``data_dir``. The table is returned as read back
+    by name, with its ``stored_types`` on every row.
+    """
+    files = csv_files or f"{data_dir}/{PASSENGERS}.csv"
+    stored = ingest_csv(spark, files, table or unique_name("inferred_upload"))
+    return stored.withColumn("stored_types", F.lit(",".join(name for _, name in stored.dtypes)))
+
+
+def register_passengers(spark: SparkSession, folder: str) -> str:
+    """Put the passenger files of a folder of tables into the catalog, and return the new name."""
+    location = table_path(folder, PASSENGERS)
+    return register_table(spark, unique_name(PASSENGERS), location, LABELLED_LAYOUT)
+
+
+def table_scan(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Read the passengers by table name. Without one, their files are put into the catalog."""
+    return load_table(spark, table or register_passengers(spark, data_dir))
 
 
 def csv_line_validation(
@@ -101,6 +126,13 @@ def positional_load_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_schema(load(spark, data_dir, POSITIONAL_UNLABELLED), UNLABELLED_LAYOUT)
 
 
+def unlabelled_upload(spark: SparkSession, folder: str, csv_files: str | None) -> DataFrame:
+    """Every record of eleven-column ``csv_files``, or else of the headerless list in ``folder``."""
+    if csv_files:
+        return apply_schema(read_text_columns(spark, csv_files), UNLABELLED_LAYOUT)
+    return positional_load_unlabelled(spark, folder)
+
+
 def csv_positional_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair both headerless lists and stack them, with the ``layout`` that each row came in."""
     labelled = positional_load_labelled(spark, data_dir).withColumn("layout", F.lit("labelled"))
@@ -123,18 +155,20 @@ def merge_passenger_updates(
 
     The updates are applied in batches that cover equal spans of arrival time. An update that is
     late, repeated or applied again never replaces a newer one, so a stopped run is simply started
-    again with the same ``state_dir``.
+    again with the same ``state_dir``. A later run stores only what the feed has gained.
     """
     folder = state_dir or new_folder(spark, "merged_passengers")
     store = passenger_store(spark, folder, LABELLED_LAYOUT.names)
     store.create(load(spark, data_dir))
 
-    updates = load(spark, data_dir, UPDATES)
+    updates = store.not_yet_applied(load(spark, data_dir, UPDATES))
     arrival = F.unix_micros("received_at")
     first, last = updates.agg(F.min(arrival), F.max(arrival)).first()
     if first is not None:
         span = (last - first) // MERGE_BATCHES + 1
-        for start in range(first, last + 1, span):
+        occupied = updates.select(arrival - (arrival - first) % span).distinct().collect()
+        for (start,) in sorted(occupied):
             limits = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))
             store.apply(updates.where(F.col("received_at").between(*limits)))
+    store.fold()
     return store.read().select(*LABELLED_LAYOUT.names, "update_id")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,8 +12,11 @@ from pyspark.sql.types import StructType
 from quayside.session import local_frame
 from quayside.sources.storage import matching_paths, unique_name
 
-# A history is summed up after this many batches, so that no read has to open more of them.
-BATCHES_PER_DIGEST = 64
+# The numbers of batches that the digests of a history cover. Each divides the one before it.
+DIGEST_SPANS = (4096, 256, 16)
+
+# Parquet can skip the pages whose range of keys a filter excludes, so keyed tables get small ones.
+KEYED_PAGE_ROWS = 256
 
 _MARKER = "_SUCCESS"
 
@@ -21,56 +26,61 @@ class BatchTable:
 
     Every attempt writes to a new folder, so a failed one is never read and nothing needs to be
     overwritten. Writing a batch that is already complete does nothing, which is what makes a
-    replayed micro-batch harmless.
+    replayed micro-batch harmless. Batches are found by their numbers, never by listing them all.
+
+    With a ``key``, each file is sorted by it, for ``quayside.operators.joins.narrow_to_keys``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str, key: str | None = None
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def batch_ids(self) -> list[int]:
-        """The complete batches, in ascending order."""
-        return sorted(self._folders("*"))
+        self.key = key
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch is complete."""
-        return bool(self._folders(str(batch_id)))
+        return self._location(batch_id) is not None
+
+    def next_id(self) -> int:
+        """The number of complete batches from 0 on. They must have no gaps."""
+        beyond = 1
+        while self.has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda n: not self.has(n))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store ``df`` as batch ``batch_id``, unless that batch is already complete."""
         if self.has(batch_id):
             return
         typed = df.select([df[field.name].cast(field.dataType) for field in self.schema])
-        typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.folder}/{unique_name(f'batch_{batch_id}')}"
-        )
-
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all. A missing batch is an error."""
-        batch_ids = self.batch_ids() if batch_ids is None else batch_ids
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if self.key:
+            typed = typed.sortWithinPartitions(self.key)
+            options["parquet.page.row.count.limit"] = KEYED_PAGE_ROWS
+        typed.write.options(**options).parquet(f"{self.folder}/{batch_id}/{unique_name('attempt')}")
+
+    def read(self, *batch_ids: int) -> DataFrame:
+        """The rows of the given batches. A missing batch is an error."""
         if not batch_ids:
             return local_frame(self.spark, [], self.schema)
-        folders = self._folders("{" + ",".join(map(str, batch_ids)) + "}")
-        if missing := sorted(set(batch_ids) - set(folders)):
+        locations = {batch_id: self._location(batch_id) for batch_id in batch_ids}
+        if missing := [batch_id for batch_id, location in locations.items() if not location]:
             raise FileNotFoundError(f"{self.folder} lacks the batches {missing}")
-        return self.spark.read.schema(self.schema).parquet(*folders.values())
-
-    def ids_before(self, batch_id: int) -> list[int]:
-        """The complete batches that precede ``batch_id``, in ascending order."""
-        return [earlier for earlier in self.batch_ids() if earlier < batch_id]
+        return self.spark.read.schema(self.schema).parquet(*locations.values())
 
-    def _folders(self, id_glob: str) -> dict[int, str]:
-        markers = matching_paths(self.spark, f"{self.folder}/batch_{id_glob}_*/{_MARKER}")
-        folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-        return {int(folder.split("_")[-2]): folder for folder in folders}
+    def _location(self, batch_id: int) -> str | None:
+        markers = matching_paths(self.spark, f"{self.folder}/{batch_id}/*/{_MARKER}")
+        return markers[0].removesuffix(f"/{_MARKER}") if markers else None
 
 
 class BatchHistory(BatchTable):
     """Batches numbered from 0 without gaps, for a job that keeps looking back at all earlier ones.
 
-    Now and then all rows so far are passed through ``condense`` and stored as a digest, which later
-    reads take in place of the many small batches behind it.
+    Each complete run of batches of one of the ``DIGEST_SPANS`` is passed through ``condense`` and
+    stored as a digest, which later reads take in its place. A digest covers only its own run, so a
+    row is written again at most once per span, however long the history grows.
     """
 
     def __init__(
@@ -78,23 +88,31 @@ class BatchHistory(BatchTable):
         spark: SparkSession,
         folder: str,
         schema: StructType | str,
+        key: str,
         condense: Callable[[DataFrame], DataFrame],
     ) -> None:
-        super().__init__(spark, folder, schema)
-        self._digests = BatchTable(spark, f"{folder}/digests", schema)
+        super().__init__(spark, folder, schema, key)
         self._condense = condense
+        self._digests = {
+            span: BatchTable(spark, f"{folder}/digests_of_{span}", schema, key)
+            for span in DIGEST_SPANS
+        }
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         super().write(df, batch_id)
-        if (batch_id + 1) % BATCHES_PER_DIGEST == 0:
-            self._digests.write(self._condense(self.before(batch_id + 1)), batch_id)
-
-    def next_id(self) -> int:
-        """The number after that of the last complete batch."""
-        return max(self.batch_ids(), default=-1) + 1
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of all batches before ``batch_id``, the older ones condensed."""
-        digest = self._digests.ids_before(batch_id)[-1:]
-        recent = self.read(range(digest[0] + 1 if digest else 0, batch_id))
-        return recent.unionByName(self._digests.read(digest)) if digest else recent
+        end = batch_id + 1
+        for span, digests in reversed(self._digests.items()):
+            if end % span == 0:
+                digests.write(self._condense(self.between(end - span, end)), end - span)
+
+    def between(self, start: int, end: int) -> DataFrame:
+        """The rows of the batches from ``start`` to before ``end``, condensed where they can be."""
+        digests, single = [], []
+        while start < end:
+            fitting = (span for span in self._digests if start % span == 0 and start + span <= end)
+            if span := next((span for span in fitting if self._digests[span].has(start)), None):
+                digests.append(self._digests[span].read(start))
+            else:
+                single.append(start)
+            start += span or 1
+        return reduce(DataFrame.union, digests, self.read(*single))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import utc_date
 from quayside.learning.bayes import bayes_counts, with_log_parameters
 from quayside.learning.training import NAIVE_BAYES
+from quayside.operators.joins import narrow_to_keys
 from quayside.operators.profiling import null_counts
 from quayside.operators.rates import TALLY, tally, with_rate
 from quayside.plans.features.encoding import FeatureStatistics
@@ -35,8 +36,9 @@ from quayside.plans.tables import (
 )
 from quayside.sources.batches import BatchTable
 from quayside.sources.csv import parse_lines
+from quayside.sources.storage import materialize
 from quayside.streaming.runner import StreamJob, read_feed
-from quayside.streaming.state import INITIAL_BATCH, MessageLedger, RunningTotals, remembered
+from quayside.streaming.state import INITIAL_BATCH, RunningTotals, first_deliveries, remembered
 
 
 def upload_loader(spark: SparkSession, feed: str, state_dir: str) -> StreamJob:
@@ -85,7 +87,7 @@ def rate_keeper(passengers: DataFrame, feed: str, state_dir: str) -> StreamJob:
     """Keep survival by class and sex current while corrections move passengers between groups.
 
     A correction takes the replaced record out of its group and puts the new one into its own, so a
-    batch regroups only the passengers that it names.
+    batch looks up and regroups only the passengers that it names.
     """
     spark = passengers.sparkSession
     keys = ["pclass", "sex"]
@@ -98,7 +100,7 @@ def rate_keeper(passengers: DataFrame, feed: str, state_dir: str) -> StreamJob:
         finish=lambda tallies: with_rate(tallies.where(F.col("row_count") > 0)),
     )
     if not rates.is_started():
-        records.create(passengers)
+        records.create(passengers.repartitionByRange(KEY))
         rates.add(tally(records.read(), LABEL, keys), INITIAL_BATCH)
 
     def correct(updates: DataFrame, batch_id: int) -> None:
@@ -123,17 +125,16 @@ def null_watcher(spark: SparkSession, feed: str, state_dir: str) -> StreamJob:
     updates = (
         read_feed(spark, feed, SCHEMAS[UPDATES])
         .dropna(subset="changed_at")
-        .select("update_id", _day("changed_at", "change_day"), _arrival_day(), *OFTEN_MISSING)
+        .select("update_id", _day("changed_at", "change_day"), *OFTEN_MISSING)
     )
-    ledger = MessageLedger(spark, f"{state_dir}/seen", updates.schema, "update_id", "arrival_day")
     sums = ["update_count", *(f"null_{column}_rows" for column in OFTEN_MISSING)]
     daily = RunningTotals(spark, f"{state_dir}/daily", "change_day date", sums)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        counts = null_counts(ledger.admit(batch, batch_id), OFTEN_MISSING, ["change_day"])
+        counts = null_counts(materialize(batch), OFTEN_MISSING, ["change_day"])
         daily.add(counts.withColumnRenamed("row_count", "update_count"), batch_id)
 
-    return StreamJob.per_batch(updates, state_dir, count, daily.read)
+    return StreamJob.per_batch(first_deliveries(updates), state_dir, count, daily.read)
 
 
 def accuracy_tracker(
@@ -141,17 +142,17 @@ def accuracy_tracker(
 ) -> StreamJob:
     """Count each day's distinct outcome reports, and how many confirm the stored prediction."""
     spark = passengers.sparkSession
-    predictions = BatchTable(spark, f"{state_dir}/predictions", f"{KEY} bigint, prediction int")
+    schema = f"{KEY} bigint, prediction int"
+    predictions = BatchTable(spark, f"{state_dir}/predictions", schema, KEY)
     if not predictions.has(INITIAL_BATCH):
         scored = Scorer.fit(passengers, NAIVE_BAYES).predictions(unlabelled)
-        predictions.write(scored, INITIAL_BATCH)
+        predictions.write(scored.repartitionByRange(KEY), INITIAL_BATCH)
 
     reports = (
         read_feed(spark, feed, SCHEMAS[OUTCOME_REPORTS])
         .where(F.col(LABEL).isin(0, 1) & F.isnotnull("reported_at"))
-        .select("report_id", _day("reported_at", "report_day"), _arrival_day(), KEY, LABEL)
+        .select("report_id", _day("reported_at", "report_day"), KEY, LABEL)
     )
-    ledger = MessageLedger(spark, f"{state_dir}/seen", reports.schema, "report_id", "arrival_day")
     daily = RunningTotals(
         spark,
         f"{state_dir}/daily",
@@ -161,23 +162,20 @@ def accuracy_tracker(
     )
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        fresh = ledger.admit(batch, batch_id)
+        fresh = materialize(batch)
         received = fresh.select("report_day", F.lit(1).alias("report_count"))
         # Counting first leaves two rows per day for a passenger with any number of reports.
         counted = fresh.groupBy("report_day", KEY, LABEL).count()
-        matched = counted.join(predictions.read(), KEY).select(
+        predicted = narrow_to_keys(predictions.read(INITIAL_BATCH), fresh, KEY)
+        matched = counted.join(predicted, KEY).select(
             "report_day",
             F.col("count").alias("matched_reports"),
             F.when(F.col(LABEL) == F.col("prediction"), F.col("count")).alias("correct"),
         )
         daily.add(received.unionByName(matched, allowMissingColumns=True), batch_id)
 
-    return StreamJob.per_batch(reports, state_dir, judge, daily.read)
+    return StreamJob.per_batch(first_deliveries(reports), state_dir, judge, daily.read)
 
 
 def _day(instant: str, name: str) -> Column:
     return utc_date(F.col(instant)).alias(name)
-
-
-def _arrival_day() -> Column:
-    return _day("received_at", "arrival_day")

@@ -52,8 +52,11 @@ class StreamJob:
         handle: Callable[[DataFrame, int], None],
         read: Callable[[], DataFrame],
     ) -> StreamJob:
-        """Pass each micro-batch to ``handle``, which must bear getting the last one again."""
-        return cls(_checkpointed(rows, state_dir).foreachBatch(handle), read)
+        """Pass each micro-batch to ``handle``, which must bear getting the last one again.
+
+        If ``rows`` has keyed state, ``handle`` must compute each batch once, in full.
+        """
+        return cls(_checkpointed(rows, state_dir).outputMode("update").foreachBatch(handle), read)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""

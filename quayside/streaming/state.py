@@ -1,8 +1,8 @@
 """What stream jobs remember between micro-batches.
 
-State is kept in ordinary tables and changed with batch operators. Unlike a state store, these
-reduce rows before the shuffle, so a message or key that floods the feed does not land on one task.
-Every step reads only earlier batches and writes only its own, which makes it safe to replay.
+The messages seen so far are in Spark's keyed state. Totals are ordinary tables, of which every step
+reads only the previous batch and writes only its own, which makes it safe to replay. Rows are
+always reduced before a shuffle, so a message that floods the feed does not land on one task.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.session import local_frame
-from quayside.sources.batches import BatchHistory, BatchTable
+from quayside.sources.batches import BatchTable
 
 # The batch id of what is stored before the stream's first micro-batch.
 INITIAL_BATCH = -1
@@ -27,7 +27,7 @@ def remembered(spark: SparkSession, folder: str, make: Callable[[], Any]) -> Any
     table = BatchTable(spark, folder, "document string")
     if not table.has(INITIAL_BATCH):
         table.write(local_frame(spark, [(json.dumps(make()),)], table.schema), INITIAL_BATCH)
-    return json.loads(table.read().first().document)
+    return json.loads(table.read(INITIAL_BATCH).first().document)
 
 
 class RunningTotals:
@@ -53,8 +53,7 @@ class RunningTotals:
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Add ``changes``, which may repeat keys, be negative, or leave out some of the sums."""
-        is_first = batch_id <= 0 and not self._versions.has(batch_id - 1)
-        previous = self._versions.read([] if is_first else [batch_id - 1])
+        previous = self._after(batch_id - 1)
         totals = (
             previous.unionByName(changes, allowMissingColumns=True)
             .groupBy(*self._keys)
@@ -64,34 +63,26 @@ class RunningTotals:
 
     def is_started(self) -> bool:
         """Whether anything has been added yet."""
-        return bool(self._versions.batch_ids())
+        return self._versions.has(INITIAL_BATCH) or self._versions.has(0)
 
     def read(self) -> DataFrame:
         """The totals after the last complete batch."""
-        return self._versions.read(self._versions.batch_ids()[-1:])
+        return self._after(self._versions.next_id() - 1)
 
+    def _after(self, batch_id: int) -> DataFrame:
+        if batch_id < 0 and not self._versions.has(batch_id):
+            return self._versions.read()
+        return self._versions.read(batch_id)
 
-class MessageLedger:
-    """Lets each message through once, however often and however late it is delivered again.
 
-    All copies of a message must be equal, and so share the value of the date column ``day``. A
-    batch is compared only with the entries for its own days, not with the whole history.
-    """
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Let each distinct row of a stream through once, however often and late it comes again.
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, key: str, day: str
-    ) -> None:
-        self._entries = BatchHistory(spark, folder, schema, lambda rows: rows.orderBy(day, key))
-        self._key = key
-        self._day = day
-
-    def admit(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """Record and return the messages that no earlier batch had, each once."""
-        fresh = messages.distinct()
-        if batch_id > 0:
-            # One value per calendar day. As constants they let the scan skip the other days.
-            days = [row[0] for row in messages.select(self._day).distinct().collect()]
-            seen = self._entries.before(batch_id).where(F.col(self._day).isin(days))
-            fresh = fresh.join(seen, self._key, "left_anti")
-        self._entries.write(fresh, batch_id)
-        return self._entries.read([batch_id])
+    Unlike ``dropDuplicates``, an aggregate merges copies inside each task before the shuffle. A row
+    is new if the first and the latest micro-batch that had it are the same, and only the rows of
+    the current batch are looked up in the state. The query must run in update mode.
+    """
+    # This is the time of the micro-batch, which a replay repeats.
+    stamped = messages.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return stamped.groupBy(*messages.columns).agg(is_new).where("_is_new").drop("_is_new")

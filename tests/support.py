@@ -64,6 +64,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+def count_rows_read(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """The rows that all tasks read from storage while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        metrics = context.env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
+        return metrics.counter("recordsRead").getCount()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows of ``df``, or some of its columns, as sorted tuples with nulls first."""
     return sort_rows(map(tuple, (df.select(*columns) if columns else df).collect()))

@@ -119,36 +119,44 @@ def test_documents_come_back_exactly(spark, tmp_path):
 
 def test_a_batch_is_written_once(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "with_underscores"), "id bigint")
-    assert table.read().count() == 0
+    assert (table.next_id(), table.read().count()) == (0, 0)
     for batch_id, rows in [(10, 1), (-1, 2), (2, 3), (2, 99)]:
         table.write(spark.range(rows), batch_id)
-    assert table.batch_ids() == [-1, 2, 10]
-    assert table.ids_before(10) == [-1, 2]
-    assert (table.read().count(), table.read([2]).count()) == (6, 3)
+    assert list(filter(table.has, range(-2, 12))) == [-1, 2, 10]
+    assert (table.read(-1, 2, 10).count(), table.read(2).count()) == (6, 3)
+
+
+@pytest.mark.parametrize("complete", [0, 1, 2, 7, 8, 525_600])
+def test_the_last_batch_is_found_by_a_few_lookups(spark, monkeypatch, complete):
+    asked = []
+    monkeypatch.setattr(BatchTable, "has", lambda _, n: asked.append(n) or n < complete)
+    assert BatchTable(spark, "anywhere", "id bigint").next_id() == complete
+    assert len(asked) <= 41
 
 
 def test_an_unfinished_batch_is_not_read_and_can_be_written_again(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     table.write(spark.range(5), 0)
-    (marker,) = Path(tmp_path).glob("*/_SUCCESS")
+    (marker,) = Path(tmp_path).rglob("_SUCCESS")
     marker.unlink()
-    assert table.read().count() == 0
+    assert not table.has(0)
     table.write(spark.range(2), 0)
-    assert table.read().count() == 2
+    assert table.read(0).count() == 2
 
 
 def test_a_lost_batch_is_an_error(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     table.write(spark.range(5), 10)
     with pytest.raises(FileNotFoundError, match=r"lacks the batches \[1\]"):
-        table.read([1, 10])
+        table.read(1, 10)
 
 
-def test_a_long_history_is_read_from_its_digest(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "BATCHES_PER_DIGEST", 2)
-    history = BatchHistory(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct())
-    for batch_id in range(5):
+def test_a_long_history_is_read_from_digests_of_bounded_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "DIGEST_SPANS", (4, 2))
+    history = BatchHistory(spark, str(tmp_path), "id bigint", "id", lambda rows: rows.distinct())
+    for batch_id in range(8):
         history.write(spark.range(batch_id, batch_id + 2), batch_id)
-    ids = [[row[0] for row in rows_of(history.before(batch_id))] for batch_id in (0, 1, 3, 5)]
-    assert ids == [[], [0, 1], [0, 1, 2, 2, 3], [0, 1, 2, 3, 4, 4, 5]]
-    assert len({Path(file).parent for file in history.before(5).inputFiles()}) == 2
+    ids = [[row[0] for row in rows_of(history.between(0, end))] for end in (0, 1, 3, 5, 8)]
+    assert ids[:4] == [[], [0, 1], [0, 1, 2, 2, 3], [0, 1, 2, 3, 4, 4, 5]]
+    assert ids[4] == [0, 1, 2, 3, 4, 4, 5, 6, 7, 8]
+    assert len({Path(file).parent for file in history.between(0, 7).inputFiles()}) == 3

@@ -1,12 +1,14 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from quayside.operators.upsert import UpsertTable, latest
 from quayside.plans.loading.jobs import merge_passenger_updates
+from quayside.plans.tables import table_path
 from quayside.session import local_frame
-from tests.support import assert_same_table, expected, rows_of
+from tests.support import assert_same_table, expected, rows_of, write_tables
 
 SCHEMA = "id int, text string, time int, serial int"
 ORIGINAL = [(1, "one"), (2, "two"), (3, "three")]
@@ -63,3 +65,22 @@ def test_a_merge_that_is_stopped_and_run_again_gives_the_same_table(
             merge_passenger_updates(spark, awkward_dir, str(tmp_path))
     merged = merge_passenger_updates(spark, awkward_dir, str(tmp_path))
     assert_same_table(merged, expected(awkward_dir, "merge_passenger_updates"))
+
+
+def test_a_repeated_merge_stores_nothing_and_a_grown_feed_is_applied(
+    spark, awkward_dir, tmp_path, capsys
+):
+    passengers, updates = (
+        pq.read_table(table_path(awkward_dir, name)).to_pylist()
+        for name in ("passengers", "passenger_updates")
+    )
+    earlier_dir = write_tables(tmp_path, passengers=passengers, passenger_updates=updates[::2])
+    state = tmp_path / "state"
+    for data_dir in (earlier_dir, awkward_dir):
+        merge_passenger_updates(spark, data_dir, str(state))
+        files = set(state.rglob("*"))
+        merged = merge_passenger_updates(spark, data_dir, str(state))
+        assert set(state.rglob("*")) == files
+        assert_same_table(merged, expected(data_dir, "merge_passenger_updates"))
+    merged.explain()
+    assert "Exchange" not in capsys.readouterr().out
