@@ -1,6 +1,7 @@
 """Jobs that judge the classifiers on passengers they were not fitted on.
 
-Jobs that look at a single classifier use naive Bayes, whose result is fully determined by the data.
+Jobs that look at a single classifier take its ``kind``. The default is naive Bayes, whose result is
+fully determined by the data.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from quayside.learning.cases import Cases, count_rows
 from quayside.learning.labels import attach_truth
 from quayside.learning.models import score
 from quayside.learning.training import NAIVE_BAYES, train, train_all
+from quayside.operators.reshape import where_computed
 from quayside.operators.upsert import latest
+from quayside.plans.features.encoding import FEATURES, is_scorable
 from quayside.plans.holdout import FOLD, FOLDS, Holdout, usable_cases
-from quayside.plans.models.jobs import naive_bayes
+from quayside.plans.models.jobs import predict_test_side
 from quayside.plans.models.scorer import Scorer
 from quayside.plans.tables import KEY, LABEL, OUTCOME_REPORTS, UNLABELLED_PASSENGERS, load
 from quayside.session import run_together
@@ -50,18 +53,18 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.agreement(holdout.test, train_all(holdout.training))
 
 
-def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy(spark: SparkSession, data_dir: str, kind: str = NAIVE_BAYES) -> DataFrame:
     """Measure accuracy from the predictions for the single test passengers."""
-    return evaluation.accuracy(naive_bayes(spark, data_dir), LABEL)
+    return evaluation.accuracy(predict_test_side(load(spark, data_dir), kind), LABEL)
 
 
-def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_accuracy(spark: SparkSession, data_dir: str, kind: str = NAIVE_BAYES) -> DataFrame:
     """Set hold-out accuracy beside that of always predicting the commoner training label."""
     holdout = Holdout.of(load(spark, data_dir))
     negatives, positives = holdout.training.label_totals
     majority = int(positives > negatives)
     rows, survivors = F.col("test_rows"), F.col("positives")
-    return evaluation.accuracy_by(holdout.test, train(holdout.training, NAIVE_BAYES)).select(
+    return evaluation.accuracy_by(holdout.test, train(holdout.training, kind)).select(
         rows,
         "correct",
         "accuracy",
@@ -70,11 +73,11 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy_by_segment(spark: SparkSession, data_dir: str, kind: str = NAIVE_BAYES) -> DataFrame:
     """Find where the classifier goes wrong: its accuracy in each class, sex and age band."""
     holdout = Holdout.of(load(spark, data_dir))
     keys = ["pclass", "sex", "age"]
-    return evaluation.accuracy_by(holdout.test, train(holdout.training, NAIVE_BAYES), keys).select(
+    return evaluation.accuracy_by(holdout.test, train(holdout.training, kind), keys).select(
         *keys,
         "test_rows",
         F.col("positives").alias("survivors"),
@@ -84,24 +87,24 @@ def accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def calibration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibration_histogram(spark: SparkSession, data_dir: str, kind: str = NAIVE_BAYES) -> DataFrame:
     """Compare predicted chances of survival with observed survival, in twenty buckets."""
     holdout = Holdout.of(load(spark, data_dir))
-    return evaluation.calibration(holdout.test, train(holdout.training, NAIVE_BAYES))
+    return evaluation.calibration(holdout.test, train(holdout.training, kind))
 
 
-def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_curve(spark: SparkSession, data_dir: str, kind: str = NAIVE_BAYES) -> DataFrame:
     """Show hits, false alarms and accuracy at each threshold, and the area under the ROC curve."""
     holdout = Holdout.of(load(spark, data_dir))
-    model = train(holdout.training, NAIVE_BAYES)
+    model = train(holdout.training, kind)
     auc = evaluation.area_under_roc(holdout.test, model).scalar()
     return evaluation.threshold_curve(holdout.test, model).withColumn("auc", auc)
 
 
-def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, kind: str = NAIVE_BAYES) -> DataFrame:
     """Fit on one to four quarters of the training side, to see whether more labels would help."""
     holdout = Holdout.of(load(spark, data_dir))
-    return selection.learning_curve(holdout.training, holdout.test, NAIVE_BAYES, FOLD, FOLDS - 1)
+    return selection.learning_curve(holdout.training, holdout.test, kind, FOLD, FOLDS - 1)
 
 
 def tree_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,14 +122,46 @@ def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFram
     return selection.eliminate_features(fit, holdout.validation, FEWEST_FEATURES)
 
 
-def prediction_truth_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_truth_join(spark: SparkSession, data_dir: str, kind: str = NAIVE_BAYES) -> DataFrame:
     """Mark each prediction for an unlabelled passenger right or wrong by its reported outcome."""
-    scorer = Scorer.fit(load(spark, data_dir), NAIVE_BAYES)
+    scorer = Scorer.fit(load(spark, data_dir), kind)
     scored = scorer.predictions(load(spark, data_dir, UNLABELLED_PASSENGERS))
     outcomes = latest_outcomes(load(spark, data_dir, OUTCOME_REPORTS))
     return attach_truth(scored.select(KEY, "prediction"), outcomes, KEY, LABEL)
 
 
+def reported_outcome_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all four classifiers by the outcomes that were reported for unlabelled passengers.
+
+    Beside accuracy, Brier score and area under the curve, it counts the predictions that have an
+    outcome and the outcomes that have no prediction.
+    """
+    labelled = Holdout.of(load(spark, data_dir))
+    features = labelled.statistics.encode(load(spark, data_dir, UNLABELLED_PASSENGERS))
+    scorable = where_computed(features, is_scorable()).withColumn("scored", F.lit(True))
+    # A prediction follows from the features, so one join by id serves all the models.
+    met = scorable.join(latest_outcomes(load(spark, data_dir, OUTCOME_REPORTS)), KEY, "full")
+    models, cases = run_together(
+        spark,
+        [
+            lambda: train_all(usable_cases(labelled.features)),
+            lambda: Cases.count(met, FEATURES, LABEL, ["scored"]),
+        ],
+    )
+    is_scored = F.isnotnull("scored")
+    scored_rows, unmatched = cases.table.agg(count_rows(is_scored), count_rows(~is_scored)).first()
+    return evaluation.scorecard(cases.where(is_scored & F.isnotnull(LABEL)), models).select(
+        "model",
+        F.lit(scored_rows).cast("bigint").alias("scored_rows"),
+        F.col("test_rows").alias("matched_rows"),
+        F.lit(unmatched).cast("bigint").alias("unmatched_outcomes"),
+        "correct",
+        "accuracy",
+        "brier_score",
+        "auc",
+    )
+
+
 def retrain_with_reported_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the passengers whose outcome was reported later, and compare the old and new model.
 

@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 from quayside.learning.cases import count_rows
 from quayside.learning.evaluation import log_loss
 from quayside.learning.labels import LabelIndex
-from quayside.learning.models import predict, score
+from quayside.learning.models import all_outputs, predict, score
 from quayside.learning.training import (
     DECISION_TREE,
     LOGISTIC_REGRESSION,
     NAIVE_BAYES,
     RANDOM_FOREST,
+    feature_array,
     train,
     train_all,
 )
-from quayside.plans.features.encoding import FEATURES, is_scorable
+from quayside.operators.reshape import record
+from quayside.plans.features.encoding import FEATURES, is_scorable, is_usable, prepare_features
 from quayside.plans.holdout import Holdout, is_training, lot, side, usable_cases
-from quayside.plans.loading.jobs import positional_load_unlabelled
+from quayside.plans.loading.jobs import unlabelled_upload
 from quayside.plans.models.scorer import Scorer
 from quayside.plans.tables import KEY, LABEL, UNLABELLED_PASSENGERS, load
 from quayside.session import local_frame
@@ -38,8 +40,10 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the passengers on the test side, usable or not."""
-    return load(spark, data_dir).where(~is_training()).agg(F.count("*").alias("test_rows"))
+    """Count the passengers on the test side, and the usable ones that accuracy is measured on."""
+    test_side = prepare_features(load(spark, data_dir)).where(~is_training())
+    usable_rows = F.count_if(is_usable()).alias("usable_rows")
+    return test_side.agg(F.count("*").alias("test_rows"), usable_rows)
 
 
 def index_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,28 +54,42 @@ def index_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict survival for the test passengers with one Gini tree of depth five."""
-    return _predict_test_side(load(spark, data_dir), DECISION_TREE)
+    return predict_test_side(load(spark, data_dir), DECISION_TREE)
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict survival for the test passengers with twenty bootstrapped trees."""
-    return _predict_test_side(load(spark, data_dir), RANDOM_FOREST)
+    return predict_test_side(load(spark, data_dir), RANDOM_FOREST)
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict survival for the test passengers with an unregularised logistic regression."""
-    return _predict_test_side(load(spark, data_dir), LOGISTIC_REGRESSION)
+    return predict_test_side(load(spark, data_dir), LOGISTIC_REGRESSION)
 
 
 def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict survival for the test passengers with multinomial naive Bayes."""
-    return _predict_test_side(load(spark, data_dir), NAIVE_BAYES)
+    return predict_test_side(load(spark, data_dir), NAIVE_BAYES)
 
 
-def score_without_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the features and naive Bayes outputs of the test passengers, their label withheld."""
+def score_without_label(spark: SparkSession, data_dir: str, kind: str = NAIVE_BAYES) -> DataFrame:
+    """Show the features and all of one model's outputs for the test passengers, label withheld."""
     holdout = Holdout.of(load(spark, data_dir))
-    return score(train(holdout.training, NAIVE_BAYES), holdout.test_rows.drop(LABEL))
+    outputs = all_outputs(train(holdout.training, kind))
+    unlabelled = holdout.test_rows.drop(LABEL).withColumn("features", feature_array(FEATURES))
+    return unlabelled.withColumns(outputs).withColumn("probability", F.col("probability_1"))
+
+
+def full_scoring_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each classifier's raw scores, probabilities and prediction for every test passenger."""
+    holdout = Holdout.of(load(spark, data_dir))
+    outputs = (
+        record({"model": F.lit(kind), **all_outputs(model)})
+        for kind, model in train_all(holdout.training).items()
+    )
+    vector = feature_array(FEATURES).alias("features")
+    scored = holdout.test_rows.drop(LABEL).select(KEY, vector, F.inline(F.array(*outputs)))
+    return scored.select("model", *scored.drop("model").columns)
 
 
 def score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,18 +124,22 @@ def prediction_export(
 
 
 def saved_model_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    unlabelled_files: str | None = None,
 ) -> DataFrame:
     """Save a logistic regression with its statistics, and score a headerless list from the copy.
 
     The copy is the folder ``model`` in ``output_dir``. A later job that passes it as ``model_dir``
-    only scores, and needs no labelled passengers.
+    only scores, and needs no labelled passengers. ``unlabelled_files`` replace the list.
     """
     output_dir = output_dir or new_folder(spark, "saved_model")
     if model_dir is None:
         model_dir = f"{output_dir}/model"
         Scorer.fit(load(spark, data_dir), LOGISTIC_REGRESSION).save(spark, model_dir)
-    passengers = positional_load_unlabelled(spark, data_dir)
+    passengers = unlabelled_upload(spark, data_dir, unlabelled_files)
     return score_with_saved_model(passengers, model_dir, output_dir)
 
 
@@ -178,7 +200,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, schema)
 
 
-def _predict_test_side(passengers: DataFrame, kind: str) -> DataFrame:
+def predict_test_side(passengers: DataFrame, kind: str) -> DataFrame:
     """Fit on the training side and score the test side. The label only rides along."""
     holdout = Holdout.of(passengers)
     scored = score(train(holdout.training, kind), holdout.test_rows)

@@ -1,52 +1,88 @@
-"""The whole way from CSV lines to evaluated classifiers."""
+"""The whole way from CSV files or a catalog table to evaluated classifiers and predictions."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.learning.selection import compare_models
+from quayside.learning.evaluation import model_accuracies
+from quayside.learning.training import train_all
+from quayside.operators.reshape import stack
+from quayside.plans.features.encoding import feature_faults
 from quayside.plans.holdout import Holdout
-from quayside.plans.loading.jobs import ingest_lines, uploaded_lines
+from quayside.plans.loading.jobs import ingest_lines, register_passengers, unlabelled_upload
+from quayside.plans.models.scorer import Scorer
 from quayside.plans.profiling.jobs import profile
 from quayside.plans.survival.report import exploration_report
+from quayside.plans.tables import KEY, load_table, uploaded_lines
 from quayside.session import run_together
 from quayside.sources.catalog import publish
+from quayside.sources.csv import write_csv
+from quayside.sources.storage import new_folder
 
 
 @dataclass(frozen=True)
 class WorkflowResult:
-    """What a run delivers. The first three are stored catalog tables."""
+    """What a run delivers. The two reports are stored catalog tables."""
 
     passengers: DataFrame
     profile: DataFrame
     survival: DataFrame
     accuracy: DataFrame
+    scorers: dict[str, Scorer]
+
+    def report(self) -> DataFrame:
+        """The profile, survival rates and accuracies as rows of a ``section`` and an ``item``."""
+        keys, measures = ["section", "item"], ["row_count", "mean_value"]
+        columns = self.profile.select(F.lit("profile"), "column_name", "filled_rows", "mean")
+        models = self.accuracy.select(F.lit("model"), "model", "test_rows", "accuracy")
+        parts = [
+            columns.toDF(*keys, *measures),
+            self.survival.toDF(*keys, "subitem", *measures),
+            models.toDF(*keys, "row_count", "accuracy"),
+        ]
+        return stack(parts).select(*keys, "subitem", *measures, "accuracy")
 
 
 def run_workflow(lines: DataFrame, output_dir: str | None = None) -> WorkflowResult:
-    """Load the lines, profile and explore them, build features, and compare four classifiers.
+    """Load CSV lines into a table, and ``analyse`` that. The text is parsed only once."""
+    return analyse(ingest_lines(lines, output_dir), output_dir)
+
+
+def run_table_workflow(
+    spark: SparkSession, table: str, output_dir: str | None = None
+) -> WorkflowResult:
+    """``analyse`` an existing catalog table, which is only read."""
+    return analyse(load_table(spark, table), output_dir)
+
+
+def analyse(passengers: DataFrame, output_dir: str | None = None) -> WorkflowResult:
+    """Profile and explore the passengers, build features, and compare four classifiers.
 
-    The text is parsed once, and every later stage reads the stored table. Repeated rows each count,
-    and rows that share an id fall on the same side of the split.
+    Repeated rows each count, and rows that share an id fall on the same side of the split.
     """
-    passengers = ingest_lines(lines, output_dir)
-    loaded_rows, profile_table, survival_table = run_together(
-        lines.sparkSession,
+    loaded_rows, profile_table, survival_table, (holdout, scorers) = run_together(
+        passengers.sparkSession,
         [
             passengers.count,
             lambda: publish(profile(passengers), "profile_report", output_dir),
             lambda: publish(exploration_report(passengers), "survival_report", output_dir),
+            partial(_fit_all, passengers),
         ],
     )
-    holdout = Holdout.of(passengers)
-    compared = compare_models(holdout.training, holdout.test)
-    accuracy = compared.select(
-        "model", F.lit(loaded_rows).cast("bigint").alias("loaded_rows"), *compared.columns[1:]
+    models = {kind: scorer.model for kind, scorer in scorers.items()}
+    accuracy = model_accuracies(holdout.test, models).select(
+        "model",
+        F.lit(loaded_rows).cast("bigint").alias("loaded_rows"),
+        F.lit(holdout.training.rows).cast("bigint").alias("train_rows"),
+        "test_rows",
+        "correct",
+        "accuracy",
     )
-    return WorkflowResult(passengers, profile_table, survival_table, accuracy)
+    return WorkflowResult(passengers, profile_table, survival_table, accuracy, scorers)
 
 
 def csv_to_model_accuracy(
@@ -54,3 +90,53 @@ def csv_to_model_accuracy(
 ) -> DataFrame:
     """Run the whole workflow on the uploaded CSV files, and report each classifier's accuracy."""
     return run_workflow(uploaded_lines(spark, data_dir, csv_files), output_dir).accuracy
+
+
+def catalog_table_workflow(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Run the whole workflow on a catalog table, and report profile, survival and accuracy."""
+    table = table or register_passengers(spark, data_dir)
+    return run_table_workflow(spark, table, output_dir).report()
+
+
+def csv_to_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_files: str | None = None,
+    unlabelled_files: str | None = None,
+) -> DataFrame:
+    """Train on labelled uploads, save the best classifier, and score an unlabelled upload with it.
+
+    The best has the most correct test rows, and is the first listed on a tie. ``output_dir`` gets
+    it as ``model``, and CSV files of id and prediction as ``predicted_survival``. Every uploaded
+    row is returned, either with a prediction or with the ``faults`` that kept it from one.
+    """
+    output_dir = output_dir or new_folder(spark, "predictions")
+    trained = run_workflow(uploaded_lines(spark, data_dir, csv_files), output_dir)
+    best = max(trained.accuracy.collect(), key=lambda result: result.correct)
+    model_dir = f"{output_dir}/model"
+    trained.scorers[best.model].save(spark, model_dir)
+
+    scorer = Scorer.load(spark, model_dir)
+    upload = unlabelled_upload(spark, data_dir, unlabelled_files)
+    checks = {KEY: F.isnull(KEY), **feature_faults()}
+    faults = F.concat_ws(",", *(F.when(fails, column) for column, fails in checks.items()))
+    is_scored = F.col("scored") & F.isnotnull(KEY)
+    judged = scorer.score(upload).select(
+        KEY,
+        F.when(~is_scored, faults).alias("faults"),
+        F.lit(best.model).alias("model"),
+        F.lit(best.accuracy).cast("double").alias("accuracy"),
+        *(F.when(is_scored, F.col(name)).alias(name) for name in ("probability", "prediction")),
+    )
+    stored = publish(judged, "scored_upload", output_dir)
+    write_csv(stored.select(KEY, "prediction").dropna(), f"{output_dir}/predicted_survival")
+    return stored
+
+
+def _fit_all(passengers: DataFrame) -> tuple[Holdout, dict[str, Scorer]]:
+    holdout = Holdout.of(passengers)
+    models = train_all(holdout.training)
+    return holdout, {kind: Scorer(holdout.statistics, model) for kind, model in models.items()}

@@ -19,6 +19,7 @@ ROWS_WITHOUT_INPUT = {
     "backward_feature_elimination": 6,
     "bucket_spine_join": 20,
     "calibration_histogram": 20,
+    "catalog_table_workflow": 35,
     "confusion_metrics": 4,
     "cross_validated_accuracy": 20,
     "csv_to_model_accuracy": 4,
@@ -36,9 +37,11 @@ ROWS_WITHOUT_INPUT = {
     "null_counts": 1,
     "profile_report": 9,
     "rate_alone_vs_accompanied": 2,
+    "reported_outcome_scorecard": 4,
     "retrain_with_reported_outcomes": 2,
     "row_count": 1,
     "stream_naive_bayes_fit": 14,
+    "survival_independence_tests": 9,
     "survival_report": 22,
     "threshold_curve": 101,
     "tree_depth_search": 10,

@@ -3,9 +3,12 @@
 import shutil
 
 import numpy as np
+import pandas as pd
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from quayside.learning.cases import Cases
 from quayside.learning.models import Node
 from quayside.learning.training import KINDS, train
 from quayside.plans.evaluation import jobs as evaluation
@@ -17,6 +20,7 @@ from quayside.plans.models.scorer import Scorer
 from quayside.plans.profiling.jobs import describe_summary
 from quayside.plans.tables import load, table_path
 from quayside.plans.workflow import run_workflow
+from quayside.session import local_frame
 from tests import brute_force
 from tests.brute_force import Rows
 from tests.support import assert_same_table, expected, rows_of, write_tables
@@ -58,6 +62,34 @@ def by_key(df, key):
     return {row[key]: row for row in df.collect()}
 
 
+def chances(spark, kind, training, x):
+    """The probabilities for ``x``, with only the growing of trees left to the library."""
+    if kind == "logistic_regression":
+        optimum = brute_force.logistic_optimum(training)
+        return brute_force.sigmoid(brute_force.with_intercept(x) @ optimum)
+    if kind == "naive_bayes":
+        zero, one = brute_force.bayes_scores(training, x)
+        return brute_force.sigmoid(one - zero)
+    rows = np.column_stack([training.x, training.y]).astype(int).tolist()
+    df = local_frame(spark, rows, ", ".join(f"{name} int" for name in [*FEATURES, "y"]))
+    trees = train(Cases.count(df, FEATURES, "y"), kind).trees
+    return np.mean([brute_force.leaf_shares(tree, x) for tree in trees], axis=0)
+
+
+@pytest.fixture(scope="module")
+def unlabelled(spark, data_dir, usable):
+    """Each classifier's probabilities for the scorable unlabelled passengers, by id."""
+    listed = expected(data_dir, "scorable_rows").filter(pc.field("list") == "unlabelled")
+    x = np.array(listed["x"].to_pylist())
+    found = {kind: chances(spark, kind, usable, x) for kind in KINDS}
+    return pd.DataFrame(found, listed["passengerid"].to_numpy()).sort_index()
+
+
+@pytest.fixture(scope="module")
+def small_comparison(spark, small_dir):
+    return by_key(evaluation.model_comparison(spark, small_dir), "model")
+
+
 @pytest.mark.parametrize("kind", KINDS)
 def test_every_test_passenger_gets_one_consistent_prediction(predicted, held_out, kind):
     table = predicted[kind]
@@ -132,6 +164,53 @@ def test_each_model_is_judged_on_its_own_predictions(spark, data_dir, training,
     )
 
 
+@pytest.mark.parametrize("kind", KINDS)
+def test_the_reports_on_one_model_take_its_kind(spark, small_dir, small_comparison, kind):
+    wanted = small_comparison[kind]
+    assert rows_of(evaluation.accuracy(spark, small_dir, kind)) == [wanted[2:]]
+    assert evaluation.holdout_accuracy(spark, small_dir, kind).first()[:3] == wanted[2:]
+
+
+def test_the_detailed_reports_follow_the_kind_too(spark, data_dir, predicted, right, unlabelled):
+    kind = "logistic_regression"
+    segments, buckets, curve, steps, joined = (
+        job(spark, data_dir, kind).toArrow().to_pandas()
+        for job in (
+            evaluation.accuracy_by_segment,
+            evaluation.calibration_histogram,
+            evaluation.threshold_curve,
+            evaluation.learning_curve,
+            evaluation.prediction_truth_join,
+        )
+    )
+    assert segments.correct.sum() == steps.set_index("folds_used").correct[4] == right[kind].sum()
+    assert curve.set_index("threshold_pct").accuracy[50] == right[kind].mean()
+    total = (buckets.test_rows * buckets.mean_probability).sum()
+    assert total == pytest.approx(predicted[kind].probability.sum())
+    assert joined.prediction.tolist() == (unlabelled[kind][joined.passengerid] > 0.5).tolist()
+
+
+def test_full_scoring_output(spark, data_dir, training, held_out, predicted):
+    table = models.full_scoring_output(spark, data_dir).toArrow().sort_by("passengerid").to_pandas()
+    tree, forest, regression, bayes = (table[table.model == kind] for kind in KINDS)
+    for kind, rows in table.groupby("model"):
+        assert np.array_equal(np.stack(rows.features), held_out.x)
+        assert rows.prediction.tolist() == predicted[kind].prediction.tolist()
+        np.testing.assert_allclose(rows.probability_1, predicted[kind].probability)
+        np.testing.assert_allclose(rows.probability_0, 1 - rows.probability_1)
+
+    rules = models.decision_tree_rules(spark, data_dir).where("feature IS NULL").collect()
+    leaves = {(leaf.train_rows - leaf.survivors, leaf.survivors) for leaf in rules}
+    assert set(zip(tree.raw_0, tree.raw_1, strict=True)) <= leaves
+    for rows in (tree, forest):
+        np.testing.assert_allclose(rows.raw_1 / (rows.raw_0 + rows.raw_1), rows.probability_1)
+    np.testing.assert_allclose(forest.raw_0 + forest.raw_1, 20)
+    np.testing.assert_allclose(brute_force.sigmoid(regression.raw_1), regression.probability_1)
+    np.testing.assert_allclose(regression.raw_0, -regression.raw_1)
+    exact = brute_force.bayes_scores(training, held_out.x)
+    np.testing.assert_allclose([bayes.raw_0, bayes.raw_1], exact)
+
+
 def test_confusion_metrics(spark, data_dir, predicted):
     for kind, row in by_key(evaluation.confusion_metrics(spark, data_dir), "model").items():
         counts = predicted[kind].value_counts(["survived", "prediction"])
@@ -157,11 +236,11 @@ def test_cross_validation(spark, data_dir, usable, right):
     for row in results.itertuples():
         in_fold = usable.lots // 20 == row.fold
         assert (row.train_rows, row.test_rows) == ((~in_fold).sum(), in_fold.sum())
-        if row.model == "naive_bayes":
-            exact = brute_force.bayes_correct(usable.where(~in_fold), usable.where(in_fold))
-            assert row.correct == exact
         if row.fold == 4:
             assert row.correct == right[row.model].sum()
+        if row.fold < 4 or row.model == "naive_bayes":
+            exact = chances(spark, row.model, usable.where(~in_fold), usable.x[in_fold])
+            assert row.correct == ((exact > 0.5) == usable.y[in_fold]).sum()
 
 
 def test_learning_curve(spark, data_dir, usable, held_out):
@@ -209,7 +288,7 @@ def test_backward_feature_elimination(spark, data_dir, usable):
     assert rows_of(evaluation.backward_feature_elimination(spark, data_dir)) == wanted
 
 
-def test_score_unlabelled(spark, data_dir):
+def test_score_unlabelled(spark, data_dir, unlabelled):
     scores = models.score_unlabelled(spark, data_dir).toArrow().sort_by("passengerid")
     exact = expected(data_dir, "stream_scoring").sort_by("passengerid")
     assert scores["scored"].equals(exact["scored"])
@@ -217,6 +296,21 @@ def test_score_unlabelled(spark, data_dir):
     assert all(scores[kind].is_valid().equals(scores["scored"]) for kind in KINDS)
     scored = scores.filter(scores["scored"]).to_pandas()
     assert (scored.random_forest == scored.decision_tree).mean() >= 0.85
+    assert (scored.set_index("passengerid")[list(KINDS)] == (unlabelled > 0.5)).all(axis=None)
+
+
+def test_reported_outcome_scorecard(spark, data_dir, unlabelled):
+    outcomes = expected(data_dir, "latest_outcomes").to_pandas().set_index("passengerid")
+    matched = unlabelled.join(outcomes, how="inner")
+    card = by_key(evaluation.reported_outcome_scorecard(spark, data_dir), "model")
+    for kind in KINDS:
+        chance, label = matched[kind].to_numpy().round(12), matched.survived.to_numpy()
+        hits = (chance > 0.5) == label
+        wins = (1 + np.sign(chance[label == 1, None] - chance[label == 0])) / 2
+        counts = (len(unlabelled), len(matched), len(outcomes) - len(matched), hits.sum())
+        assert card[kind][1:5] == counts
+        measures = (hits.mean(), ((chance - label) ** 2).mean(), wins.mean())
+        assert card[kind][5:] == pytest.approx(measures)
 
 
 def test_a_saved_model_scores_like_the_exact_one(spark, data_dir, usable, tmp_path):
@@ -274,6 +368,11 @@ def test_the_workflow_treats_loaded_lines_as_the_passenger_table(spark, awkward_
     assert accuracy["naive_bayes"].correct == brute_force.bayes_correct(training, test)
     assert list(accuracy) == list(KINDS)
 
+    # The statement of the survival report joins by id, so it needs ids that do not repeat.
+    renumbered = [{**row, "passengerid": n} for n, row in enumerate(loaded.to_pylist())]
+    wanted = expected(write_tables(tmp_path, passengers=renumbered), "survival_report")
+    assert_same_table(result.survival, wanted)
+
 
 def test_the_summary_shows_the_profile_as_text(spark, awkward_dir):
     summary = by_key(describe_summary(spark, awkward_dir), "summary")
@@ -287,3 +386,10 @@ def test_the_summary_shows_the_profile_as_text(spark, awkward_dir):
     assert float(summary["min"].fare) == profile["fare"]["min_number"]
     assert (summary["mean"].cabin, summary["max"].cabin) == (None, profile["cabin"]["max_text"])
     assert (summary["min"].pclass, summary["max"].pclass) == ("-1", "17")
+
+
+def test_the_summary_keeps_every_digit_of_long_ids(spark, tmp_path):
+    ids = [2**60 + 1, 2**60 + 15_001]
+    data_dir = write_tables(tmp_path, passengers=[{"passengerid": n} for n in ids])
+    summary = by_key(describe_summary(spark, data_dir), "summary")
+    assert [summary["min"].passengerid, summary["max"].passengerid] == list(map(str, ids))
