@@ -5,10 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from quayside.learning.training import KINDS
-from quayside.registry import all_jobs
+from quayside.registry import Job, all_jobs
 from quayside.session import build_session
 
 # The optional parameters that jobs have. Each job accepts only its own.
@@ -22,14 +22,15 @@ _OPTIONS = {
     "state_dir": "folder for the job's state; pass the same one again to resume",
     "feed": "Parquet file or folder to stream, in place of the one in DATA_DIR",
     "question": "Spark SQL over the views passengers and features",
+    "tokenizer_dir": "folder of the vocabulary files, in place of the one in TOKENIZER_DIR",
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A parser with one subcommand for each job."""
     parser = argparse.ArgumentParser(prog="quayside", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -45,9 +46,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the named job, and print or save its result."""
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default the passenger jobs, and print or save its result."""
+    arguments = build_parser(jobs or all_jobs()).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
     given = {name: value for name in _OPTIONS if (value := getattr(arguments, name, None))}
