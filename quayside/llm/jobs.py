@@ -31,9 +31,9 @@ END_OF_DOCUMENT = 1
 HOLD_OUT_ONE_IN = 5
 
 
-def load(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+def load(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """Read a table, by default the documents."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,10 +127,10 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_components(load(spark, data_dir, "embeddings"), scope_column="label")
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The model that the labelled documents give, without the held-out ones."""
-    labels = load(spark, data_dir, "labels").where(~_is_held_out())
-    return fit_toxicity(load(spark, data_dir), labels)
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that the labelled documents in a folder give, without the held-out ones."""
+    labels = load(spark, folder, "labels").where(~_is_held_out())
+    return fit_toxicity(load(spark, folder), labels)
 
 
 def pack_corpus(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
