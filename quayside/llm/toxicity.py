@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import bounded, list_lengths, owners_of
 from quayside.llm.texts import WordCache, map_text, plain_words, valid_text
-from quayside.sources.storage import write_scratch
+from quayside.operators.joins import fits_broadcast
+from quayside.sources.storage import materialize, write_scratch
 
-# The most labelled documents of each class that a model is fitted on.
+# The most labelled documents of each class that the dictionaries are trained on.
 MAX_EXAMPLES = 10_000
 
 # The windows of a text whose margins make its evidence.
@@ -47,6 +48,8 @@ _FRAME = b"<<<%b>>>>>>>>>>>>"
 # The cost of one more match. Differences of this size give a margin of at most one half.
 _NOISE_BYTES = 3
 
+# Calibration counts documents by their evidence to this many decimals: at most 2,002 counts.
+_EVIDENCE_DIGITS = 3
 _NEWTON_STEPS = 50
 
 
@@ -119,21 +122,28 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train the dictionaries and calibrate the threshold on documents that ``labels`` marks 0 or 1.
 
-    At most ``max_examples`` of each class are used, chosen by a hash of the id. Rows with a null id
-    or another label are ignored, repeated rows count once, and an id with both labels is toxic.
-    Where the examples show no difference, every text gets their smoothed share of toxic ones. With
-    no examples at all that is one third, so nothing is rejected.
+    The dictionaries are trained on at most ``max_examples`` of each class, chosen by a hash of the
+    id. The threshold is calibrated on all labelled documents. Rows with a null id or another label
+    are ignored, repeated rows count once, and an id with both labels is toxic. Where the examples
+    show no difference, every text gets the smoothed share of toxic labels. With no labels at all
+    that is one third, so nothing is rejected.
     """
-    chosen = F.broadcast(_choose_examples(labels.select(id_column, label_column), max_examples))
-    texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
+    toxic = F.col("toxic").try_cast("int")
+    known = labels.select(id_column, label_column).toDF("id", "toxic").where(toxic.isin(0, 1))
+    classes = materialize(known.dropna().groupBy("id").agg(F.max(toxic).alias("toxic")))
+    texts = docs.select(docs[id_column].alias("id"), valid_text(docs[text_column]).alias("text"))
     examples = write_scratch(
-        texts.join(chosen, "id")
-        .groupBy("id", "toxic")
-        .agg(F.max(valid_text(F.col("text"))).alias("text"))
+        texts.join(F.broadcast(_choose_examples(classes, max_examples)), "id").distinct()
     )
     dictionaries = Dictionaries.train(*_typical_windows(examples))
-    measured = examples.select(dictionaries.evidence(F.col("text")), "toxic").toArrow()
-    return ToxicityModel(dictionaries, *_calibrate(*(part.to_numpy() for part in measured.columns)))
+
+    # With too many labels to broadcast, measuring every text is cheaper than shuffling it.
+    if fits_broadcast(classes):
+        texts = texts.join(F.broadcast(classes), "id", "left_semi")
+    evidence = F.round(dictionaries.evidence(F.col("text")), _EVIDENCE_DIGITS).alias("evidence")
+    measured = texts.select("id", evidence).distinct().join(classes, "id")
+    histogram = measured.groupBy("evidence", "toxic").count().collect()
+    return ToxicityModel(dictionaries, *_calibrate(histogram))
 
 
 def drop_toxic(
@@ -143,15 +153,12 @@ def drop_toxic(
     return docs.where(model.score(docs[text_column]) < limit)
 
 
-def _choose_examples(labels: DataFrame, max_examples: int) -> DataFrame:
-    toxic = F.col("toxic").try_cast("int")
-    known = labels.toDF("id", "toxic").where(F.isnotnull("id") & toxic.isin(0, 1))
-    classes = known.groupBy("id").agg(F.max(toxic).alias("toxic"))
-    ordinary, offensive = (
-        classes.where(toxic == label).orderBy(F.xxhash64("id")).limit(max_examples)
+def _choose_examples(classes: DataFrame, max_examples: int) -> DataFrame:
+    ordinary, toxic = (
+        classes.where(F.col("toxic") == label).orderBy(F.xxhash64("id")).limit(max_examples)
         for label in (0, 1)
     )
-    return ordinary.union(offensive)
+    return ordinary.union(toxic)
 
 
 def _typical_windows(examples: DataFrame) -> tuple[list[bytes], list[bytes]]:
@@ -254,18 +261,19 @@ def _mean_of_highest(margins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.bincount(owners[highest], margins[highest], len(lengths)) / TOP_WINDOWS
 
 
-def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The intercept and slope of Platt scaling, with the empty text as one more ordinary example.
+def _calibrate(histogram: Sequence[tuple[float, int, int]]) -> tuple[float, float]:
+    """The intercept and slope of Platt scaling, from the documents at each evidence and label.
 
-    Its softened labels keep the slope finite when the classes are fully separated.
+    The empty text counts as one more ordinary document. Softened labels keep the slope finite when
+    the classes are fully separated.
     """
-    inputs = np.column_stack([np.ones(len(evidence) + 1), np.append(evidence, 0)])
-    is_toxic = np.append(labels, 0) == 1
-    toxic, ordinary = is_toxic.sum(), (~is_toxic).sum()
-    targets = np.where(is_toxic, (toxic + 1) / (toxic + 2), 1 / (ordinary + 2))
+    evidence, labels, counts = np.array([*histogram, (0, 0, 1)], float).T
+    inputs = np.column_stack([np.ones(len(evidence)), evidence])
+    toxic, ordinary = counts @ labels, counts @ (1 - labels)
+    targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (ordinary + 2))
     line = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         chances = (1 + np.tanh(inputs @ line / 2)) / 2
-        curvature = (inputs.T * chances * (1 - chances)) @ inputs
-        line += np.linalg.lstsq(curvature, inputs.T @ (targets - chances))[0]
+        curvature = (inputs.T * counts * chances * (1 - chances)) @ inputs
+        line += np.linalg.lstsq(curvature, inputs.T @ (counts * (targets - chances)))[0]
     return float(line[0]), float(line[1])

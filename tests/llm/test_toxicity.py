@@ -6,6 +6,7 @@ import pytest
 
 from quayside.llm import jobs
 from quayside.llm.toxicity import Dictionaries, drop_toxic, fit_toxicity
+from quayside.operators import joins
 from tests.llm.corpus import awkward_rows, frame, prose, read
 from tests.support import rows_of, sort_rows
 
@@ -65,13 +66,24 @@ def test_texts_without_words_share_the_lowest_score(spark, model):
 
 
 @pytest.mark.parametrize(
-    ("labels", "share"), [([], 1 / 3), ([(n, 0) for n in range(20)], 1 / (5 + 3))]
+    ("labels", "share"), [([], 1 / 3), ([(n, 0) for n in range(20)], 1 / (20 + 3))]
 )
 def test_without_toxic_examples_nothing_is_rejected(spark, labels, share):
     model = fit(spark, [(n, "kalo") for n, _ in labels], labels, max_examples=5)
     assert scores(spark, model, ["zwerp zwerp", None]) == pytest.approx([share, share])
 
 
+def test_few_examples_and_unbroadcast_labels_give_the_same_model(spark, monkeypatch):
+    rng = random.Random(14)
+    rows = [(n, insulting(rng, 60) if n % 3 == 0 else prose(rng, 60)) for n in range(600)]
+    labels = [(n, int(n % 3 == 0)) for n in range(600)]
+    model = fit(spark, rows, labels, max_examples=50)
+    assert [score >= 0.5 for score in scores(spark, model, dict(rows).values())] == [1, 0, 0] * 200
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    again = fit(spark, rows[::-1], labels, max_examples=50)
+    assert (again.dictionaries, again.slope) == (model.dictionaries, pytest.approx(model.slope))
+
+
 def test_a_single_window_of_each_kind_is_enough_to_train_on():
     trained = Dictionaries.train([b"a"], [b"b"])
     assert trained.toxic != trained.ordinary
