@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.html_outline import Outline
+from quayside.llm.html_outline import NUMBER, Outline
 from quayside.llm.texts import map_text, valid_text
 from quayside.operators.joins import lookup_join
 from quayside.sources.storage import materialize
@@ -35,8 +35,10 @@ def winning_paths(
 ) -> DataFrame:
     """Each ``host`` with the ``paths`` that have ``min_share`` of its votes, most votes first.
 
-    Every page votes. Votes are summed within each task and only a host's leading paths are
-    gathered, so the size of a host does not matter. Ties go to the path that sorts first.
+    Every page votes twice: for its path as it stands, and for that path with * in place of numbers.
+    A literal path that wins comes before any such general one, and other ties go to the path that
+    sorts first. Votes are summed within each task and only a host's leading paths are gathered, so
+    the size of a host does not matter.
     """
 
     def vote(htmls: pa.Array) -> pa.Array:
@@ -49,14 +51,19 @@ def winning_paths(
     )
     votes = materialize(ballots.groupBy("host", "path").count()).dropna()
     totals = votes.groupBy("host").agg(F.sum("count").alias("total"))
+    both_forms = F.array_distinct(F.array("path", F.regexp_replace("path", NUMBER, "*")))
     place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "path"))
+    precedence = F.struct(F.col("path").contains("*"), "place", "path")
     return (
-        votes.withColumn("place", place)
-        .where(F.col("place") <= int(1 / min_share))
+        votes.withColumn("path", F.explode(both_forms))
+        .groupBy("host", "path")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("place", place)
+        .where(F.col("place") <= int(2 / min_share))
         .join(totals, "host")
         .where(F.col("count") >= F.greatest(F.lit(min_votes), min_share * F.col("total")))
         .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+        .agg(F.sort_array(F.collect_list(precedence))["path"].alias("paths"))
     )
 
 

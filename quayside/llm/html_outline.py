@@ -24,12 +24,15 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored "
-    "subscribe".split()
+    "ad ads advert adverts advertisement aside banner breadcrumb breadcrumbs comment comments "
+    "consent cookie cookies disclaimer disqus footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pagination paywall popup promo recommended related replies reply "
+    "share sidebar signup social sponsor sponsored subscribe toolbar topbar trending".split()
 )
 
+# A header is the article's own, and not the site's, if it is in an article or named after one.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+
 # The open elements that a start tag closes when their own end tags were left out.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -60,12 +63,18 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # Classes such as has-sidebar or tag-cookies describe an article and do not say what an element is.
 _STATE_CLASS = re.compile(r"(?:has|is|no|with|tag|category)[-_]")
 _WORD_BREAK = re.compile(r"[-_]|(?<=[a-z])(?=[A-Z])|\d+\Z")
-_DIGITS = re.compile(r"\d+")
+
+NUMBER = "[0-9]+"
+
+
+def generalised(path: str) -> str:
+    """``path`` with * for each number, since templates put those of posts into class names."""
+    return re.sub(NUMBER, "*", path)
 
 
 @dataclass(eq=False)
 class Element:
-    """An element with its generalised ``path`` and the amounts of text in it."""
+    """An element with the amounts of text in it, and its ``path`` of containers and classes."""
 
     tag: str
     parent: Element | None
@@ -100,11 +109,15 @@ class Outline:
         return best if best.score else None
 
     def at(self, path: str) -> list[Element]:
-        """The containers on ``path``. Of nameless ones, which may be anything, only the best."""
-        found = [element for element in self._containers() if element.path == path]
-        if found and path.endswith((">div", ">td")):
-            return [max(found, key=lambda element: element.score)]
-        return found
+        """The best container on ``path``, in which * stands for any number, and its namesakes.
+
+        A ``div`` or cell without a name may be anything, and has none.
+        """
+        found = [one for one in self._containers() if path in (one.path, generalised(one.path))]
+        best = max(found, key=lambda element: element.score, default=None)
+        if path.endswith((">div", ">td")):
+            return [one for one in found if one is best]
+        return [one for one in found if one.path == best.path]
 
     def text(self, containers: Sequence[Element]) -> str:
         """The blocks in ``containers`` without furniture, one to a line and in page order."""
@@ -193,7 +206,7 @@ class _Reader:
         parent = self._open[-1]
         path = parent.path
         if tag in CONTAINERS:
-            names = sorted({_DIGITS.sub("*", name.lower()) for name in classes or ids})
+            names = sorted(set(map(str.lower, classes or ids)))
             path = sys.intern(".".join([f"{path}>{tag}", *names]))
         # The id of a heading or paragraph is an anchor made from its text, not a name for its role.
         names = classes + ids if tag in CONTAINERS or tag in ("ol", "ul", "table") else classes
@@ -203,11 +216,16 @@ class _Reader:
         self._open.append(element)
 
     def _is_furniture(self, tag: str, attributes: dict[str, str], names: list[str]) -> bool:
-        if tag == "header":
-            return not any(element.tag == "article" for element in self._open)
-        words = (word.lower() for name in names for word in _WORD_BREAK.split(name))
+        words = {word.lower() for name in names for word in _WORD_BREAK.split(name)}
+        is_site_header = (
+            "header" in (tag, *words)
+            and _ARTICLE_WORDS.isdisjoint(words)
+            and tag in CONTAINERS
+            and not any(element.tag in _TAG_BONUS for element in self._open)
+        )
         return (
-            tag in FURNITURE_TAGS
+            is_site_header
+            or tag in FURNITURE_TAGS
             or "hidden" in attributes
             or "display:none" in attributes.get("style", "").replace(" ", "")
             or attributes.get("role") in FURNITURE_ROLES

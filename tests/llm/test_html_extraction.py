@@ -88,6 +88,16 @@ def test_the_host_overrules_a_misleading_page(spark, monkeypatch, max_broadcast_
     assert found == sort_rows((page_id, url, text) for page_id, url, _, text in cases)
 
 
+def test_classes_that_differ_only_in_a_number_are_told_apart(spark):
+    def page(story, remarks):
+        return f"<div class=col-8><p>{story}</div><div class=col-4><p>{remarks}</div>"
+
+    pages = [page("Brief", CHATTER), *[page("A story", "Hm")] * 9]
+    rows = [(n, "http://h.example", source) for n, source in enumerate(pages)]
+    found = rows_of(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text")
+    assert found == list(enumerate(["Brief", *["A story"] * 9]))
+
+
 def test_tied_paths_are_tried_in_alphabetical_order(spark):
     rows = [(n, "http://h.example", f"<div class={'ba'[n % 2]}>x</div>") for n in range(4)]
     assert winning_paths(frame(spark, rows, PAGES)).first().paths == ["body>div.a", "body>div.b"]
