@@ -107,11 +107,12 @@ def hamming_links(nodes: DataFrame, max_distance: int, shard_size: int = SHARD_S
 
     shards = _shards(nodes, max_distance, shard_size)
     forest = write_scratch(shards.withColumn("parents", grow("members")))
+    # The lookups of a crowded bucket far outnumber its shards, so they are dealt out anew.
     probes = forest.select(
         "bucket",
         F.explode(F.sequence(F.lit(0), "shard")).alias("shard"),
         F.col("members").alias("probes"),
-    )
+    ).repartition("bucket", "shard")
     trees = F.broadcast(forest) if fits_broadcast(forest) else forest.hint("merge")
     lookups = probes.join(trees, ["bucket", "shard"]).select("members", "parents", "probes")
     return lookups.mapInArrow(search, LINK_SCHEMA)
