@@ -32,17 +32,25 @@ class UpsertTable:
     stores the outcome as a new version of the table, which is then read without any join.
 
     ``schema`` includes the ``version`` columns, which are null in rows that were never changed.
+    ``for_lookups`` lays the files out by key, so that ``effect_of`` a small batch reads few rows.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, key: str, version: Sequence[str]
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        key: str,
+        version: Sequence[str],
+        for_lookups: bool = False,
     ) -> None:
         self.schema = schema
         self.key = key
         self.version = list(version)
+        order = key if for_lookups else None
         # A version is numbered by the batches that are folded into it, so the original rows are 0.
-        self._versions = BatchTable(spark, f"{folder}/versions", schema, key)
-        self._changes = BatchHistory(spark, f"{folder}/changes", schema, key, self._latest)
+        self._versions = BatchTable(spark, f"{folder}/versions", schema, order)
+        self._changes = BatchHistory(spark, f"{folder}/changes", schema, order, self._latest)
 
     def create(self, rows: DataFrame) -> None:
         """Store the original rows, unless an earlier run did."""

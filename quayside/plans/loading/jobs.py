@@ -142,10 +142,12 @@ def csv_positional_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def passenger_store(spark: SparkSession, folder: str, columns: list[str]) -> UpsertTable:
+def passenger_store(
+    spark: SparkSession, folder: str, columns: list[str], for_lookups: bool = False
+) -> UpsertTable:
     """A stored table of the given passenger columns that takes the feed of corrections."""
     schema = StructType([SCHEMAS[UPDATES][column] for column in (*columns, *UPDATE_ORDER)])
-    return UpsertTable(spark, folder, schema, KEY, UPDATE_ORDER)
+    return UpsertTable(spark, folder, schema, KEY, UPDATE_ORDER, for_lookups)
 
 
 def merge_passenger_updates(

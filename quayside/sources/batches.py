@@ -88,7 +88,7 @@ class BatchHistory(BatchTable):
         spark: SparkSession,
         folder: str,
         schema: StructType | str,
-        key: str,
+        key: str | None,
         condense: Callable[[DataFrame], DataFrame],
     ) -> None:
         super().__init__(spark, folder, schema, key)

@@ -91,7 +91,7 @@ def rate_keeper(passengers: DataFrame, feed: str, state_dir: str) -> StreamJob:
     """
     spark = passengers.sparkSession
     keys = ["pclass", "sex"]
-    records = passenger_store(spark, f"{state_dir}/records", [KEY, LABEL, *keys])
+    records = passenger_store(spark, f"{state_dir}/records", [KEY, LABEL, *keys], for_lookups=True)
     rates = RunningTotals(
         spark,
         f"{state_dir}/rates",
