@@ -48,7 +48,8 @@ def embedding_components(
     row with the smallest id represents its component and is kept.
 
     A ``reach`` of 1 finds every link. A lower one visits fewer cells, and loses only pairs that
-    differ mostly across a border, which in many dimensions are rare.
+    differ mostly across a border, which in many dimensions are rare. Since visits are shuffled,
+    about 4 over the square root of the dimensions is the economical choice for long vectors.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Repeated rows link with each other and share one verdict. A row with a null id links like any

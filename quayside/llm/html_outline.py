@@ -24,10 +24,13 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement aside banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies disclaimer disqus footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pagination paywall popup promo recommended related replies reply "
-    "share sidebar signup social sponsor sponsored subscribe toolbar topbar trending".split()
+    "ad ads aside banner consent disclaimer disqus gdpr masthead menu modal nav notice pagination "
+    "paywall popup promo recommended related replies reply share signup social subscribe toolbar "
+    "topbar trending".split()
+)
+# These mark furniture also as a part of a longer word.
+_FURNITURE_PART = re.compile(
+    "advert|breadcrumb|comment(?!ary)|cookie|footer|navbar|navigation|newsletter|sidebar|sponsor"
 )
 
 # A header is the article's own, and not the site's, if it is in an article or named after one.
@@ -50,6 +53,7 @@ _MAX_DEPTH = 256
 # Text counts this much less for each plain container between it and the one being scored.
 _DECAY = 0.6
 _TAG_BONUS = {"article": 2.0, "main": 1.2}
+_HEADLINE_BONUS = 1.8
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
@@ -133,7 +137,7 @@ class Outline:
         return [root, *(one for one in others if one.tag in CONTAINERS and not one.is_furniture)]
 
     def _settle_furniture(self) -> None:
-        """Add bare lists of links, acquit wrappers of the whole page, and mark what lies inside."""
+        """Add bare lists of links, acquit what wraps the article, and mark what lies inside."""
         root, *others = self.elements
         for element in reversed(others):
             element.prose += element.own_prose
@@ -141,23 +145,24 @@ class Outline:
             element.parent.links += element.links
             element.parent.has_headline |= element.has_headline
         for element in others:
-            is_wrapper = element.has_headline and 2 * element.prose > root.prose + root.own_prose
-            if is_wrapper and element.tag not in ("header", "h1"):
+            is_major = element.tag in _TAG_BONUS or 2 * element.prose > root.prose + root.own_prose
+            if is_major and element.has_headline and element.tag not in ("header", "h1"):
                 element.is_furniture = False
-            is_menu = element.tag in ("div", "td", "ul") and element.prose < element.links > 2
+            is_menu = element.tag in ("div", "td", "ul") and element.links > max(2, element.prose)
             element.is_furniture |= is_menu or element.parent.is_furniture
 
     def _score(self) -> None:
         """Score by unlinked text. An article, or the parent of a headline, gets all within it."""
-        near, below, whole = Counter(), Counter(), set()
+        near, below, bonus = Counter(), Counter(), {}
         for element in reversed(self.elements):
             if element.is_furniture:
                 continue
             if element.tag == "h1" and element.parent.parent:
-                whole.add(element.parent)
-            takes_all = element in whole or element.tag in _TAG_BONUS
-            prose = element.own_prose + (below if takes_all else near)[element]
-            element.score = prose * _TAG_BONUS.get(element.tag, 1)
+                bonus[element.parent] = _HEADLINE_BONUS
+            if element.tag in _TAG_BONUS:
+                bonus[element] = _TAG_BONUS[element.tag]
+            prose = element.own_prose + (below if element in bonus else near)[element]
+            element.score = prose * bonus.get(element, 1)
             near[element.parent] += prose * (_DECAY if element.tag in CONTAINERS else 1)
             below[element.parent] += element.own_prose + below[element]
 
@@ -230,6 +235,7 @@ class _Reader:
             or "display:none" in attributes.get("style", "").replace(" ", "")
             or attributes.get("role") in FURNITURE_ROLES
             or not FURNITURE_WORDS.isdisjoint(words)
+            or any(map(_FURNITURE_PART.search, words))
         )
 
     def _close(self, tags: set[str], across_blocks: bool) -> bool:

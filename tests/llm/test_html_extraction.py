@@ -46,9 +46,11 @@ def templated(number, story, remarks):
         ("<table><tr><td><a>Menu item</a><td><p>Story<ul><li>A<li>B</table>", "Story\nA\nB"),
         ("<div class=part>One</div><div class=ad>x</div><div class=part>Two</div>", "One\nTwo"),
         ("</div>No markup</p><title>T</title><a href='cut off", "No markup"),
+        (f"<article class=share-on><h1>A</h1>B</article><ol id=commentlist>{CHATTER}", "A\nB"),
+        ("<div class=commentary><h1>A</h1><p>A story</div><div><p>Longer talk</div>", "A\nA story"),
         ("<div>" * 5000 + "Deep", "Deep"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_single_pages(page, text):
     assert main_text(page, [])[0] == text
