@@ -50,6 +50,12 @@ def nest(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def split_after(values: np.ndarray, terminator: int) -> pa.ListArray:
+    """The runs of ``values`` that each end in ``terminator``, without it."""
+    ends = np.flatnonzero(values == terminator)
+    return nest(np.delete(values, ends), np.diff(ends, prepend=-1) - 1)
+
+
 def merge_lists(lists: pa.ListArray, run_lengths: np.ndarray) -> pa.ListArray:
     """Concatenate each run of consecutive lists into one list."""
     return pa.ListArray.from_arrays(lists.offsets.take(offsets_of(run_lengths)), lists.values)

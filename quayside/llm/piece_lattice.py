@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from quayside.llm.arrays import bounded, nest, ranges
+from quayside.llm.arrays import bounded, ranges, split_after
 
 BPE = "bpe"
 UNIGRAM = "unigram"
@@ -60,8 +60,7 @@ class Segmenter:
         for some in bounded([words.cast(pa.binary())], _INDEX_BYTES):
             text = _SEPARATOR.join(some.to_numpy(zero_copy_only=False)) + _SEPARATOR
             ids = self._path(self._relax(self._edges(text), len(text)))
-            ends_word = ids == self._byte_ids[_SEPARATOR[0]]
-            parts.append(nest(ids[~ends_word], np.diff(np.flatnonzero(ends_word), prepend=-1) - 1))
+            parts.append(split_after(ids, self._byte_ids[_SEPARATOR[0]]))
         return pa.concat_arrays(parts)
 
     def _edges(self, text: bytes) -> Iterable[tuple[int, int, int]]:

@@ -20,6 +20,7 @@ from quayside.llm.arrays import (
     nest,
     offsets_of,
     ranges,
+    split_after,
 )
 from quayside.llm.texts import WordCache, map_text, split_at_spaces
 
@@ -29,7 +30,12 @@ ID_TYPE = np.dtype("<u4")
 # The library needs some hundred bytes for each byte that it is given in one call.
 _CALL_BYTES = 64 * 1024
 
+# Words are encoded this many at a time, with a rare mark after each that shows where its ids end.
+_WORDS_PER_CALL = 200
+_WORD_END = " ^ "
+
 _SPACING_PROBE = " One\ttwo's,\n3\x0bfour\x0cfünf\r\nsix  . seven "
+_NO_LISTS = pa.array([], pa.list_(pa.int32()))
 
 
 def token_windows(
@@ -42,41 +48,52 @@ def token_windows(
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def start_task() -> Callable[[pa.Array], pa.Array]:
-        encode = text_encoder(definition.value)
+        encode = TextEncoder(definition.value)
         return lambda texts: _cut_into_windows(encode(texts), end_id, window)
 
     return map_text(text, "array<binary>", start_task)
 
 
-def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to their ids under the tokenizer that ``definition`` describes.
+class TextEncoder:
+    """Gives the ids of texts under the tokenizer that ``definition`` describes, inside one task.
 
     If the tokenizer splits at white space and drops it, each distinct word is encoded only once.
     """
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for some in bounded([texts], _CALL_BYTES):
-            strings = some.to_numpy(zero_copy_only=False).tolist()
-            encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        return pa.concat_arrays(parts)
-
-    whole, *by_word = encode(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()])).to_pylist()
-    if whole != list(chain(*by_word)):
-        return encode
-    cached = WordCache(encode)
 
-    def encode_by_word(texts: pa.Array) -> pa.ListArray:
+    def __init__(self, definition: str) -> None:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        probes = [_WORD_END, _SPACING_PROBE, *_SPACING_PROBE.split()]
+        self._word_end, whole, *by_word = self._ids(probes)
+        works_by_word = whole == list(chain(*by_word)) and len(self._word_end) == 1
+        self._cache = WordCache(self._encode_words) if works_by_word else None
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        if self._cache is None:
+            return self._encode_each(texts)
         words = split_at_spaces(texts)
-        return merge_lists(cached(words.flatten()), list_lengths(words))
+        return merge_lists(self._cache(words.flatten()), list_lengths(words))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        parts = [_NO_LISTS]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            (ids,) = self._ids([_WORD_END.join(some.to_numpy(zero_copy_only=False)) + _WORD_END])
+            found = split_after(np.array(ids, np.int32), *self._word_end)
+            # There are too many lists if one of the words holds the mark itself.
+            parts.append(found if len(found) == len(some) else self._encode_each(some))
+        return pa.concat_arrays(parts)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        calls = (self._ids(some.to_pylist()) for some in bounded([texts], _CALL_BYTES))
+        return pa.concat_arrays([_NO_LISTS, *(pa.array(ids, _NO_LISTS.type) for ids in calls)])
 
-    return encode_by_word
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
 
 def _cut_into_windows(documents: pa.ListArray, end_id: int, window: int) -> pa.ListArray:
