@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import bounded, list_lengths, owners_of
@@ -38,6 +38,12 @@ _DICTIONARY_WINDOWS = 2000
 _LONGEST_TRAINED_WINDOW = 48
 _DICTIONARY_BYTES = 128 * 1024
 
+# A toxic window has at most this part of the uses that ordinary text would give it by chance. Of
+# the windows that are taken for toxic, at most the second share is expected to be so by chance.
+_MOST_ORDINARY_USE = 0.4
+_FALSE_DISCOVERIES = 0.2
+_STEM_LETTERS = 5
+
 # The trainer takes content by how often it recurs, so it is shown every window several times.
 _TRAINING_REPEATS = 8
 
@@ -165,7 +171,8 @@ def _typical_windows(examples: DataFrame) -> tuple[list[bytes], list[bytes]]:
     """The windows that set toxic examples apart, and the commonest ones of ordinary examples.
 
     Labels are for whole documents, and most of a toxic document is ordinary. A window counts as
-    toxic if it occurs almost only in toxic examples, and too often for that to be chance.
+    toxic if it occurs almost only in toxic examples, and too often for that to be chance. A rare
+    form may borrow that frequency from the others with its stem.
     """
     counts = write_scratch(_context_counts(examples))
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
@@ -175,23 +182,32 @@ def _typical_windows(examples: DataFrame) -> tuple[list[bytes], list[bytes]]:
         return [], []
     share = all_toxic / (all_toxic + all_ordinary)
 
-    def log_ratio(count: Column, expected_share: float) -> Column:
-        return F.coalesce(count * F.log(count / (toxic + ordinary) / expected_share), F.lit(0.0))
+    def leans_toxic(toxic: Column, ordinary: Column) -> Column:
+        return ordinary < _MOST_ORDINARY_USE * (1 - share) * (toxic + ordinary)
+
+    def surprise(toxic: Column, ordinary: Column) -> Column:
+        in_toxic, in_ordinary = (
+            F.coalesce(count * F.log(count / (toxic + ordinary) / expected), F.lit(0.0))
+            for count, expected in ((toxic, share), (ordinary, 1 - share))
+        )
+        return F.when(leans_toxic(toxic, ordinary), in_toxic + in_ordinary)
 
     def highest(rows: DataFrame, weight: Column) -> list[tuple[bytes, float]]:
         weighed = rows.select(F.col("window").cast("binary"), weight.alias("weight"))
         return weighed.orderBy(F.desc("weight"), "window").limit(_DICTIONARY_WINDOWS).collect()
 
-    # Ordinary examples hold less than 40% of the occurrences that their size would give them.
-    leans_toxic = ordinary < 0.4 * (1 - share) * (toxic + ordinary)
-    surprise = log_ratio(toxic, share) + log_ratio(ordinary, 1 - share)
+    same_stem = Window.partitionBy(F.substring("window", 1, _STEM_LETTERS))
+    of_stem = surprise(F.sum(toxic).over(same_stem), F.sum(ordinary).over(same_stem))
+    rated = counts.withColumn("surprise", F.greatest(surprise(toxic, ordinary), of_stem))
+    candidates = highest(rated.where(leans_toxic(toxic, ordinary)), F.col("surprise"))
     # exp(-surprise) bounds the chance of such counts; the limit is Benjamini and Hochberg's.
     typical = [
         bytes(window)
-        for rank, (window, weight) in enumerate(highest(counts.where(leans_toxic), surprise), 1)
-        if windows * math.exp(-weight) <= rank / 2
+        for rank, (window, weight) in enumerate(candidates, start=1)
+        if windows * math.exp(-weight) <= rank * _FALSE_DISCOVERIES
     ]
-    return typical, [bytes(window) for window, _ in highest(counts.where(~leans_toxic), ordinary)]
+    commonest = highest(counts.where(~leans_toxic(toxic, ordinary)), ordinary)
+    return typical, [bytes(window) for window, _ in commonest]
 
 
 def _context_counts(examples: DataFrame) -> DataFrame:
