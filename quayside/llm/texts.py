@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import bounded, offsets_of
 
-# A task remembers results for at most this many bytes of words.
+# A cache remembers results for at most this many bytes of words.
 CACHE_BYTES = 16 * 1024 * 1024
 
 _NOT_IN_A_WORD = r"[^\p{L}\p{M}\p{N} ]+"
 
+T = TypeVar("T")
+
 
 def valid_text(text: Column) -> Column:
     """``text`` with null as the empty string, and U+FFFD for bytes that are not UTF-8."""
@@ -40,6 +43,21 @@ def map_text(
     return per_text(valid_text(text))
 
 
+def once_per_worker(spark: SparkSession, build: Callable[..., T], *inputs: Any) -> Callable[[], T]:
+    """A function that gives tasks ``build(*inputs)``, built only once in each Python worker.
+
+    The inputs are broadcast, and a worker keeps the result for as long as it keeps the broadcast.
+    """
+    shared = spark.sparkContext.broadcast({"inputs": inputs})
+
+    def built() -> T:
+        if "result" not in shared.value:
+            shared.value["result"] = build(*shared.value["inputs"])
+        return shared.value["result"]
+
+    return built
+
+
 def count_items(
     docs: DataFrame, text_column: str, item_type: str, items_in: Callable[[pa.Array], pa.Array]
 ) -> DataFrame:
@@ -90,6 +108,7 @@ class WordCache:
             known //= 2
         # Words are numbered as they first appear, so the known ones keep their numbers.
         numbered = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
+        new_values = self._compute(numbered.dictionary[known:])
+        self._values = pa.concat_arrays([self._values[:known], new_values])
         self._words = numbered.dictionary
-        self._values = pa.concat_arrays([self._values[:known], self._compute(self._words[known:])])
         return self._values.take(numbered.indices[known:])

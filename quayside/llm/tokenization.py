@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -22,7 +21,7 @@ from quayside.llm.arrays import (
     ranges,
     split_after,
 )
-from quayside.llm.texts import WordCache, map_text, split_at_spaces
+from quayside.llm.texts import WordCache, map_text, once_per_worker, split_at_spaces
 
 # Ids are stored as unsigned 32-bit numbers with the low byte first.
 ID_TYPE = np.dtype("<u4")
@@ -45,17 +44,16 @@ def token_windows(
 
     The last string holds the remainder. No special token is added, and a null text is empty.
     """
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = once_per_worker(spark, TextEncoder, Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    def start_task() -> Callable[[pa.Array], pa.Array]:
-        encode = TextEncoder(definition.value)
-        return lambda texts: _cut_into_windows(encode(texts), end_id, window)
+    def windows(texts: pa.Array) -> pa.Array:
+        return _cut_into_windows(encoder().encode(texts), end_id, window)
 
-    return map_text(text, "array<binary>", start_task)
+    return map_text(text, "array<binary>", lambda: windows)
 
 
 class TextEncoder:
-    """Gives the ids of texts under the tokenizer that ``definition`` describes, inside one task.
+    """Gives the ids of texts under the tokenizer that ``definition`` describes.
 
     If the tokenizer splits at white space and drops it, each distinct word is encoded only once.
     """
@@ -71,7 +69,8 @@ class TextEncoder:
         works_by_word = whole == list(chain(*by_word)) and len(self._word_end) == 1
         self._cache = WordCache(self._encode_words) if works_by_word else None
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
         if self._cache is None:
             return self._encode_each(texts)
         words = split_at_spaces(texts)
