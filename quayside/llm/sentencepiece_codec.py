@@ -1,7 +1,7 @@
 """Encoding text into SentencePiece ids and decoding it again, without a shuffle.
 
-The ``sentencepiece`` library only reads the model file. Each task concatenates the words of a batch
-that are new to it and segments them with ``piece_lattice``.
+The ``sentencepiece`` library only reads the model file. Each worker concatenates the words of a
+batch that are new to it and segments them with ``piece_lattice``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from quayside.llm.arrays import cut_bytes, merge_lists, text_bytes
 from quayside.llm.piece_lattice import BPE, Segmenter
-from quayside.llm.texts import WordCache, map_text
+from quayside.llm.texts import WordCache, map_text, once_per_worker
 
 # How SentencePiece writes a space inside a piece, and the unknown piece in decoded text.
 SPACE_SYMBOL = "▁"
@@ -74,19 +74,9 @@ class PieceModel:
         They depend on the text alone. For BPE, the leftmost of equally good merges comes first. For
         unigram, the longer last piece wins among paths of equal score.
         """
-        vocabulary = spark.sparkContext.broadcast((self.pieces, self.byte_ids, self.algorithm))
-
-        def start_task() -> Callable[[pa.Array], pa.Array]:
-            ids_of = WordCache(Segmenter(*vocabulary.value).encode)
-
-            def encode_texts(texts: pa.Array) -> pa.Array:
-                words, words_per_text = _words_with_their_spaces(texts)
-                return merge_lists(ids_of(words), words_per_text)
-
-            return encode_texts
-
+        encoder = once_per_worker(spark, _encoder, self.pieces, self.byte_ids, self.algorithm)
         spaced = F.concat(F.lit(" "), F.replace(text, F.lit(SPACE_SYMBOL), F.lit(" ")))
-        return map_text(F.when(text != "", spaced), "array<int>", start_task)
+        return map_text(F.when(text != "", spaced), "array<int>", encoder)
 
     def decode(self, ids: Column) -> Column:
         """The text that an array of ids stands for, or null for a null array.
@@ -101,6 +91,18 @@ class PieceModel:
         return F.regexp_replace(F.make_valid_utf8(joined), r"\A ", "").alias("decoded")
 
 
+def _encoder(
+    pieces: Mapping[str, tuple[int, float]], byte_ids: tuple[int, ...], algorithm: str
+) -> Callable[[pa.Array], pa.Array]:
+    ids_of = WordCache(Segmenter(pieces, byte_ids, algorithm).encode)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        words, words_per_text = _words_with_their_spaces(texts)
+        return merge_lists(ids_of(words), words_per_text)
+
+    return encode
+
+
 def _words_with_their_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each run of spaces, and give the words and their number in each text."""
     data, offsets = text_bytes(texts)
