@@ -40,10 +40,10 @@ class CountedForest(Estimator):
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         case_seed = F.xxhash64("features", "label", F.lit(self.seed))
-        draws = F.transform(
-            F.sequence(F.lit(1), F.lit(self.tree_count)),
-            lambda tree: poisson_draw(F.xxhash64(case_seed, tree), F.col(WEIGHT)),
+        seeds = F.transform(
+            F.array_repeat(case_seed, self.tree_count), lambda seed, tree: F.xxhash64(seed, tree)
         )
+        draws = F.transform(seeds, lambda seed: poisson_draw(seed, F.col(WEIGHT)))
         resamples = materialize(
             dataset.groupBy("features", "label")
             .agg(F.sum(WEIGHT).alias(WEIGHT))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from quayside.plans.tables import (
     table_path,
     uploaded_lines,
 )
+from quayside.session import run_together
 from quayside.sources.catalog import publish, read_table, register_table, store_table
 from quayside.sources.csv import (
     LINE,
@@ -161,16 +163,20 @@ def merge_passenger_updates(
     """
     folder = state_dir or new_folder(spark, "merged_passengers")
     store = passenger_store(spark, folder, LABELLED_LAYOUT.names)
-    store.create(load(spark, data_dir))
-
     updates = store.not_yet_applied(load(spark, data_dir, UPDATES))
-    arrival = F.unix_micros("received_at")
-    first, last = updates.agg(F.min(arrival), F.max(arrival)).first()
-    if first is not None:
-        span = (last - first) // MERGE_BATCHES + 1
-        occupied = updates.select(arrival - (arrival - first) % span).distinct().collect()
-        for (start,) in sorted(occupied):
-            limits = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))
-            store.apply(updates.where(F.col("received_at").between(*limits)))
+    create = partial(store.create, load(spark, data_dir))
+    run_together(spark, [create, partial(_apply_by_arrival, store, updates)])
     store.fold()
     return store.read().select(*LABELLED_LAYOUT.names, "update_id")
+
+
+def _apply_by_arrival(store: UpsertTable, updates: DataFrame) -> None:
+    arrival = F.unix_micros("received_at")
+    first, last = updates.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return
+    span = (last - first) // MERGE_BATCHES + 1
+    occupied = updates.select(arrival - (arrival - first) % span).distinct().collect()
+    for (start,) in sorted(occupied):
+        limits = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))
+        store.apply(updates.where(F.col("received_at").between(*limits)))
