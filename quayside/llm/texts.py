@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import bounded, offsets_of
 
-# A cache remembers results for at most this many bytes of words.
-CACHE_BYTES = 16 * 1024 * 1024
+# A cache remembers results for at most this many bytes of words. That is under a million words,
+# beyond which Arrow's hash table would grow fourfold.
+CACHE_BYTES = 11 * 1024 * 1024
 
 _NOT_IN_A_WORD = r"[^\p{L}\p{M}\p{N} ]+"
 
@@ -91,7 +92,7 @@ def plain_words(texts: pa.Array) -> pa.ListArray:
 class WordCache:
     """Applies ``compute``, which gives one value per word, only to words that it has not seen.
 
-    When it is full it forgets the later half of its words. Frequent words come early, and stay.
+    When it is full it forgets the last quarter of its words. Frequent ones come early, and stay.
     """
 
     def __init__(
@@ -105,7 +106,7 @@ class WordCache:
     def __call__(self, words: pa.Array) -> pa.Array:
         known = len(self._words)
         while known and self._words[:known].nbytes > self._max_bytes:
-            known //= 2
+            known = known * 3 // 4
         # Words are numbered as they first appear, so the known ones keep their numbers.
         numbered = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
         new_values = self._compute(numbered.dictionary[known:])
