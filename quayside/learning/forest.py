@@ -40,8 +40,9 @@ class CountedForest(Estimator):
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         case_seed = F.xxhash64("features", "label", F.lit(self.seed))
-        seeds = F.transform(
-            F.array_repeat(case_seed, self.tree_count), lambda seed, tree: F.xxhash64(seed, tree)
+        trees = F.sequence(F.lit(1), F.lit(self.tree_count))
+        seeds = F.zip_with(
+            F.array_repeat(case_seed, self.tree_count), trees, lambda a, b: F.xxhash64(a, b)
         )
         draws = F.transform(seeds, lambda seed: poisson_draw(seed, F.col(WEIGHT)))
         resamples = materialize(
