@@ -40,6 +40,8 @@ def map_text(
         compute = start_task()
         for texts in bounded(batches):
             yield compute(texts.cast(pa.string()))
+            # Arrow would keep the working memory of its largest slice for the life of the worker.
+            pa.default_memory_pool().release_unused()
 
     return per_text(valid_text(text))
 
