@@ -112,6 +112,6 @@ def main_text(html: str, paths: Sequence[str]) -> tuple[str, str | None]:
         if text := outline.text(containers):
             return text, path
     best = outline.best()
-    if best is None or (present and best.tag != "article"):
+    if best is None or (present and best.landmark != "article"):
         return "", None
     return outline.text(outline.at(best.path)), best.path

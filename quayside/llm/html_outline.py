@@ -19,7 +19,10 @@ BLOCKS = CONTAINERS | frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # Tags, ARIA roles, and words of a class or id that mark the furniture around an article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas datalist dialog footer form label menu nav object select svg "
+    "template video".split()
+)
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
@@ -52,21 +55,25 @@ _MAX_DEPTH = 256
 
 # Text counts this much less for each plain container between it and the one being scored.
 _DECAY = 0.6
-_TAG_BONUS = {"article": 2.0, "main": 1.2}
+_LANDMARK_BONUS = {"article": 2.0, "main": 1.2}
 _HEADLINE_BONUS = 1.8
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
+_RAW_TAGS = "iframe|noembed|noframes|noscript|script|style|textarea|title"
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)[^>]*>|\Z)"
+    rf"|(?P<raw>{_RAW_TAGS})(?=[\s/>]).*?(?:</(?P=raw)[^>]*>|\Z)"
     rf"|(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)"
     r"|[!?][^>]*(?:>|\Z))",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_INVISIBLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes such as has-sidebar or tag-cookies describe an article and do not say what an element is.
 _STATE_CLASS = re.compile(r"(?:has|is|no|with|tag|category)[-_]")
 _WORD_BREAK = re.compile(r"[-_]|(?<=[a-z])(?=[A-Z])|\d+\Z")
+# Python refuses numerals of thousands of digits. Any eight are already beyond the last character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 NUMBER = "[0-9]+"
 
@@ -78,12 +85,16 @@ def generalised(path: str) -> str:
 
 @dataclass(eq=False)
 class Element:
-    """An element with the amounts of text in it, and its ``path`` of containers and classes."""
+    """An element with the amounts of text in it, and its ``path`` of containers and classes.
+
+    ``landmark`` is "article" or "main" if its tag or its ARIA role says so.
+    """
 
     tag: str
     parent: Element | None
     path: str
     is_furniture: bool = False
+    landmark: str | None = None
     has_headline: bool = False
     links: int = 0
     prose: int = 0
@@ -145,7 +156,7 @@ class Outline:
             element.parent.links += element.links
             element.parent.has_headline |= element.has_headline
         for element in others:
-            is_major = element.tag in _TAG_BONUS or 2 * element.prose > root.prose + root.own_prose
+            is_major = element.landmark or 2 * element.prose > root.prose + root.own_prose
             if is_major and element.has_headline and element.tag not in ("header", "h1"):
                 element.is_furniture = False
             is_menu = element.tag in ("div", "td", "ul") and element.links > max(2, element.prose)
@@ -159,8 +170,8 @@ class Outline:
                 continue
             if element.tag == "h1" and element.parent.parent:
                 bonus[element.parent] = _HEADLINE_BONUS
-            if element.tag in _TAG_BONUS:
-                bonus[element] = _TAG_BONUS[element.tag]
+            if element.landmark:
+                bonus[element] = _LANDMARK_BONUS[element.landmark]
             prose = element.own_prose + (below if element in bonus else near)[element]
             element.score = prose * bonus.get(element, 1)
             near[element.parent] += prose * (_DECAY if element.tag in CONTAINERS else 1)
@@ -193,7 +204,7 @@ class _Reader:
     def _add_text(self, text: str) -> None:
         if text:
             owner = self._open[-1]
-            self._outline.blocks[-1].append((owner, unescape(text)))
+            self._outline.blocks[-1].append((owner, _decoded(text)))
             if not any(element.tag == "a" for element in self._open[-3:]):
                 owner.own_prose += len(text.strip())
 
@@ -215,25 +226,26 @@ class _Reader:
             path = sys.intern(".".join([f"{path}>{tag}", *names]))
         # The id of a heading or paragraph is an anchor made from its text, not a name for its role.
         names = classes + ids if tag in CONTAINERS or tag in ("ol", "ul", "table") else classes
-        element = Element(tag, parent, path, self._is_furniture(tag, attributes, names))
-        element.has_headline, element.links = tag in ("h1", "main"), int(tag == "a")
+        roles = attributes.get("role", "").lower().split()
+        is_furniture = _is_hidden(attributes) or self._is_furniture(tag, roles, names)
+        landmark = next(filter(_LANDMARK_BONUS.get, (tag, *roles)), None)
+        element = Element(tag, parent, path, is_furniture, landmark)
+        element.has_headline, element.links = tag == "h1" or landmark == "main", int(tag == "a")
         self._outline.elements.append(element)
         self._open.append(element)
 
-    def _is_furniture(self, tag: str, attributes: dict[str, str], names: list[str]) -> bool:
+    def _is_furniture(self, tag: str, roles: list[str], names: list[str]) -> bool:
         words = {word.lower() for name in names for word in _WORD_BREAK.split(name)}
         is_site_header = (
             "header" in (tag, *words)
             and _ARTICLE_WORDS.isdisjoint(words)
             and tag in CONTAINERS
-            and not any(element.tag in _TAG_BONUS for element in self._open)
+            and not any(element.landmark for element in self._open)
         )
         return (
             is_site_header
             or tag in FURNITURE_TAGS
-            or "hidden" in attributes
-            or "display:none" in attributes.get("style", "").replace(" ", "")
-            or attributes.get("role") in FURNITURE_ROLES
+            or not FURNITURE_ROLES.isdisjoint(roles)
             or not FURNITURE_WORDS.isdisjoint(words)
             or any(map(_FURNITURE_PART.search, words))
         )
@@ -248,3 +260,16 @@ class _Reader:
             if tag in BLOCKS and not across_blocks:
                 break
         return False
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return (
+        "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or bool(_INVISIBLE.search(attributes.get("style", "")))
+    )
+
+
+def _decoded(text: str) -> str:
+    """``text`` with its character references decoded, however many digits they have."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text))

@@ -56,6 +56,36 @@ def test_single_pages(page, text):
     assert main_text(page, [])[0] == text
 
 
+@pytest.mark.parametrize(
+    "unseen",
+    [
+        "<video src=a.mp4><source src=b>No video here</video>",
+        "<object><p>Install the plug-in</p></object>",
+        "<noframes><p>No frames</p></noframes>",
+        "<label>Your name<input></label>",
+        '<span aria-hidden="true">#</span>',
+        '<div style="DISPLAY : none">Secret</div>',
+        '<div style="color: red; visibility: hidden">Secret</div>',
+        '<div role="Navigation region">Back</div>',
+    ],
+)
+def test_what_a_reader_does_not_see_as_the_article_is_left_out(unseen):
+    shown = '<p style="backface-visibility: hidden">B</p>'
+    assert main_text(f"<article><h1>A</h1>{shown}{unseen}<p>C</article>", [])[0] == "A\nB\nC"
+
+
+@pytest.mark.parametrize("role", ["article", "main"])
+def test_a_role_counts_like_the_tag_of_its_name(role):
+    story = "<header><h2>Title</h2></header><div><div><p>The story itself</div></div>"
+    by_tag, by_role = f"<{role}>{story}</{role}>", f"<div role={role}>{story}</div>"
+    assert main_text(by_role, [])[0] == main_text(by_tag, [])[0] == "Title\nThe story itself"
+
+
+def test_character_references_of_any_length_are_decoded():
+    page = f"<p>a&#{'9' * 5000};b&#{'0' * 5000}233;&#{'0' * 5000};"
+    assert main_text(page, [])[0] == "a\ufffdbé\ufffd"
+
+
 @given(st.lists(st.sampled_from([*"<>/='\" &x", "<p>", "<div ", "</div>", "<!--", "<a>", "<h1>"])))
 def test_any_soup_gives_trimmed_lines(parts):
     text, _ = main_text("".join(parts), ["body>div"])
