@@ -10,11 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from quayside.llm.arrays import bounded, offsets_of
 
-# A cache remembers results for at most this many bytes of words. That is under a million words,
-# beyond which Arrow's hash table would grow fourfold.
+# A cache remembers results for at most this many bytes of words: under a million words.
 CACHE_BYTES = 11 * 1024 * 1024
 
 _NOT_IN_A_WORD = r"[^\p{L}\p{M}\p{N} ]+"
@@ -94,7 +94,9 @@ def plain_words(texts: pa.Array) -> pa.ListArray:
 class WordCache:
     """Applies ``compute``, which gives one value per word, only to words that it has not seen.
 
-    When it is full it forgets the last quarter of its words. Frequent ones come early, and stay.
+    Words are found by a hash and then compared, so a collision costs one more computation and never
+    gives a wrong value. When the cache is full it forgets the last quarter of its words. Frequent
+    ones come early, and stay.
     """
 
     def __init__(
@@ -104,14 +106,34 @@ class WordCache:
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.string())
         self._values = compute(self._words)
+        # In ascending order, each word's hash in the high 32 bits and its position in the low ones.
+        self._index = np.empty(0, np.uint64)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        while known and self._words[:known].nbytes > self._max_bytes:
-            known = known * 3 // 4
-        # Words are numbered as they first appear, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
-        new_values = self._compute(numbered.dictionary[known:])
-        self._values = pa.concat_arrays([self._values[:known], new_values])
-        self._words = numbered.dictionary
-        return self._values.take(numbered.indices[known:])
+        while len(self._words) and self._words.nbytes > self._max_bytes:
+            self._keep_first(len(self._words) * 3 // 4)
+        numbered = words.dictionary_encode()
+        positions = self._remember(numbered.dictionary)
+        return self._values.take(positions[numbered.indices.to_numpy()])
+
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Add the words that are new, and give the positions of all."""
+        encoded = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        keys = np.fromiter(map(xxh32_intdigest, encoded), np.uint64, len(distinct)) << 32
+        positions, is_new = np.zeros(len(keys), np.uint32), np.ones(len(keys), bool)
+        if len(self._index):
+            entries = self._index.take(np.searchsorted(self._index, keys), mode="clip")
+            positions = entries.astype(np.uint32)
+            alike = np.flatnonzero(entries == keys | positions)
+            is_new[alike] = pc.not_equal(self._words.take(positions[alike]), distinct.take(alike))
+
+        new_words = distinct.filter(is_new)
+        positions[is_new] = len(self._words) + np.arange(len(new_words))
+        self._values = pa.concat_arrays([self._values, self._compute(new_words)])
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._index = np.sort(np.append(self._index, (keys | positions)[is_new]))
+        return positions
+
+    def _keep_first(self, count: int) -> None:
+        self._words, self._values = self._words[:count], self._values[:count]
+        self._index = self._index[self._index.astype(np.uint32) < count]

@@ -43,6 +43,20 @@ def test_the_word_cache_is_right_also_when_it_forgets(max_bytes):
     assert (len(computed) == len(set(computed))) == (max_bytes > 30)
 
 
+def test_the_word_cache_tells_words_with_one_hash_apart(monkeypatch):
+    monkeypatch.setattr("quayside.llm.texts.xxh32_intdigest", len)
+    cache = WordCache(pc.utf8_upper)
+    for words in (["ab", "cd", "ab"], ["cd", "", "ef", "ab", "longest"], [], ["ef", "é", ""]):
+        assert cache(pa.array(words, pa.string())).to_pylist() == list(map(str.upper, words))
+
+
+def test_a_huge_word_in_the_cache_does_not_burden_the_next_ones():
+    cache = WordCache(pc.binary_length)
+    assert cache(pa.array(["x" * 10**6])).to_pylist() == [10**6]
+    words = pa.array(map(str, range(5000)))
+    assert cache(words) == pc.binary_length(words)
+
+
 def test_bytes_that_are_not_text_reach_python_as_replacement_characters(spark):
     # A deliberately corrupted string, made up for this test.
     broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
