@@ -4,59 +4,69 @@ Two n-gram models with the same order, smoothing and vocabulary are counted in f
 corpus, and one on the documents themselves. A document that the target model predicts better than
 the background model is more like the target than the corpus is.
 
-The models are a distributed table. Their frequent n-grams are few and are broadcast, so they are
-scored where the text lies. The others are joined, and none of them is frequent enough to be hot.
+Only the vocabulary is broadcast. Documents are tokenised in blocks, and ``gram_counts`` brings each
+block the corpus-wide counts of its longer n-grams. No n-gram is pruned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from quayside.llm.arrays import list_lengths, nest, owners_of, ranges
-from quayside.llm.texts import count_items, map_text, plain_words
+from quayside.llm import gram_counts
+from quayside.llm.arrays import bounded, list_lengths, nest, owners_of, ranges
+from quayside.llm.gram_counts import MESSAGE_SCHEMA, MODELS, BlockGrams, answer_messages
+from quayside.llm.texts import count_items, plain_words, valid_text
 from quayside.operators.reshape import stack
-from quayside.sources.storage import write_scratch
+from quayside.session import shuffle_partitions
+from quayside.sources.storage import materialize, write_scratch
 
-DISCOUNT = 0.7
-MAX_VOCABULARY = 500_000
+# At most a million words can have this share of a corpus, which bounds the broadcast.
+MIN_WORD_SHARE = 1e-6
+MAX_WORD_BYTES = 48
 
-# At 24 bytes each, these make a broadcast of at most 24 MB.
-MAX_BROADCAST_GRAMS = 1_000_000
+# The prediction from the next shorter history weighs as much as this many observations.
+PRIOR_WEIGHT = 50.0
 
-_MODELS = ("target", "background")
+# The most text in a block, unless it is a single document.
+BLOCK_BYTES = 4 * 1024 * 1024
 
 # Token numbers. The border stands before the first word of a text and is predicted after its last.
-_UNKNOWN, _BORDER, _FIRST_WORD = 0, 1, 2
+# None is 0, so that n-grams of different lengths are different numbers.
+_UNKNOWN, _BORDER, _FIRST_WORD = 1, 2, 3
+
+# How the border is written among the counted words.
+_BORDER_WORD = ""
 
 
 @dataclass(frozen=True)
-class _GramCoder:
-    """Writes an n-gram as one number, with a digit for each token and the predicted one last."""
+class Vocabulary:
+    """The words that both models know, and for each model the ``counts`` by token number."""
+
+    words: pa.Array
+    counts: dict[str, np.ndarray]
 
-    vocabulary: Broadcast
-    base: int
-    order: int
+    @property
+    def base(self) -> int:
+        """One more than the highest token number."""
+        return _FIRST_WORD + len(self.words)
 
-    def grams(self, texts: pa.Array) -> pa.ListArray:
+    def tokens(self, texts: pa.Array) -> np.ndarray:
+        """The tokens of all texts end to end, with the border after each text."""
         words = plain_words(texts)
-        lengths = list_lengths(words)
-        known = pc.index_in(words.flatten(), self.vocabulary.value).cast(pa.int64())
-        tokens = pc.add(known, _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
-        tokens = np.insert(tokens, np.cumsum(lengths), _BORDER)
-        place = ranges(np.zeros_like(lengths), lengths + 1)
-        digits = (
-            np.where(place >= back, np.roll(tokens, back), _BORDER) * self.base**back
-            for back in range(self.order)
-        )
-        return nest(sum(digits), lengths + 1)
+        known = pc.add(pc.index_in(words.flatten(), self.words), _FIRST_WORD)
+        tokens = known.fill_null(_UNKNOWN).to_numpy().astype(np.int32)
+        return np.insert(tokens, np.cumsum(list_lengths(words)), _BORDER)
 
 
 def cross_entropy_difference(
@@ -66,123 +76,139 @@ def cross_entropy_difference(
     text_column: str = "text",
     order: int = 2,
     min_count: int = 2,
-    max_vocabulary: int = MAX_VOCABULARY,
+    min_share: float = MIN_WORD_SHARE,
 ) -> DataFrame:
     """For each row: its id, ``n_tokens``, ``target_bits``, ``background_bits`` and ``score``.
 
     The bits are the mean loss per token under each model, and the score is the first less the
     second: lower is more like the target. Tokens are all lower-cased words of a text, and its end.
-    The vocabulary is the commonest words that occur ``min_count`` times in the target; any other
-    word is the unknown token in both models. Smoothing is interpolated absolute discounting.
+    A word outside the ``shared_vocabulary`` is the unknown token in both models. Smoothing is by a
+    Dirichlet prior (MacKay and Peto, 1995). The token being scored is left out of the background
+    counts, since that model would otherwise predict every rare n-gram from itself.
 
-    A null or empty text has one token, its end. Every row is counted and scored by itself, also if
-    its id is null or repeated. With an empty target, that model is uniform. No rows give no rows.
+    A null or empty text has one token, its end, and a text of any length is scored whole. Every row
+    is counted and scored by itself, also if its id is null or repeated. With an empty target, that
+    model is uniform. No rows give no rows.
     """
-    words = shared_vocabulary(target, text_column, min_count, max_vocabulary)
-    base = _FIRST_WORD + len(words)
-    if order < 1 or base**order >= 2**63:
-        raise ValueError(f"{order}-grams of {base} different tokens do not fit into 63 bits")
-    coder = _GramCoder(docs.sparkSession.sparkContext.broadcast(words), base, order)
-
-    counted = (
-        count_items(corpus, text_column, "bigint", lambda texts: coder.grams(texts).flatten())
-        .toDF("gram", model)
-        for model, corpus in zip(_MODELS, (target, docs), strict=True)
+    spark = docs.sparkSession
+    vocabulary = shared_vocabulary(docs, target, text_column, min_count, min_share)
+    if order < 1 or vocabulary.base**order >= 2**63:
+        raise ValueError(f"{order}-grams of {vocabulary.base} tokens do not fit into 63 bits")
+    shared = spark.sparkContext.broadcast(vocabulary)
+    longer_grams = (order - 1) * sum(int(counts.sum()) for counts in vocabulary.counts.values())
+    shards = max(1, math.ceil(longer_grams / gram_counts.GRAMS_PER_SHARD))
+    # Packed counts compress so well that Spark would size these shuffles far too small.
+    partitions = int(np.clip(shards, shuffle_partitions(spark), 32 * shuffle_partitions(spark)))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, tokens in zip(batch["block"].to_pylist(), batch["tokens"], strict=True):
+                yield _Block(tokens.as_py(), shared.value, order, shards).grams.messages(number)
+
+    def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block(stored["tokens"][0].as_py(), shared.value, order, shards)
+        bits = {f"{model}_bits": block.mean_bits(answers, model) for model in MODELS}
+        return pa.table({"id": stored["ids"][0].values, "n_tokens": block.lengths, **bits})
+
+    numbered = F.monotonically_increasing_id()
+    blocks = materialize(
+        _blocks(docs.select(id_column, text_column), shared).withColumn("block", numbered)
     )
-    losses = write_scratch(_losses(write_scratch(stack(counted).fillna(0)), base, order))
-
-    frequent = _score_frequent_grams(docs[text_column], losses, coder).alias("found")
-    partial = write_scratch(
-        docs.select(docs[id_column].alias("id"), frequent).select(
-            "id", "found.*", F.monotonically_increasing_id().alias("row")
-        )
-    )
-    rare = (
-        partial.select("row", F.explode("rare_grams").alias("gram"))
-        .join(losses, "gram")
-        .groupBy("row")
-        .agg(*(F.sum(model).alias(f"rare_{model}") for model in _MODELS))
+    target_blocks = _blocks(target.select(F.lit(0), text_column), shared).select("tokens")
+    messages = stack([blocks.drop("ids"), target_blocks]).mapInArrow(send, MESSAGE_SCHEMA)
+    by_block, answers_by_block = (
+        side.repartition(partitions, "block").groupBy("block")
+        for side in (blocks, answer_messages(messages, partitions))
     )
-    target_bits, background_bits = (
-        (F.col(model) + F.coalesce(f"rare_{model}", F.lit(0.0))) / F.col("n_tokens")
-        for model in _MODELS
+    schema = StructType.fromDDL("n_tokens bigint, target_bits double, background_bits double")
+    scored = by_block.cogroup(answers_by_block).applyInArrow(
+        score, schema.add("id", blocks.schema["ids"].dataType.elementType)
     )
-    return partial.join(rare, "row", "left").select(
+    return scored.select(
         F.col("id").alias(id_column),
         "n_tokens",
-        target_bits.alias("target_bits"),
-        background_bits.alias("background_bits"),
-        (target_bits - background_bits).alias("score"),
+        "target_bits",
+        "background_bits",
+        (F.col("target_bits") - F.col("background_bits")).alias("score"),
     )
 
 
 def shared_vocabulary(
-    target: DataFrame, text_column: str, min_count: int, max_vocabulary: int
-) -> pa.Array:
-    """The words that both models know, commonest first and then in alphabetical order."""
-    counts = count_items(target, text_column, "string", lambda texts: plain_words(texts).flatten())
-    kept = counts.where(F.col("occurrences") >= min_count).orderBy(F.desc("occurrences"), "item")
-    return kept.limit(max_vocabulary).toArrow()["item"].combine_chunks().cast(pa.string())
+    docs: DataFrame, target: DataFrame, text_column: str, min_count: int, min_share: float
+) -> Vocabulary:
+    """The words with ``min_count`` occurrences and ``min_share`` of the tokens in either corpus.
 
+    They are in alphabetical order. A run of over ``MAX_WORD_BYTES`` is never taken for a word.
+    """
+    if not 0 < min_share <= 1:
+        raise ValueError(f"Expected a share above 0 and up to 1, found {min_share}")
 
-def _losses(counts: DataFrame, base: int, order: int) -> DataFrame:
-    """Each ``gram`` of the background, its ``occurrences``, and its loss in bits under each model.
+    def words_and_borders(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([plain_words(texts).flatten(), pa.repeat(_BORDER_WORD, len(texts))])
 
-    A window or a join key has at most one row per token of the vocabulary.
-    """
-    same_history = Window.partitionBy(F.expr(f"gram DIV {base}"))
-
-    def chance(model: str) -> Column:
-        count, shorter = F.col(model), F.col(f"{model}_chance")
-        total = F.sum(count).over(same_history)
-        freed = DISCOUNT * F.count_if(count > 0).over(same_history)
-        smoothed = F.try_divide(F.greatest(count - DISCOUNT, F.lit(0.0)) + freed * shorter, total)
-        return F.coalesce(smoothed, shorter)
-
-    chances = {f"{model}_chance": chance(model) for model in _MODELS}
-
-    def counts_of(length: int) -> DataFrame:
-        ending = (F.col("gram") % base**length).alias("gram")
-        return counts.groupBy(ending).agg(*(F.sum(model).alias(model) for model in _MODELS))
-
-    level = counts_of(1).withColumns(dict.fromkeys(chances, F.lit(1 / base))).withColumns(chances)
-    for length in range(2, order + 1):
-        shorter = level.select(F.col("gram").alias("ending"), *chances)
-        longer = counts_of(length).withColumn("ending", F.col("gram") % base ** (length - 1))
-        level = longer.join(shorter, "ending").withColumns(chances)
-    return level.where(F.col("background") > 0).select(
-        "gram",
-        F.col("background").alias("occurrences"),
-        *((-F.log2(f"{model}_chance")).alias(model) for model in _MODELS),
+    counted = (
+        count_items(corpus, text_column, "string", words_and_borders).toDF("word", model)
+        for model, corpus in zip(MODELS, (target, docs), strict=True)
+    )
+    counts = write_scratch(stack(counted).fillna(0))
+    sums = [F.coalesce(F.sum(model), F.lit(0)).alias(model) for model in MODELS]
+    totals = counts.agg(*sums).first()
+    borders = counts.where(F.col("word") == _BORDER_WORD).agg(*sums).first()
+    in_target, in_background = (
+        F.col(model) >= max(min_count, min_share * totals[model]) for model in MODELS
     )
+    is_word = F.octet_length("word").between(1, MAX_WORD_BYTES)
+    words = counts.where(is_word & (in_target | in_background)).select("word")
+    known = counts.join(F.broadcast(words), "word", "left_semi").groupBy("word").agg(*sums)
+    table = known.toArrow().sort_by("word")
 
+    def by_token(model: str) -> np.ndarray:
+        of_words = table[model].to_numpy()
+        unknown = totals[model] - borders[model] - of_words.sum()
+        return np.concatenate([[0, unknown, borders[model]], of_words])
 
-def _score_frequent_grams(text: Column, losses: DataFrame, coder: _GramCoder) -> Column:
-    """A text's ``n_tokens``, each model's summed loss on frequent n-grams, and ``rare_grams``."""
-    tokens = losses.agg(F.sum("occurrences")).first()[0] or 0
-    # Fewer than N n-grams can each have more than one N-th of all tokens.
-    frequent = losses.where(F.col("occurrences") > tokens / MAX_BROADCAST_GRAMS)
-    table = losses.sparkSession.sparkContext.broadcast(
-        frequent.select("gram", *_MODELS).toArrow().combine_chunks()
-    )
+    in_order = table["word"].combine_chunks().cast(pa.string())
+    return Vocabulary(in_order, {model: by_token(model) for model in MODELS})
+
+
+class _Block:
+    """The tokens of some texts, and the n-grams of two or more tokens that end at each.
+
+    An n-gram is written as one number, with a digit for each token and the predicted one last.
+    """
 
-    def start_task() -> Callable[[pa.Array], pa.Array]:
-        known = table.value["gram"].combine_chunks()
-        bits = [table.value[model].to_numpy() for model in _MODELS]
-
-        def score(texts: pa.Array) -> pa.Array:
-            grams = coder.grams(texts)
-            lengths = list_lengths(grams).astype(np.int64)
-            rows = pc.index_in(grams.values, known).fill_null(-1).to_numpy()
-            owners, is_rare = owners_of(lengths), rows < 0
-            rare_counts = np.bincount(owners[is_rare], minlength=len(texts))
-            rare = nest(grams.values.filter(is_rare), rare_counts)
-            owners, rows = owners[~is_rare], rows[~is_rare]
-            sums = (np.bincount(owners, loss[rows], len(texts)) for loss in bits)
-            columns = [lengths, *(total.astype(float) for total in sums), rare]
-            return pa.StructArray.from_arrays(columns, ["n_tokens", *_MODELS, "rare_grams"])
-
-        return score
-
-    fields = "n_tokens: bigint, target: double, background: double, rare_grams: array<bigint>"
-    return map_text(text, f"struct<{fields}>", start_task)
+    def __init__(self, packed: bytes, vocabulary: Vocabulary, order: int, shards: int) -> None:
+        self._vocabulary = vocabulary
+        self._tokens = np.frombuffer(zstandard.decompress(packed), np.int32).astype(np.int64)
+        self.lengths = np.diff(np.flatnonzero(self._tokens == _BORDER), prepend=-1)
+        self._places = ranges(np.zeros_like(self.lengths), self.lengths)
+        digits = [self._before(steps) * vocabulary.base**steps for steps in range(order)]
+        self.grams = BlockGrams(np.cumsum(digits, axis=0)[1:].ravel(), shards)
+
+    def mean_bits(self, answers: pa.Table, model: str) -> np.ndarray:
+        """The mean loss per token of each text under one model."""
+        single, own = self._vocabulary.counts[model], int(model == "background")
+        longer = self.grams.totals(answers, model).reshape(-1, len(self._tokens))
+        chances, histories = 1 / (self._vocabulary.base - 1), single.sum()
+        for counts in (single[self._tokens], *longer):
+            chances = (counts - own + PRIOR_WEIGHT * chances) / (histories - own + PRIOR_WEIGHT)
+            # An n-gram is the history of the next token, and every text has one first token.
+            histories = np.where(self._places > 0, np.roll(counts, 1), single[_BORDER])
+        return np.bincount(owners_of(self.lengths), -np.log2(chances)) / self.lengths
+
+    def _before(self, steps: int) -> np.ndarray:
+        return np.where(self._places >= steps, np.roll(self._tokens, steps), _BORDER)
+
+
+def _blocks(ids_and_texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """A row for each block of texts, with their ``ids`` and their compressed ``tokens``."""
+
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, BLOCK_BYTES):
+            tokens = vocabulary.value.tokens(batch["text"].cast(pa.string()))
+            ids = nest(batch["id"], np.array([len(batch)]))
+            yield pa.record_batch({"ids": ids, "tokens": [zstandard.compress(tokens.tobytes(), 1)]})
+
+    rows = ids_and_texts.toDF("id", "text").withColumn("text", valid_text(F.col("text")))
+    schema = StructType().add("ids", ArrayType(rows.schema["id"].dataType)).add("tokens", "binary")
+    return rows.mapInArrow(tokenise, schema)

@@ -2,21 +2,30 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
+from pyspark.sql import functions as F
 
-from quayside.llm import jobs, lm_scoring
+from quayside.llm import gram_counts, jobs
+from quayside.llm.gram_counts import BlockGrams, answer_messages
 from quayside.llm.lm_scoring import cross_entropy_difference, shared_vocabulary
 from tests.llm.corpus import awkward_rows, frame, prose, read
 from tests.support import rows_of, sort_rows
 
 
-def brute_force(rows, target, order):
+def brute_force(rows, target, order, min_share=1e-6):
     def words(text):
         return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
 
-    frequency = Counter(word for text in target for word in words(text))
-    vocabulary = {word for word, count in frequency.items() if count >= 2}
+    def common_words(texts):
+        frequency = Counter(word for text in texts for word in words(text))
+        needed = max(2, min_share * (frequency.total() + len(texts)))
+        return {word for word, n in frequency.items() if n >= needed and len(word.encode()) <= 48}
+
+    background = [text for _, text in rows]
+    vocabulary = common_words(target) | common_words(background)
 
     def grams(text):
         tokens = ["|"] * (order - 1) + [w if w in vocabulary else "?" for w in words(text)] + ["|"]
@@ -29,37 +38,39 @@ def brute_force(rows, target, order):
                 after[gram[start:-1]][gram[-1]] += 1
         return {history: (counts, counts.total()) for history, counts in after.items()}
 
-    def bits(model, gram):
+    def bits(gram, model, left_out):
         chance = 1 / (len(vocabulary) + 2)
         for history in (gram[start:-1] for start in reversed(range(order))):
             if history in model:
                 counts, total = model[history]
-                chance = (max(counts[gram[-1]] - 0.7, 0) + 0.7 * len(counts) * chance) / total
+                chance = (counts[gram[-1]] - left_out + 50 * chance) / (total - left_out + 50)
         return -math.log2(chance)
 
-    models = fit(target), fit(text for _, text in rows)
+    models = (fit(target), 0), (fit(background), 1)
     for doc_id, text in rows:
         own = grams(text)
-        inside, outside = (sum(bits(model, gram) for gram in own) / len(own) for model in models)
+        inside, outside = (sum(bits(gram, *model) for gram in own) / len(own) for model in models)
         yield doc_id, len(own), inside, outside, inside - outside
 
 
-def assert_equals_brute_force(found, rows, target, order):
-    wanted = sort_rows(brute_force(rows, target, order))
+def assert_equals_brute_force(found, rows, target, *settings):
+    wanted = sort_rows(brute_force(rows, target, *settings))
     assert rows_of(found) == [pytest.approx(row, abs=1e-9) for row in wanted]
 
 
-@pytest.mark.parametrize(("order", "broadcast_grams"), [(1, 10**6), (2, 1), (3, 2000)])
-def test_scores_are_exact_however_many_grams_are_broadcast(
-    spark, monkeypatch, order, broadcast_grams
+@pytest.mark.parametrize(
+    ("order", "min_share", "shard_size"), [(1, 1e-6, 10**6), (2, 1e-3, 50), (3, 1e-6, 2000)]
+)
+def test_scores_are_exact_however_many_shards_hold_the_counts(
+    spark, monkeypatch, order, min_share, shard_size
 ):
-    monkeypatch.setattr(lm_scoring, "MAX_BROADCAST_GRAMS", broadcast_grams)
+    monkeypatch.setattr(gram_counts, "GRAMS_PER_SHARD", shard_size)
     rng = random.Random(10)
     target = [None, "", *(prose(rng, 40) for _ in range(20))]
     rows = awkward_rows([target[2], *(prose(rng, 50) for _ in range(30))])
-    docs = frame(spark, rows)
-    found = cross_entropy_difference(docs, frame(spark, enumerate(target)), order=order)
-    assert_equals_brute_force(found, rows, target, order)
+    tables = frame(spark, rows), frame(spark, enumerate(target))
+    found = cross_entropy_difference(*tables, order=order, min_share=min_share)
+    assert_equals_brute_force(found, rows, target, order, min_share)
     if order > 1:
         assert min(found.where("n_tokens > 10").collect(), key=lambda row: row.score).doc_id == 0
 
@@ -67,15 +78,46 @@ def test_scores_are_exact_however_many_grams_are_broadcast(
 def test_empty_tables(spark):
     rows = [(1, "one two two")]
     assert cross_entropy_difference(frame(spark, []), frame(spark, rows)).collect() == []
+    assert cross_entropy_difference(frame(spark, []), frame(spark, [])).collect() == []
     found = cross_entropy_difference(frame(spark, rows), frame(spark, []))
     assert_equals_brute_force(found, rows, [], 2)
 
 
-def test_ties_for_the_last_place_in_the_vocabulary_go_by_the_alphabet(spark):
+def test_ids_may_be_text(spark):
+    rows = [("a", "one two two"), (None, "two one"), ("a", None)]
+    docs = frame(spark, rows, "name string, text string")
+    found = cross_entropy_difference(docs, docs, id_column="name")
+    assert_equals_brute_force(found, rows, [text for _, text in rows], 2)
+
+
+def test_the_vocabulary_has_the_common_words_of_both_corpora_and_all_that_tie(spark):
     target = frame(spark, [(1, "z z z c c b b a")])
-    assert shared_vocabulary(target, "text", 2, 2).to_pylist() == ["z", "b"]
+    docs = frame(spark, [(1, "y y y y x x z a"), (2, None), (3, "y y")])
+    vocabulary = shared_vocabulary(docs, target, "text", 2, 0.2)
+    assert vocabulary.words.to_pylist() == ["b", "c", "y", "z"]
+    assert vocabulary.counts["target"].tolist() == [0, 1, 1, 2, 2, 0, 3]
+    assert vocabulary.counts["background"].tolist() == [0, 3, 3, 0, 0, 6, 1]
     with pytest.raises(ValueError, match="63 bits"):
         cross_entropy_difference(target, target, order=30)
+    with pytest.raises(ValueError, match="share"):
+        cross_entropy_difference(target, target, min_share=0)
+
+
+def test_a_shard_with_more_messages_than_it_holds_at_once_gives_exact_totals(spark):
+    rng = np.random.default_rng(3)
+    size = gram_counts.GRAMS_PER_SHARD
+    # A third of every block is one n-gram.
+    blocks = {
+        number: np.append(rng.integers(1, size, size // 2), np.ones(size // 4, np.int64))
+        for number in (None, 0, 1, 2, 3)
+    }
+    sent = [BlockGrams(grams, 1).messages(number) for number, grams in blocks.items()]
+    messages = spark.createDataFrame(pa.Table.from_batches(sent))
+    answers = answer_messages(messages, 2).where(F.col("block") == 2).toArrow()
+    corpora = {"target": blocks.pop(None), "background": np.concatenate(list(blocks.values()))}
+    for model, grams in corpora.items():
+        wanted = np.bincount(grams, minlength=size)[blocks[2]]
+        assert np.array_equal(BlockGrams(blocks[2], 1).totals(answers, model), wanted)
 
 
 def test_the_job_equals_brute_force(spark, small_dir):
