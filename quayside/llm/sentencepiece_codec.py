@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from quayside.llm.arrays import cut_bytes, merge_lists, text_bytes
-from quayside.llm.piece_lattice import BPE, Segmenter
+from quayside.llm.piece_lattice import BPE, UNIGRAM, Segmenter
 from quayside.llm.texts import WordCache, map_text, once_per_worker
 
 # How SentencePiece writes a space inside a piece, and the unknown piece in decoded text.
@@ -42,7 +42,7 @@ class PieceModel:
     algorithm: str
 
     @classmethod
-    def load(cls, model_file: str, algorithm: str = BPE) -> PieceModel:
+    def load(cls, model_file: str) -> PieceModel:
         """Read a model file. One that this codec would not encode faithfully is an error."""
         source = SentencePieceProcessor(model_file=model_file)
         byte_ids = tuple(source.piece_to_id(f"<0x{byte:02X}>") for byte in range(256))
@@ -66,7 +66,7 @@ class PieceModel:
                 surfaces.append(text.encode())
         if any(" " in text.lstrip(" ") for text in pieces):
             raise ValueError(f"{model_file} has pieces that span several words")
-        return cls(pieces, byte_ids, tuple(surfaces), algorithm)
+        return cls(pieces, byte_ids, tuple(surfaces), _algorithm_of(source))
 
     def encode(self, spark: SparkSession, text: Column) -> Column:
         """The ids of a whole text of any length. A null or empty text has none.
@@ -91,6 +91,14 @@ class PieceModel:
         return F.regexp_replace(F.make_valid_utf8(joined), r"\A ", "").alias("decoded")
 
 
+def _algorithm_of(source: SentencePieceProcessor) -> str:
+    """The library does not say what kind a model is, but ranks segmentations only for unigram."""
+    try:
+        return UNIGRAM if source.nbest_encode_as_ids("a", 2) else BPE
+    except RuntimeError:
+        return BPE
+
+
 def _encoder(
     pieces: Mapping[str, tuple[int, float]], byte_ids: tuple[int, ...], algorithm: str
 ) -> Callable[[pa.Array], pa.Array]:

@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -7,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from quayside.llm import jobs
 from quayside.llm.piece_lattice import BPE, UNIGRAM, Segmenter
 from quayside.llm.sentencepiece_codec import PieceModel
-from tests.llm.corpus import awkward_rows, frame, plan_of, read, vocabulary_file
+from tests.llm.corpus import ODD_TEXTS, awkward_rows, frame, plan_of, prose, read, vocabulary_file
 from tests.support import evaluate, rows_of, sort_rows
 
 
@@ -58,6 +60,20 @@ def test_awkward_rows_encode_like_the_library_and_come_back(spark, model, librar
     assert rows_of(docs.select("doc_id", ids, model.decode(ids))) == sort_rows(wanted)
 
 
+def test_a_unigram_model_is_recognised_and_encodes_like_the_library(spark, library, tmp_path):
+    # Made up for the test: the same pieces and scores, with a field added that says unigram.
+    model_file = tmp_path / "unigram.model"
+    model_file.write_bytes(library.serialized_model_proto() + b"\x12\x02\x18\x01")
+    model = PieceModel.load(str(model_file))
+    assert model.algorithm == UNIGRAM
+    rows = list(enumerate([*ODD_TEXTS, prose(random.Random(4), 60)]))
+    unigram = SentencePieceProcessor(model_file=str(model_file))
+    assert unigram.encode(rows[-1][1]) != library.encode(rows[-1][1])
+    docs = frame(spark, rows)
+    found = rows_of(docs.select("doc_id", model.encode(spark, docs.text)))
+    assert found == [(n, unigram.encode(text or "")) for n, text in rows]
+
+
 def test_decoding_odd_ids(spark, model, library):
     hello, half_a_character = library.encode("Hello"), model.byte_ids[0xC3]
     arrays = [None, [], [1, *hello, 2], [*hello, None, -1, 10**6], [*hello, 0], [half_a_character]]
