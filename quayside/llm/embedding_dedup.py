@@ -47,6 +47,9 @@ def embedding_components(
     are equally long and, with a ``scope_column``, their values in it are equal and not null. The
     row with the smallest id represents its component and is kept.
 
+    A cell is home to about ``cell_size`` distinct vectors of one scope. Smaller cells mean fewer
+    cosines but more visits.
+
     A ``reach`` of 1 finds every link. A lower one visits fewer cells, and loses only pairs that
     differ mostly across a border, which in many dimensions are rare. Since visits are shuffled,
     about 4 over the square root of the dimensions is the economical choice for long vectors.
@@ -75,8 +78,9 @@ def embedding_components(
         .dropna(subset="identity")
     )
     margin = reach * math.sqrt(2 - 2 * min_cosine) / 2
+    centroids = fit_centroids(nodes, round(cell_size * _effective_scopes(nodes)))
     found = materialize(
-        _tiles(nodes, fit_centroids(nodes, cell_size), margin)
+        _tiles(nodes, centroids, margin)
         .groupBy(*_CELL, "low", "high")
         .applyInArrow(lambda tile: _compare(tile, min_cosine), "a bigint, b bigint, links bigint")
     )
@@ -106,6 +110,12 @@ def _identity(vector: Column, scope: Column) -> Column:
     return F.when(is_usable, F.array(F.xxhash64(scope, vector), F.xxhash64(vector, scope)))
 
 
+def _effective_scopes(nodes: DataFrame) -> float:
+    """How many scopes of equal size would hold as many pairs as the actual ones do."""
+    size = F.col("count").cast("double")
+    return nodes.groupBy("scope").count().agg(F.sum(size) ** 2 / F.sum(size**2)).first()[0] or 1.0
+
+
 def _tiles(nodes: DataFrame, centroids: np.ndarray, margin: float) -> DataFrame:
     """Each node once for every tile that it is in: a cell, and a ``low`` and a ``high`` part."""
     shared = nodes.sparkSession.sparkContext.broadcast(centroids)
@@ -118,18 +128,24 @@ def _tiles(nodes: DataFrame, centroids: np.ndarray, margin: float) -> DataFrame:
         {"dimensions": F.size("vector"), "cells": cells_of("vector")}
     )
     visits = write_scratch(placed).withColumn("cell", F.explode("cells"))
+    at_home = F.col("cell") == F.col("cells")[0]
     crowded = (
         visits.groupBy(*_CELL)
-        .agg(F.ceil(F.count("*") / PART_SIZE).alias("parts"))
-        .where(F.col("parts") > 1)
+        .agg(F.count_if(at_home).alias("residents"), F.count_if(~at_home).alias("visitors"))
+        .where(F.col("residents") + F.col("visitors") > 2 * PART_SIZE)
     )
-    parts = F.coalesce("parts", F.lit(1))
+    home_parts = F.greatest(F.ceil(F.col("residents") / PART_SIZE), F.lit(1))
+    visitor_parts = F.coalesce(F.ceil(F.col("visitors") / PART_SIZE), F.lit(0))
+    # Visitors are never compared with each other, so their parts meet only those of the residents.
+    is_set_apart, lot = ~at_home & (visitor_parts > 0), F.xxhash64("node")
+    part = F.when(is_set_apart, home_parts + F.pmod(lot, visitor_parts))
+    met = F.when(is_set_apart, home_parts).otherwise(home_parts + visitor_parts)
     return (
         lookup_join(visits, crowded, _CELL)
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("part", part.otherwise(F.pmod(lot, home_parts)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("parts", "other")
+        .drop("residents", "visitors", "other")
     )
 
 
