@@ -19,12 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import bounded, list_lengths, nest
+from quayside.llm.arrays import (
+    bounded,
+    cut_bytes,
+    list_lengths,
+    nest,
+    offsets_of,
+    ranges,
+    text_bytes,
+)
 
 MODELS = ("target", "background")
 
 # A message from the target corpus has no block, and gets no answer.
-MESSAGE_SCHEMA = "block bigint, shard bigint, grams array<bigint>, counts array<int>"
+MESSAGE_SCHEMA = "block bigint, shard bigint, grams binary, counts array<int>"
 _ANSWER_SCHEMA = "block bigint, shard bigint, target array<bigint>, background array<bigint>"
 
 # About the most distinct n-grams in a shard. Adding them up takes some 100 bytes for each.
@@ -33,25 +41,38 @@ GRAMS_PER_SHARD = 1_000_000
 # 2^64 over the golden ratio, the multiplier of Fibonacci hashing.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
+# The least numbers that take two, three and more bytes of seven bits.
+_BYTE_STEPS = np.array([2**bits for bits in range(7, 64, 7)], np.uint64)
+
+
+def as_grams(numbers: np.ndarray, width: int) -> np.ndarray:
+    """One sortable item for each n-gram, where each is written as ``width`` 64-bit numbers."""
+    return numbers if width == 1 else numbers.view(f"V{8 * width}")
+
 
 class BlockGrams:
-    """The n-grams of one block, given as 64-bit numbers with repeats."""
+    """The n-grams of one block, given ``as_grams`` with repeats."""
 
     def __init__(self, grams: np.ndarray, shards: int) -> None:
         self._grams, self._places, self._counts = np.unique(
             grams, return_inverse=True, return_counts=True
         )
-        self._shards = (self._grams.view(np.uint64) * _SCRAMBLE >> 32).astype(np.int64) % shards
+        self._width = grams.itemsize // 8
+        hashes = np.zeros(len(self._grams), np.uint64)
+        for numbers in self._grams.view(np.uint64).reshape(-1, self._width).T:
+            hashes = (hashes + numbers) * _SCRAMBLE
+        self._shards = (hashes >> 32).astype(np.int64) % shards
         self._order = np.argsort(self._shards, kind="stable")
 
     def messages(self, block: int | None) -> pa.RecordBatch:
         """One row for each shard that owns any of the n-grams."""
         shards, sizes = np.unique(self._shards, return_counts=True)
+        numbers = self._grams[self._order].view(np.uint64).reshape(-1, self._width)
         return pa.record_batch(
             {
                 "block": pa.repeat(pa.scalar(block, pa.int64()), len(shards)),
                 "shard": shards,
-                "grams": nest(self._grams[self._order], sizes),
+                "grams": _packed(numbers, sizes),
                 "counts": nest(self._counts[self._order].astype(np.int32), sizes),
             }
         )
@@ -77,16 +98,16 @@ def answer_messages(messages: DataFrame, partitions: int) -> DataFrame:
 
 
 class _Shard:
-    """The running counts of a shard, as rows of n-grams, target counts and background counts."""
+    """The running counts of a shard, in parts of n-grams, target counts and background counts."""
 
     def __init__(self) -> None:
-        self._parts = [np.empty((1 + len(MODELS), 0), np.int64)]
+        self._parts: list[tuple[np.ndarray, ...]] = []
         self._waiting = 0
 
     def count(self, messages: pa.RecordBatch) -> None:
-        grams, counts = (messages[name].flatten().to_numpy() for name in ("grams", "counts"))
-        in_target = np.repeat(messages["block"].is_null(), list_lengths(messages["grams"]))
-        self._parts.append(np.stack([grams, counts * in_target, counts * ~in_target]))
+        grams, counts = _grams_in(messages), messages["counts"].flatten().to_numpy()
+        in_target = np.repeat(messages["block"].is_null(), list_lengths(messages["counts"]))
+        self._parts.append((grams, counts * in_target, counts * ~in_target))
         self._waiting += len(grams)
         if self._waiting > GRAMS_PER_SHARD:
             self._add_up()
@@ -95,16 +116,47 @@ class _Shard:
         if self._waiting:
             self._add_up()
         grams, *totals = self._parts[0]
-        places = np.searchsorted(grams, messages["grams"].flatten().to_numpy())
-        found = (nest(counts[places], list_lengths(messages["grams"])) for counts in totals)
+        places = np.searchsorted(grams, _grams_in(messages))
+        found = (nest(counts[places], list_lengths(messages["counts"])) for counts in totals)
         columns = [messages["block"], messages["shard"], *found]
         return pa.record_batch(columns, names=["block", "shard", *MODELS])
 
     def _add_up(self) -> None:
-        grams, *counts = np.hstack(self._parts)
+        grams, *counts = map(np.concatenate, zip(*self._parts, strict=True))
         distinct, places = np.unique(grams, return_inverse=True)
         totals = (np.bincount(places, column).astype(np.int64) for column in counts)
-        self._parts, self._waiting = [np.stack([distinct, *totals])], 0
+        self._parts, self._waiting = [(distinct, *totals)], 0
+
+
+def _packed(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each run of n-grams as the gaps between them, which are short since a run is sorted.
+
+    A gap wraps around at 2^64. It has seven bits to a byte, and the eighth says that more follow.
+    """
+    bounds = offsets_of(sizes)
+    gaps = numbers - np.roll(numbers, 1, axis=0)
+    gaps[bounds[:-1]] = numbers[bounds[:-1]]
+    lengths = 1 + np.searchsorted(_BYTE_STEPS, gaps.ravel(), side="right")
+    data = (np.repeat(gaps.ravel(), lengths) >> _shifts(lengths)).astype(np.uint8) | 0x80
+    offsets = offsets_of(lengths)
+    data[offsets[1:] - 1] &= 0x7F
+    return cut_bytes(data, offsets[bounds * numbers.shape[1]], pa.binary())
+
+
+def _grams_in(messages: pa.RecordBatch) -> np.ndarray:
+    """The ``_packed`` n-grams of all messages end to end."""
+    data, _ = text_bytes(messages["grams"].cast(pa.binary()))
+    sizes = list_lengths(messages["counts"])
+    lengths = np.diff(np.flatnonzero(data < 0x80), prepend=-1)
+    bits = (data & 0x7F) << _shifts(lengths)
+    gaps = np.add.reduceat(bits, offsets_of(lengths)[:-1]).reshape(sizes.sum(), -1)
+    sums = np.cumsum(gaps, axis=0)
+    earlier = np.repeat((sums - gaps)[offsets_of(sizes)[:-1]], sizes, axis=0)
+    return as_grams((sums - earlier).ravel(), gaps.shape[1])
+
+
+def _shifts(lengths: np.ndarray) -> np.ndarray:
+    return 7 * ranges(np.zeros_like(lengths), lengths).view(np.uint64)
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,8 +4,9 @@ Two n-gram models with the same order, smoothing and vocabulary are counted in f
 corpus, and one on the documents themselves. A document that the target model predicts better than
 the background model is more like the target than the corpus is.
 
-Only the vocabulary is broadcast. Documents are tokenised in blocks, and ``gram_counts`` brings each
-block the corpus-wide counts of its longer n-grams. No n-gram is pruned.
+Only the common words of the vocabulary are broadcast. Documents are tokenised in blocks, a join
+brings each block its other words, and ``gram_counts`` brings it the corpus-wide counts of its
+longer n-grams. No n-gram is pruned.
 """
 
 from __future__ import annotations
@@ -21,17 +22,19 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from quayside.llm import gram_counts
 from quayside.llm.arrays import bounded, list_lengths, nest, owners_of, ranges
-from quayside.llm.gram_counts import MESSAGE_SCHEMA, MODELS, BlockGrams, answer_messages
+from quayside.llm.gram_counts import MESSAGE_SCHEMA, MODELS, BlockGrams, answer_messages, as_grams
 from quayside.llm.texts import count_items, plain_words, valid_text
+from quayside.operators.ordering import number_rows
 from quayside.operators.reshape import stack
 from quayside.session import shuffle_partitions
 from quayside.sources.storage import materialize, write_scratch
 
-# At most a million words can have this share of a corpus, which bounds the broadcast.
+# At most a million words can have this share of a corpus, which bounds the broadcast. Words that
+# are rarer or longer are joined instead.
 MIN_WORD_SHARE = 1e-6
 MAX_WORD_BYTES = 48
 
@@ -51,22 +54,37 @@ _BORDER_WORD = ""
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The words that both models know, and for each model the ``counts`` by token number."""
+    """The common ``words`` that both models know, and for each model their ``counts`` by token.
+
+    ``n_rare`` further words have the numbers after theirs. ``totals`` count each corpus's tokens.
+    """
 
     words: pa.Array
     counts: dict[str, np.ndarray]
+    n_rare: int
+    totals: dict[str, int]
+
+    @property
+    def first_rare(self) -> int:
+        """The token number after those of the common words."""
+        return _FIRST_WORD + len(self.words)
 
     @property
     def base(self) -> int:
         """One more than the highest token number."""
-        return _FIRST_WORD + len(self.words)
+        return self.first_rare + self.n_rare
 
-    def tokens(self, texts: pa.Array) -> np.ndarray:
-        """The tokens of all texts end to end, with the border after each text."""
+    def codes(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The codes of all texts end to end with the border after each, and their uncommon words.
+
+        A code is the token number, or else ``first_rare`` plus the place among the uncommon words.
+        """
         words = plain_words(texts)
-        known = pc.add(pc.index_in(words.flatten(), self.words), _FIRST_WORD)
-        tokens = known.fill_null(_UNKNOWN).to_numpy().astype(np.int32)
-        return np.insert(tokens, np.cumsum(list_lengths(words)), _BORDER)
+        common = pc.add(pc.index_in(words.flatten(), self.words), _FIRST_WORD)
+        others = words.flatten().filter(common.is_null()).dictionary_encode()
+        codes = common.fill_null(_UNKNOWN).to_numpy().astype(np.int32)
+        codes[codes == _UNKNOWN] = self.first_rare + others.indices.to_numpy()
+        return np.insert(codes, np.cumsum(list_lengths(words)), _BORDER), others.dictionary
 
 
 def cross_entropy_difference(
@@ -84,42 +102,42 @@ def cross_entropy_difference(
     second: lower is more like the target. Tokens are all lower-cased words of a text, and its end.
     A word outside the ``shared_vocabulary`` is the unknown token in both models. Smoothing is by a
     Dirichlet prior (MacKay and Peto, 1995). The token being scored is left out of the background
-    counts, since that model would otherwise predict every rare n-gram from itself.
+    counts, since that model would otherwise predict every rare n-gram from itself. ``min_share``
+    only chooses which words are broadcast, and has no effect on the result.
 
     A null or empty text has one token, its end, and a text of any length is scored whole. Every row
     is counted and scored by itself, also if its id is null or repeated. With an empty target, that
     model is uniform. No rows give no rows.
     """
+    if order < 1:
+        raise ValueError(f"Expected an order of at least 1, found {order}")
     spark = docs.sparkSession
-    vocabulary = shared_vocabulary(docs, target, text_column, min_count, min_share)
-    if order < 1 or vocabulary.base**order >= 2**63:
-        raise ValueError(f"{order}-grams of {vocabulary.base} tokens do not fit into 63 bits")
+    vocabulary, rare_words = shared_vocabulary(docs, target, text_column, min_count, min_share)
     shared = spark.sparkContext.broadcast(vocabulary)
-    longer_grams = (order - 1) * sum(int(counts.sum()) for counts in vocabulary.counts.values())
+    longer_grams = (order - 1) * sum(vocabulary.totals.values())
     shards = max(1, math.ceil(longer_grams / gram_counts.GRAMS_PER_SHARD))
     # Packed counts compress so well that Spark would size these shuffles far too small.
     partitions = int(np.clip(shards, shuffle_partitions(spark), 32 * shuffle_partitions(spark)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, tokens in zip(batch["block"].to_pylist(), batch["tokens"], strict=True):
-                yield _Block(tokens.as_py(), shared.value, order, shards).grams.messages(number)
+            for row, number in enumerate(batch["block"].to_pylist()):
+                block = _Block(batch.slice(row, 1), shared.value, order, shards)
+                yield block.grams.messages(number)
 
     def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(stored["tokens"][0].as_py(), shared.value, order, shards)
+        block = _Block(stored, shared.value, order, shards)
         bits = {f"{model}_bits": block.mean_bits(answers, model) for model in MODELS}
         return pa.table({"id": stored["ids"][0].values, "n_tokens": block.lengths, **bits})
 
-    numbered = F.monotonically_increasing_id()
-    blocks = materialize(
-        _blocks(docs.select(id_column, text_column), shared).withColumn("block", numbered)
-    )
-    target_blocks = _blocks(target.select(F.lit(0), text_column), shared).select("tokens")
-    messages = stack([blocks.drop("ids"), target_blocks]).mapInArrow(send, MESSAGE_SCHEMA)
-    by_block, answers_by_block = (
-        side.repartition(partitions, "block").groupBy("block")
-        for side in (blocks, answer_messages(messages, partitions))
+    blocks, target_blocks = (
+        _blocks(rows, shared, rare_words, partitions)
+        for rows in (docs.select(id_column, text_column), target.select(F.lit(0), text_column))
     )
+    # Sending and scoring read the same columns of the blocks, so that one shuffle serves both.
+    messages = stack([blocks, target_blocks.drop("block", "ids")]).mapInArrow(send, MESSAGE_SCHEMA)
+    answers = answer_messages(messages, partitions).repartition(partitions, "block")
+    by_block, answers_by_block = blocks.groupBy("block"), answers.groupBy("block")
     schema = StructType.fromDDL("n_tokens bigint, target_bits double, background_bits double")
     scored = by_block.cogroup(answers_by_block).applyInArrow(
         score, schema.add("id", blocks.schema["ids"].dataType.elementType)
@@ -135,10 +153,11 @@ def cross_entropy_difference(
 
 def shared_vocabulary(
     docs: DataFrame, target: DataFrame, text_column: str, min_count: int, min_share: float
-) -> Vocabulary:
-    """The words with ``min_count`` occurrences and ``min_share`` of the tokens in either corpus.
+) -> tuple[Vocabulary, DataFrame]:
+    """All words with ``min_count`` occurrences in either corpus: the common ones, and the rest.
 
-    They are in alphabetical order. A run of over ``MAX_WORD_BYTES`` is never taken for a word.
+    Common words have ``min_share`` of the tokens in either corpus and at most ``MAX_WORD_BYTES``,
+    and are in alphabetical order. The table has each other ``word``, its ``token`` and its counts.
     """
     if not 0 < min_share <= 1:
         raise ValueError(f"Expected a share above 0 and up to 1, found {min_share}")
@@ -150,65 +169,110 @@ def shared_vocabulary(
         count_items(corpus, text_column, "string", words_and_borders).toDF("word", model)
         for model, corpus in zip(MODELS, (target, docs), strict=True)
     )
-    counts = write_scratch(stack(counted).fillna(0))
     sums = [F.coalesce(F.sum(model), F.lit(0)).alias(model) for model in MODELS]
-    totals = counts.agg(*sums).first()
-    borders = counts.where(F.col("word") == _BORDER_WORD).agg(*sums).first()
+    counts = write_scratch(stack(counted).groupBy("word").agg(*sums))
+    is_border = F.col("word") == _BORDER_WORD
+    is_known = F.greatest(*MODELS) >= min_count
+    totals, borders, unknown = (
+        rows.agg(*sums).first()
+        for rows in (counts, counts.where(is_border), counts.where(~is_border & ~is_known))
+    )
     in_target, in_background = (
-        F.col(model) >= max(min_count, min_share * totals[model]) for model in MODELS
+        F.col(model) >= max(1, min_count, min_share * totals[model]) for model in MODELS
     )
-    is_word = F.octet_length("word").between(1, MAX_WORD_BYTES)
-    words = counts.where(is_word & (in_target | in_background)).select("word")
-    known = counts.join(F.broadcast(words), "word", "left_semi").groupBy("word").agg(*sums)
-    table = known.toArrow().sort_by("word")
-
-    def by_token(model: str) -> np.ndarray:
-        of_words = table[model].to_numpy()
-        unknown = totals[model] - borders[model] - of_words.sum()
-        return np.concatenate([[0, unknown, borders[model]], of_words])
-
+    is_common = (in_target | in_background) & (F.octet_length("word") <= MAX_WORD_BYTES)
+    known = counts.where(~is_border & is_known)
+    table = known.where(is_common).toArrow().sort_by("word")
+    rare = known.where(~is_common)
+    token = F.col("token") + (_FIRST_WORD + len(table) - 1)
+    numbered = number_rows(rare, ["word"], "token").withColumn("token", token)
+    by_token = {
+        model: np.concatenate([[0, unknown[model], borders[model]], table[model].to_numpy()])
+        for model in MODELS
+    }
     in_order = table["word"].combine_chunks().cast(pa.string())
-    return Vocabulary(in_order, {model: by_token(model) for model in MODELS})
+    return Vocabulary(in_order, by_token, rare.count(), totals.asDict()), numbered
 
 
 class _Block:
-    """The tokens of some texts, and the n-grams of two or more tokens that end at each.
+    """The tokens of one row of ``_blocks``, and the n-grams of two or more tokens that end at each.
 
-    An n-gram is written as one number, with a digit for each token and the predicted one last.
+    An n-gram is written with a digit for each token, in as many 64-bit numbers as that takes.
     """
 
-    def __init__(self, packed: bytes, vocabulary: Vocabulary, order: int, shards: int) -> None:
+    def __init__(
+        self, row: pa.RecordBatch | pa.Table, vocabulary: Vocabulary, order: int, shards: int
+    ) -> None:
         self._vocabulary = vocabulary
-        self._tokens = np.frombuffer(zstandard.decompress(packed), np.int32).astype(np.int64)
+        self._codes = np.frombuffer(zstandard.decompress(row["codes"][0].as_py()), np.int32)
+        self._rare = row["rare"][0].values
+        self._tokens = self._look_up(np.arange(vocabulary.first_rare), "token")
         self.lengths = np.diff(np.flatnonzero(self._tokens == _BORDER), prepend=-1)
         self._places = ranges(np.zeros_like(self.lengths), self.lengths)
-        digits = [self._before(steps) * vocabulary.base**steps for steps in range(order)]
-        self.grams = BlockGrams(np.cumsum(digits, axis=0)[1:].ravel(), shards)
+        self.grams = BlockGrams(self._longer_grams(order), shards)
 
     def mean_bits(self, answers: pa.Table, model: str) -> np.ndarray:
         """The mean loss per token of each text under one model."""
         single, own = self._vocabulary.counts[model], int(model == "background")
         longer = self.grams.totals(answers, model).reshape(-1, len(self._tokens))
-        chances, histories = 1 / (self._vocabulary.base - 1), single.sum()
-        for counts in (single[self._tokens], *longer):
+        chances, histories = 1 / (self._vocabulary.base - 1), self._vocabulary.totals[model]
+        for counts in (self._look_up(single, model), *longer):
             chances = (counts - own + PRIOR_WEIGHT * chances) / (histories - own + PRIOR_WEIGHT)
             # An n-gram is the history of the next token, and every text has one first token.
             histories = np.where(self._places > 0, np.roll(counts, 1), single[_BORDER])
         return np.bincount(owners_of(self.lengths), -np.log2(chances)) / self.lengths
 
+    def _look_up(self, common: np.ndarray, field: str) -> np.ndarray:
+        """For each code its value in ``common``, its rare word's ``field``, or that of unknown."""
+        by_code = np.full(max(len(common), self._codes.max() + 1), common[_UNKNOWN])
+        by_code[: len(common)] = common
+        if self._rare is not None:
+            places = self._rare.field("place").to_numpy()
+            by_code[len(common) + places] = self._rare.field(field).to_numpy()
+        return by_code[self._codes]
+
+    def _longer_grams(self, order: int) -> np.ndarray:
+        base = self._vocabulary.base
+        digits = max(count for count in range(1, order + 1) if base**count < 2**63)
+        width = math.ceil(order / digits)
+        grams = np.zeros((order, len(self._tokens), width), np.int64)
+        for steps in range(order):
+            number, digit = divmod(steps, digits)
+            grams[steps:, :, number] += self._before(steps) * base**digit
+        return as_grams(grams[1:].ravel(), width)
+
     def _before(self, steps: int) -> np.ndarray:
         return np.where(self._places >= steps, np.roll(self._tokens, steps), _BORDER)
 
 
-def _blocks(ids_and_texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """A row for each block of texts, with their ``ids`` and their compressed ``tokens``."""
+def _blocks(
+    ids_and_texts: DataFrame, vocabulary: Broadcast, rare_words: DataFrame, partitions: int
+) -> DataFrame:
+    """A row for each ``block`` of texts, with their ``ids`` and their compressed ``codes``.
+
+    ``rare`` has the token and counts of each uncommon word that is in the vocabulary, or is null if
+    there is none. A block asks once for a word, however often it holds it.
+    """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, BLOCK_BYTES):
-            tokens = vocabulary.value.tokens(batch["text"].cast(pa.string()))
-            ids = nest(batch["id"], np.array([len(batch)]))
-            yield pa.record_batch({"ids": ids, "tokens": [zstandard.compress(tokens.tobytes(), 1)]})
+            codes, others = vocabulary.value.codes(batch["text"].cast(pa.string()))
+            ids, words = (nest(items, np.array([len(items)])) for items in (batch["id"], others))
+            packed = [zstandard.compress(codes.tobytes(), 1)]
+            yield pa.record_batch({"ids": ids, "codes": packed, "words": words})
 
     rows = ids_and_texts.toDF("id", "text").withColumn("text", valid_text(F.col("text")))
-    schema = StructType().add("ids", ArrayType(rows.schema["id"].dataType)).add("tokens", "binary")
-    return rows.mapInArrow(tokenise, schema)
+    schema = StructType().add("ids", ArrayType(rows.schema["id"].dataType)).add("codes", "binary")
+    coded = rows.mapInArrow(tokenise, schema.add("words", ArrayType(StringType())))
+    blocks = materialize(coded.withColumn("block", F.monotonically_increasing_id()))
+    # Both sides of these joins grow with the corpus, far beyond Spark's estimates of them.
+    found = (
+        blocks.select("block", F.posexplode("words").alias("place", "word"))
+        .join(rare_words.hint("merge"), "word")
+        .select("block", F.struct("place", "token", *MODELS).alias("rare"))
+        .repartition(partitions, "block")
+        .groupBy("block")
+        .agg(F.collect_list("rare").alias("rare"))
+    )
+    dealt = blocks.drop("words").repartition(partitions, "block")
+    return dealt.join(found.hint("merge"), "block", "left")

@@ -15,17 +15,16 @@ from tests.llm.corpus import awkward_rows, frame, prose, read
 from tests.support import rows_of, sort_rows
 
 
-def brute_force(rows, target, order, min_share=1e-6):
+def brute_force(rows, target, order):
     def words(text):
         return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
 
-    def common_words(texts):
+    def repeated_words(texts):
         frequency = Counter(word for text in texts for word in words(text))
-        needed = max(2, min_share * (frequency.total() + len(texts)))
-        return {word for word, n in frequency.items() if n >= needed and len(word.encode()) <= 48}
+        return {word for word, n in frequency.items() if n >= 2}
 
     background = [text for _, text in rows]
-    vocabulary = common_words(target) | common_words(background)
+    vocabulary = repeated_words(target) | repeated_words(background)
 
     def grams(text):
         tokens = ["|"] * (order - 1) + [w if w in vocabulary else "?" for w in words(text)] + ["|"]
@@ -70,11 +69,32 @@ def test_scores_are_exact_however_many_shards_hold_the_counts(
     rows = awkward_rows([target[2], *(prose(rng, 50) for _ in range(30))])
     tables = frame(spark, rows), frame(spark, enumerate(target))
     found = cross_entropy_difference(*tables, order=order, min_share=min_share)
-    assert_equals_brute_force(found, rows, target, order, min_share)
+    assert_equals_brute_force(found, rows, target, order)
     if order > 1:
         assert min(found.where("n_tokens > 10").collect(), key=lambda row: row.score).doc_id == 0
 
 
+def test_a_word_used_twice_among_millions_is_modelled(spark):
+    rows = [(1, "seldom"), (2, "once"), (3, "seldom"), (4, "ka " * 2_100_000)]
+    found = cross_entropy_difference(frame(spark, rows), frame(spark, [(1, "seldom ka ka")]))
+    scores = dict(rows_of(found, "doc_id", "target_bits"))
+    assert scores[1] < scores[2]
+
+
+@pytest.mark.parametrize(("order", "min_share"), [(2, 1), (3, 0.01), (30, 0.01)])
+def test_rare_words_long_words_and_long_grams_are_counted_exactly(
+    spark, monkeypatch, order, min_share
+):
+    monkeypatch.setattr(gram_counts, "GRAMS_PER_SHARD", 1000)
+    rng = random.Random(11)
+    target = [prose(rng, 40) for _ in range(10)]
+    texts = [target[0], *(f"{prose(rng, 50)} {'lo' * 40}" for _ in range(20))]
+    rows = list(enumerate([*texts, *texts[:3]]))
+    tables = frame(spark, rows), frame(spark, enumerate(target))
+    found = cross_entropy_difference(*tables, order=order, min_share=min_share)
+    assert_equals_brute_force(found, rows, target, order)
+
+
 def test_empty_tables(spark):
     rows = [(1, "one two two")]
     assert cross_entropy_difference(frame(spark, []), frame(spark, rows)).collect() == []
@@ -93,12 +113,14 @@ def test_ids_may_be_text(spark):
 def test_the_vocabulary_has_the_common_words_of_both_corpora_and_all_that_tie(spark):
     target = frame(spark, [(1, "z z z c c b b a")])
     docs = frame(spark, [(1, "y y y y x x z a"), (2, None), (3, "y y")])
-    vocabulary = shared_vocabulary(docs, target, "text", 2, 0.2)
+    vocabulary, rare_words = shared_vocabulary(docs, target, "text", 2, 0.2)
     assert vocabulary.words.to_pylist() == ["b", "c", "y", "z"]
     assert vocabulary.counts["target"].tolist() == [0, 1, 1, 2, 2, 0, 3]
-    assert vocabulary.counts["background"].tolist() == [0, 3, 3, 0, 0, 6, 1]
-    with pytest.raises(ValueError, match="63 bits"):
-        cross_entropy_difference(target, target, order=30)
+    assert vocabulary.counts["background"].tolist() == [0, 1, 3, 0, 0, 6, 1]
+    assert rows_of(rare_words, "word", "token", "target", "background") == [("x", 7, 0, 2)]
+    assert (vocabulary.base, vocabulary.totals) == (8, {"target": 9, "background": 13})
+    with pytest.raises(ValueError, match="order"):
+        cross_entropy_difference(target, target, order=0)
     with pytest.raises(ValueError, match="share"):
         cross_entropy_difference(target, target, min_share=0)
 
