@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import re
-import sys
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import filterfalse
@@ -50,9 +49,6 @@ _IMPLIED_ENDS = {
 }
 _PAGE_TAGS = frozenset(("html", "head", "body"))
 
-# As in browsers, tags nested deeper than this add no level. Their text is kept.
-_MAX_DEPTH = 256
-
 # Text counts this much less for each plain container between it and the one being scored.
 _DECAY = 0.6
 _LANDMARK_BONUS = {"article": 2.0, "main": 1.2}
@@ -85,22 +81,34 @@ def generalised(path: str) -> str:
 
 @dataclass(eq=False)
 class Element:
-    """An element with the amounts of text in it, and its ``path`` of containers and classes.
+    """An element with the amounts of text in it, and the ``step`` that it adds to the path.
 
-    ``landmark`` is "article" or "main" if its tag or its ARIA role says so.
+    ``landmark`` is "article" or "main" if its tag or its ARIA role says so. ``block_depth`` is the
+    depth of the innermost block that it is or lies in.
     """
 
     tag: str
     parent: Element | None
-    path: str
+    step: str
     is_furniture: bool = False
     landmark: str | None = None
+    in_landmark: bool = False
+    block_depth: int = 0
     has_headline: bool = False
     links: int = 0
     prose: int = 0
     own_prose: int = 0
     score: float = 0.0
 
+    @property
+    def path(self) -> str:
+        """The containers and classes down to here. Storing all would take quadratic space."""
+        steps, element = [], self
+        while element:
+            steps.append(element.step)
+            element = element.parent
+        return "".join(reversed(steps))
+
 
 @dataclass
 class Outline:
@@ -128,11 +136,13 @@ class Outline:
 
         A ``div`` or cell without a name may be anything, and has none.
         """
-        found = [one for one in self._containers() if path in (one.path, generalised(one.path))]
+        on_path = self._on(path) | self._on(path, generalised)
+        found = [one for one in self._containers() if one in on_path]
         best = max(found, key=lambda element: element.score, default=None)
-        if path.endswith((">div", ">td")):
+        if best is None or path.endswith((">div", ">td")):
             return [one for one in found if one is best]
-        return [one for one in found if one.path == best.path]
+        namesakes = self._on(best.path)
+        return [one for one in found if one in namesakes]
 
     def text(self, containers: Sequence[Element]) -> str:
         """The blocks in ``containers`` without furniture, one to a line and in page order."""
@@ -143,6 +153,16 @@ class Outline:
         joined = ("".join(run for owner, run in block if owner in inside) for block in self.blocks)
         return "\n".join(filter(None, (" ".join(block.split()) for block in joined)))
 
+    def _on(self, path: str, form: Callable[[str], str] = str) -> set[Element]:
+        """The elements whose steps, each in the given ``form``, spell ``path``."""
+        matched = {None: 0}
+        for element in self.elements:
+            if (start := matched.get(element.parent)) is not None:
+                step = element.step and form(element.step)
+                if path.startswith(step, start):
+                    matched[element] = start + len(step)
+        return {element for element, end in matched.items() if element and end == len(path)}
+
     def _containers(self) -> list[Element]:
         root, *others = self.elements
         return [root, *(one for one in others if one.tag in CONTAINERS and not one.is_furniture)]
@@ -179,11 +199,15 @@ class Outline:
 
 
 class _Reader:
-    """Fills an ``Outline`` while keeping the stack of open elements."""
+    """Fills an ``Outline`` while keeping the stack of open elements.
+
+    The stack is indexed by tag and never searched, so a tag costs the same at any depth.
+    """
 
     def __init__(self, outline: Outline) -> None:
         self._outline = outline
         self._open = outline.elements[:1]
+        self._depths: dict[str, list[int]] = defaultdict(list)
 
     def read(self, html: str) -> None:
         position = 0
@@ -212,26 +236,27 @@ class _Reader:
         if tag in BLOCKS:
             while self._close({"p", *_IMPLIED_ENDS.get(tag, ())}, across_blocks=False):
                 pass
-        if len(self._open) > _MAX_DEPTH:
-            return
         attributes = {
             name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)
         }
         classes = list(filterfalse(_STATE_CLASS.match, attributes.get("class", "").split()))
         ids = attributes.get("id", "").split()
         parent = self._open[-1]
-        path = parent.path
+        step = ""
         if tag in CONTAINERS:
             names = sorted(set(map(str.lower, classes or ids)))
-            path = sys.intern(".".join([f"{path}>{tag}", *names]))
+            step = ".".join([f">{tag}", *names])
         # The id of a heading or paragraph is an anchor made from its text, not a name for its role.
         names = classes + ids if tag in CONTAINERS or tag in ("ol", "ul", "table") else classes
         roles = attributes.get("role", "").lower().split()
         is_furniture = _is_hidden(attributes) or self._is_furniture(tag, roles, names)
         landmark = next(filter(_LANDMARK_BONUS.get, (tag, *roles)), None)
-        element = Element(tag, parent, path, is_furniture, landmark)
+        element = Element(tag, parent, step, is_furniture, landmark)
+        element.in_landmark = bool(landmark) or parent.in_landmark
+        element.block_depth = len(self._open) if tag in BLOCKS else parent.block_depth
         element.has_headline, element.links = tag == "h1" or landmark == "main", int(tag == "a")
         self._outline.elements.append(element)
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
 
     def _is_furniture(self, tag: str, roles: list[str], names: list[str]) -> bool:
@@ -240,7 +265,7 @@ class _Reader:
             "header" in (tag, *words)
             and _ARTICLE_WORDS.isdisjoint(words)
             and tag in CONTAINERS
-            and not any(element.landmark for element in self._open)
+            and not self._open[-1].in_landmark
         )
         return (
             is_site_header
@@ -252,14 +277,15 @@ class _Reader:
 
     def _close(self, tags: set[str], across_blocks: bool) -> bool:
         """End the innermost open element with one of ``tags``, and all that is open inside it."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            tag = self._open[depth].tag
-            if tag in tags:
-                del self._open[depth:]
-                return True
-            if tag in BLOCKS and not across_blocks:
-                break
-        return False
+        depth = 0
+        for tag in tags:
+            if depths := self._depths.get(tag):
+                depth = max(depth, depths[-1])
+        if not depth or (depth < self._open[-1].block_depth and not across_blocks):
+            return False
+        while len(self._open) > depth:
+            self._depths[self._open.pop().tag].pop()
+        return True
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -81,6 +81,18 @@ def test_a_role_counts_like_the_tag_of_its_name(role):
     assert main_text(by_role, [])[0] == main_text(by_tag, [])[0] == "Title\nThe story itself"
 
 
+@pytest.mark.parametrize("depth", [300, 50_000])
+def test_text_after_deep_nesting_stays_in_its_container(depth):
+    page = f"<div class=post><p>Before{'<div>In' * depth}{'</span></div>' * depth}<p>After</div>Out"
+    lines = ["Before", *["In"] * depth, "After"]
+    assert main_text(page, ["body>div.post"]) == ("\n".join(lines), "body>div.post")
+
+
+def test_articles_and_furniture_are_recognised_at_any_depth():
+    page = f"{'<div>' * 300}{FURNITURE}<article><header><h1>A</h1></header>B<nav>C</nav></article>"
+    assert main_text(page, []) == ("A\nB", f"body{'>div' * 300}>article")
+
+
 def test_character_references_of_any_length_are_decoded():
     page = f"<p>a&#{'9' * 5000};b&#{'0' * 5000}233;&#{'0' * 5000};"
     assert main_text(page, [])[0] == "a\ufffdbé\ufffd"
